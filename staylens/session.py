@@ -24,7 +24,7 @@ SESSION_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "staylens") -> SparkSession:
+                  app_name: str = "staylens", checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or fetch) a session configured for the jobs in this package."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -32,6 +32,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in SESSION_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -48,20 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write checkpoints, stream progress and intermediate tables below it so
     that a lost executor never loses state.  On a local master with no setting
-    a fresh temporary folder is chosen and recorded in the session; on a cluster
-    the setting is required.
+    a fresh temporary folder is chosen and made the checkpoint folder; on a
+    cluster the setting is required.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        if not spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        conf_dir = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", conf_dir)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-    return conf_dir.rstrip("/")
+        base = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

@@ -24,9 +24,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", 8, "staylens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+    session = build_session("local[4]", 8, "staylens-tests", tempfile.mkdtemp(prefix="run-"))
     yield session
 
 
