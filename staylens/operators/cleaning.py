@@ -162,3 +162,21 @@ def table_records(files: DataFrame, rows: DataFrame) -> DataFrame:
 def clean_listings_from_tables(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Clean listings straight from the object listing and the record table."""
     return clean_listings(table_manifest(files), table_records(files, rows))
+
+
+def quality_report(raw: DataFrame) -> DataFrame:
+    """Per file, counts of the defects cleaning meets (one partial aggregate).
+
+    ``raw`` holds the records of listing files with ``source_file`` and
+    ``record_no``; records equal in (file, record number) are copies, so
+    ``repeated`` is records minus distinct record numbers.
+    """
+    zip_present, price_present = is_present("zipcode"), is_present("price")
+    return raw.groupBy(F.col("source_file").alias("path")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(~(zip_present & price_present)).alias("no_zip_or_price"),
+        F.count_if(zip_present & parse_int("zipcode").isNull()).alias("bad_zipcode"),
+        F.count_if(price_present & parse_price("price").isNull()).alias("bad_price"),
+        F.count_if(~is_present("id")).alias("null_id"),
+        (F.count(F.lit(1)) - F.count_distinct("record_no")).alias("repeated"),
+    )

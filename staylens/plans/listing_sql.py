@@ -9,39 +9,39 @@ the rules, not the implementation.
 from __future__ import annotations
 
 
-def _trim(x: str) -> str:
+def trim_sql(x: str) -> str:
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
 
-def _int(x: str, typ: str = "INTEGER") -> str:
-    t = _trim(x)
+def int_sql(x: str, typ: str = "INTEGER") -> str:
+    t = trim_sql(x)
     return (f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]*)?') "
             f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS {typ}) END)")
 
 
-def _price(x: str) -> str:
-    t = _trim(f"replace(replace({x}, '$', ''), ',', '')")
+def price_sql(x: str) -> str:
+    t = trim_sql(f"replace(replace({x}, '$', ''), ',', '')")
     return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
             f"THEN TRY_CAST({t} AS DECIMAL(12,2)) END)")
 
 
-def _number(x: str) -> str:
-    t = _trim(x)
+def number_sql(x: str) -> str:
+    t = trim_sql(x)
     return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
             f"THEN TRY_CAST({t} AS DOUBLE) END)")
 
 
-def _scrape_ts(x: str) -> str:
-    t = _trim(x)
+def scrape_ts_sql(x: str) -> str:
+    t = trim_sql(x)
     return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
             f"THEN coalesce(try_strptime({t}, '%Y-%m-%d %H:%M:%S'), try_strptime({t}, '%Y-%m-%d')) END)")
 
 
-def _present(x: str) -> str:
+def present_sql(x: str) -> str:
     return f"({x} IS NOT NULL AND {x} <> '')"
 
 
-def _blank(x: str) -> str:
+def blank_sql(x: str) -> str:
     return f"(CASE WHEN {x} <> '' THEN {x} END)"
 
 
@@ -61,7 +61,7 @@ raw AS (
 ),
 defects AS (
   SELECT source_file, count(*) AS defects FROM raw
-  WHERE {_present('zipcode')} AND {_present('price')} AND {_price('price')} IS NULL
+  WHERE {present_sql('zipcode')} AND {present_sql('price')} AND {price_sql('price')} IS NULL
   GROUP BY source_file
 ),
 verdicts AS (
@@ -76,21 +76,21 @@ verdicts AS (
 # Clean listing observations of accepted files, repeats kept.
 CLEAN_LISTINGS_CTE = FILE_VERDICTS_CTE + f""",
 clean_listings AS (
-  SELECT {_int('id', 'BIGINT')} AS id,
-         {_scrape_ts('last_scraped')} AS timestamp,
-         {_blank('name')} AS name, {_blank('listing_url')} AS listing_url, {_blank('city')} AS city,
-         {_int('zipcode')} AS zipcode,
-         {_price('price')} AS price,
-         {_blank('property_type')} AS property_type,
-         {_int('bedrooms')} AS bedrooms, {_int('accommodates')} AS accommodates,
-         {_int('number_of_reviews')} AS number_of_reviews,
-         {_number('review_scores_rating')} AS review_scores_rating,
-         {_number('reviews_per_month')} AS reviews_per_month,
-         month({_scrape_ts('last_scraped')})::INTEGER AS month,
-         CAST({_scrape_ts('last_scraped')} AS DATE) AS date,
+  SELECT {int_sql('id', 'BIGINT')} AS id,
+         {scrape_ts_sql('last_scraped')} AS timestamp,
+         {blank_sql('name')} AS name, {blank_sql('listing_url')} AS listing_url, {blank_sql('city')} AS city,
+         {int_sql('zipcode')} AS zipcode,
+         {price_sql('price')} AS price,
+         {blank_sql('property_type')} AS property_type,
+         {int_sql('bedrooms')} AS bedrooms, {int_sql('accommodates')} AS accommodates,
+         {int_sql('number_of_reviews')} AS number_of_reviews,
+         {number_sql('review_scores_rating')} AS review_scores_rating,
+         {number_sql('reviews_per_month')} AS reviews_per_month,
+         month({scrape_ts_sql('last_scraped')})::INTEGER AS month,
+         CAST({scrape_ts_sql('last_scraped')} AS DATE) AS date,
          market, source_file
   FROM raw
-  WHERE {_present('zipcode')} AND {_present('price')}
+  WHERE {present_sql('zipcode')} AND {present_sql('price')}
     AND source_file IN (SELECT source_file FROM verdicts WHERE reason IS NULL)
 )"""
 
@@ -104,23 +104,23 @@ SELECT path, string_split(path, '/')[-2] AS market, byte_length
 FROM snapshot_files WHERE contains(string_split(path, '/')[-1], 'listings.csv')"""
 
 PARSE_ZIPCODE_SQL = f"""
-SELECT zipcode_text, {_int('zipcode_text')} AS zipcode
+SELECT zipcode_text, {int_sql('zipcode_text')} AS zipcode
 FROM (SELECT DISTINCT zipcode AS zipcode_text FROM snapshot_rows)"""
 
 PARSE_PRICE_SQL = f"""
-SELECT price_text, {_price('price_text')} AS price,
-       CASE WHEN price_text IS NOT NULL THEN {_price('price_text')} IS NOT NULL END AS ok
+SELECT price_text, {price_sql('price_text')} AS price,
+       CASE WHEN price_text IS NOT NULL THEN {price_sql('price_text')} IS NOT NULL END AS ok
 FROM (SELECT DISTINCT price AS price_text FROM snapshot_rows)"""
 
 SCRAPE_TIME_PARTS_SQL = f"""
-SELECT last_scraped, {_scrape_ts('last_scraped')} AS timestamp,
-       month({_scrape_ts('last_scraped')})::INTEGER AS month,
-       CAST({_scrape_ts('last_scraped')} AS DATE) AS date
+SELECT last_scraped, {scrape_ts_sql('last_scraped')} AS timestamp,
+       month({scrape_ts_sql('last_scraped')})::INTEGER AS month,
+       CAST({scrape_ts_sql('last_scraped')} AS DATE) AS date
 FROM (SELECT DISTINCT last_scraped FROM snapshot_rows)"""
 
 DROP_UNPRICED_OR_UNZONED_SQL = f"""
 SELECT file_id, record_no, id, zipcode, price FROM snapshot_rows
-WHERE {_present('zipcode')} AND {_present('price')}"""
+WHERE {present_sql('zipcode')} AND {present_sql('price')}"""
 
 
 def over_clean(select: str) -> str:
