@@ -133,6 +133,11 @@ def clean_snapshots(spark: SparkSession, root: str, store: str, market: str | No
     if already_loaded is not None:
         done = done.unionByName(already_loaded.select("path")).distinct()
     todo = manifest.join(done, "path", "left_anti").checkpoint()
+    return ingest_files(spark, root, store, todo)
+
+
+def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame) -> DataFrame:
+    """Clean the listing files of ``todo`` (``path``, ``market``) into the store and log them."""
     if todo.limit(1).count() == 0:
         return spark.createDataFrame([], "path string, status string, rows_added bigint")
     clean, outcome = load_files(spark, root, todo)
