@@ -1,7 +1,7 @@
 """Lenient parsers for the text fields of listing snapshots and bookings.
 
-All parsers are built from Spark's own expressions (regular expressions,
-``try_cast``, ``try_to_timestamp``) so they run inside whole-stage code
+All parsers are built from Spark's own expressions (regular expressions, trim,
+``try_cast``) so they run inside whole-stage code
 generation and never raise under ANSI mode: text that does not parse becomes
 NULL.
 """
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing white space (Java \s: space, tab, line breaks, form feed).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends: space, tab, line feed, vertical tab,
+# form feed and carriage return (the characters of Java's \s).
+_SPACE_CHARS = " \t\n\u000b\f\r"
 # Integer text: optional sign, digits, optionally '.' and more digits.
 _LENIENT_INT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 # Integer text without a fraction.
@@ -33,7 +34,7 @@ def _col(c) -> Column:
 
 def trim_space(c) -> Column:
     """Remove white space at both ends (tabs and line breaks included)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(_SPACE_CHARS))
 
 
 def blank_to_null(c) -> Column:
@@ -55,7 +56,7 @@ def parse_int(c, data_type: str = "int") -> Column:
     type's range become NULL.
     """
     text = trim_space(c)
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
+    whole = F.substring_index(text, ".", 1)
     return F.when(text.rlike(_LENIENT_INT), whole.try_cast(data_type))
 
 
@@ -94,15 +95,14 @@ def price_ok(c) -> Column:
 def parse_scrape_time(c) -> Column:
     """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` in UTC, after trimming; else NULL."""
     text = trim_space(c)
-    return F.when(text.rlike(_SCRAPE_TIME),
-                  F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")),
-                             F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))))
+    # The pattern fixes the shape; the cast rejects impossible dates and times.
+    return F.when(text.rlike(_SCRAPE_TIME), text.try_cast("timestamp"))
 
 
 def parse_send_time(c) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` (no trimming), read as UTC; else NULL."""
     c = _col(c)
-    return F.when(c.rlike(_SEND_TIME), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.when(c.rlike(_SEND_TIME), c.try_cast("timestamp"))
 
 
 def month_label(c) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import (
     blank_to_null, is_present, parse_int, parse_number, parse_price, parse_scrape_time,
 )
-from staylens.operators.sizing import bounded_broadcast
+from staylens.operators.sizing import bounded_broadcast, spread_scan
 
 # The thirteen columns every listing snapshot must carry, in their usual order.
 LISTING_COLUMNS = [
@@ -156,7 +156,7 @@ def table_records(files: DataFrame, rows: DataFrame) -> DataFrame:
     the record table is read in place without a shuffle.
     """
     manifest = bounded_broadcast(table_manifest(files).select("file_id", "source_file", "market"))
-    return rows.join(manifest, "file_id")
+    return spread_scan(rows).join(manifest, "file_id")
 
 
 def clean_listings_from_tables(files: DataFrame, rows: DataFrame) -> DataFrame:

@@ -30,3 +30,15 @@ def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A large input arrives in many splits and passes through untouched; a small
+    single-file table would otherwise leave all parsing to one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +71,25 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Operators that run Python on executors (``mapInPandas``) refer to this
+    package's functions; the package is zipped and added with ``addPyFile``,
+    as ``--py-files`` would, unless the executors already import it.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="staylens-py-")) / "staylens.zip"
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for source in package.rglob("*.py"):
+            bundle.write(source, Path(package.name) / source.relative_to(package))
+    spark.sparkContext.addPyFile(str(archive))
+    _SHIPPED.add(app)

@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.session import ship_package
+
 ARCHIVE = "archive"
 LISTING_MARK = "listings.csv"
 _CHUNK = 1 << 20
@@ -136,6 +138,7 @@ def read_headers(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
                     out_error.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"path": batch["path"], "header": out_header, "error": out_error})
 
+    ship_package(spark)
     return _spread(files.select("path"), spark).mapInPandas(headers, HEADER_SCHEMA)
 
 
@@ -162,6 +165,7 @@ def check_gzip(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"path": batch["path"], "ok": oks, "error": errors})
 
+    ship_package(spark)
     gz = files.where(F.col("path").endswith(".gz")).select("path")
     return _spread(gz, spark).mapInPandas(check, GZIP_CHECK_SCHEMA)
 
