@@ -41,10 +41,16 @@ def most_requested_text(spark: SparkSession, data_dir: str) -> str | None:
     return top[0]["zipcode_text"] if top else None
 
 
-def zipcode_lookup(spark: SparkSession, data_dir: str, zipcode_text: str | None = None,
+MOST_REQUESTED = object()
+
+
+def zipcode_lookup(spark: SparkSession, data_dir: str, zipcode_text=MOST_REQUESTED,
                    panel: str | None = None) -> DataFrame:
-    """All five panels (or one) for a typed zipcode; by default the most requested one."""
-    if zipcode_text is None:
+    """All five panels (or one) for a typed zipcode; by default the most requested one.
+
+    ``None`` is a request with no text and gives no rows.
+    """
+    if zipcode_text is MOST_REQUESTED:
         zipcode_text = most_requested_text(spark, data_dir)
     return lookups.lookup(panels(spark, data_dir), booking_panel(spark, data_dir), zipcode_text, panel)
 
