@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,8 @@ def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zipcode_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = lq.clean(spark, data_dir)
+    clean = (lq.clean(spark, data_dir).select("id", "zipcode", "price", "property_type")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     booked = (bq.decoded(spark, data_dir)
               .select(bookings.digits_zipcode(F.col("zipcode")).alias("zipcode"))
               .where(F.col("zipcode").isNotNull())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import lookups
+from staylens.operators import lookups, metrics, reports
 from staylens.plans import booking_queries as bq
 from staylens.plans import listing_queries as lq
 from staylens.sources.tables import LOOKUP_REQUESTS, read_table
@@ -23,10 +24,25 @@ def popular_lookups(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return lookups.popular_zipcodes(_requests(spark, data_dir), k)
 
 
-def panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four metric panels of every zipcode."""
-    return lookups.panel_rows(lq.trend_report(spark, data_dir), lq.seasonality_report(spark, data_dir),
-                              lq.property_type_report(spark, data_dir), lq.bedroom_report(spark, data_dir))
+METRIC_COLUMNS = ["id", "timestamp", "zipcode", "price", "property_type", "bedrooms", "month"]
+
+
+def panels(spark: SparkSession, data_dir: str, keep: bool = True) -> DataFrame:
+    """The four metric panels of every zipcode.
+
+    With ``keep``, listings are cleaned once and kept (the seven columns the
+    metrics read) for the four aggregations instead of being re-parsed per
+    panel; without, a zipcode filter on the result reaches every aggregation.
+    """
+    listings = lq.clean(spark, data_dir).select(*METRIC_COLUMNS)
+    if keep:
+        listings = listings.persist(StorageLevel.MEMORY_AND_DISK)
+    mix = metrics.property_type_mix(listings)
+    return lookups.panel_rows(
+        reports.trend_report(metrics.price_trend(listings)),
+        reports.seasonality_report(metrics.seasonality(listings)),
+        reports.property_type_report(metrics.common_property_types(mix)),
+        reports.bedroom_report(metrics.bedroom_mix(listings)))
 
 
 def booking_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +68,8 @@ def zipcode_lookup(spark: SparkSession, data_dir: str, zipcode_text=MOST_REQUEST
     """
     if zipcode_text is MOST_REQUESTED:
         zipcode_text = most_requested_text(spark, data_dir)
-    return lookups.lookup(panels(spark, data_dir), booking_panel(spark, data_dir), zipcode_text, panel)
+    return lookups.lookup(panels(spark, data_dir, keep=False), booking_panel(spark, data_dir),
+                          zipcode_text, panel)
 
 
 def dashboard_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
