@@ -6,6 +6,7 @@ and returns what the job leaves behind, read back as a DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def snapshot_fetch_job(spark: SparkSession, data_dir: str, pattern: str | None =
 def merge_listing_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current listings built from all but each market's latest snapshot, then the
     latest snapshots merged in (twice, to show a replayed merge changes nothing)."""
-    clean = lq.clean(spark, data_dir)
+    clean = lq.clean(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     snaps = clean.groupBy("market", "source_file").agg(F.min("date").alias("first_date"))
     order = Window.partitionBy("market").orderBy(F.desc_nulls_last("first_date"), F.desc("source_file"))
     latest = (snaps.withColumn("n", F.row_number().over(order))

@@ -162,3 +162,21 @@ def test_common_types_need_more_than_five(spark, listings, kept):
     rows = [(i, 94110, "Loft") for i in range(listings)]
     mix = metrics.property_type_mix(spark.createDataFrame(rows, "id bigint, zipcode int, property_type string"))
     assert (metrics.common_property_types(mix).count() == 1) is kept
+
+
+def test_command_line_cleans_and_publishes(spark):
+    root = _archive({"a_listings.csv": A_LISTINGS, "b_listings.csv": B_LISTINGS})
+    store, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    jobs.main(["clean", "--root", root, "--store", store, "--market", "sf"])
+    jobs.main(["metrics", "--store", store, "--out", out, "--market", "sf"])
+    trend = spark.read.parquet(f"{out}/average_price_trend_sf")
+    assert trend.count() == 5
+    assert spark.read.parquet(f"{out}/result_room_type_distribution_sf").count() == 6
+
+
+def test_publishing_replaces_tables(spark):
+    clean, _, _ = _clean(spark, _archive({"a_listings.csv": A_LISTINGS}))
+    out = tempfile.mkdtemp(prefix="run-")
+    first = {r["table_name"]: r["rows_written"] for r in jobs.publish_metrics(spark, clean, out, "sf").collect()}
+    second = {r["table_name"]: r["rows_written"] for r in jobs.publish_metrics(spark, clean, out, "sf").collect()}
+    assert first == second and set(first) == {f"{t}_sf" for t in jobs.METRIC_TABLES}
