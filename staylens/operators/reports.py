@@ -44,3 +44,15 @@ def bedroom_report(mix: DataFrame) -> DataFrame:
     return _numbered(mix, "bedrooms").select(
         "zipcode", "position", "bedrooms", "listing_count",
         F.col("bedrooms").cast("string").alias("label"))
+
+
+def for_zipcode(report: DataFrame, zipcode, column: str = "zipcode") -> DataFrame:
+    """One zipcode's rows of a report; no zipcode means no rows, not all rows.
+
+    Metric reports hold integer zipcodes and booking feeds hold zipcode text;
+    the comparison follows the column's type.  On a stored report the filter
+    reaches the Parquet scan.
+    """
+    if zipcode is None:
+        return report.limit(0)
+    return report.where(F.col(column) == F.lit(zipcode))

@@ -78,6 +78,24 @@ def write_listings_jdbc(clean: DataFrame, url: str, market: str, properties: dic
     clean.select(*cleaning.CLEAN_COLUMNS).write.jdbc(url, f"listing_{market}", "append", properties)
 
 
+def read_listings_jdbc(spark: SparkSession, url: str, market: str, properties: dict,
+                       bounds: tuple[int, int] | None = None, partitions: int = 64,
+                       columns: list[str] | None = None) -> DataFrame:
+    """Scan table ``listing_<market>`` in parallel ranges of ``id``.
+
+    Without ``bounds`` the id range is read from the table first (one small
+    query); each of ``partitions`` tasks then reads one id range.
+    """
+    table = f"listing_{market}"
+    if bounds is None:
+        row = spark.read.jdbc(url, f"(SELECT min(id) AS lo, max(id) AS hi FROM {table}) b",
+                              properties=properties).first()
+        bounds = (row["lo"] or 0, row["hi"] or 0)
+    df = spark.read.jdbc(url, table, column="id", lowerBound=bounds[0], upperBound=bounds[1] + 1,
+                         numPartitions=partitions, properties=properties)
+    return df.select(*(columns or cleaning.CLEAN_COLUMNS))
+
+
 def read_file_log(spark: SparkSession, store: str) -> DataFrame:
     path = f"{store}/{FILE_LOG}"
     if not _exists(spark, path):
@@ -154,11 +172,14 @@ def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame) ->
     return report.drop("processed_at")
 
 
-def publish_metrics(spark: SparkSession, listings: DataFrame, out: str, market: str = "all") -> DataFrame:
+def publish_metrics(spark: SparkSession, listings: DataFrame, out: str, market: str = "all",
+                    jdbc_properties: dict | None = None) -> DataFrame:
     """Replace the four metric tables of ``market`` under ``out``.
 
-    Returns ``table_name, rows_written``.  A failed write raises; rerunning
-    rewrites all four tables, which repairs a partial publish.
+    ``out`` is a folder (Parquet tables) or, with ``jdbc_properties``, a JDBC
+    URL (database tables of the same names).  Returns ``table_name,
+    rows_written``.  A failed write raises; rerunning rewrites all four
+    tables, which repairs a partial publish.
     """
     listings = listings.persist(StorageLevel.MEMORY_AND_DISK)
     tables = {
@@ -169,8 +190,12 @@ def publish_metrics(spark: SparkSession, listings: DataFrame, out: str, market:
     }
     written = []
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        written.append((name, spark.read.parquet(f"{out}/{name}").count()))
+        if jdbc_properties is not None:
+            df.write.jdbc(out, name, "overwrite", jdbc_properties)
+            written.append((name, spark.read.jdbc(out, name, properties=jdbc_properties).count()))
+        else:
+            df.write.mode("overwrite").parquet(f"{out}/{name}")
+            written.append((name, spark.read.parquet(f"{out}/{name}").count()))
     listings.unpersist()
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 

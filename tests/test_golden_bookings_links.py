@@ -104,3 +104,11 @@ def test_links_are_extracted_named_and_filtered(spark):
     kept = [r["url"] for r in links.filter_links(found, "all").collect()]
     assert kept == ["http://data.example.com/es/ib/mallorca/2019-01-05/data/reviews.csv.gz"]
     assert links.filter_links(found, None).count() == 3
+
+
+def test_for_zipcode_needs_a_zipcode(spark):
+    from staylens.operators.reports import for_zipcode
+
+    report = spark.createDataFrame([(2134, 1), (94110, 2), (None, 3)], "zipcode int, position int")
+    assert [r["position"] for r in for_zipcode(report, 2134).collect()] == [1]
+    assert for_zipcode(report, None).count() == 0
