@@ -23,6 +23,16 @@ def _latest(*tie_breaks: str) -> Column:
     return F.max(F.struct("timestamp", *tie_breaks)).alias("latest")
 
 
+def latest_rows(clean: DataFrame, columns: list[str]) -> DataFrame:
+    """Each listing's latest observation (greatest timestamp, then later file,
+    then higher price) with ``columns``; one partially aggregated pass by id."""
+    tie_breaks = ["source_file", "price"]
+    rest = [c for c in columns if c not in tie_breaks and c != "timestamp"]
+    latest = (clean.where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.max(F.struct("timestamp", *tie_breaks, *rest)).alias("r")))
+    return latest.select("id", *[F.col(f"r.{c}").alias(c) for c in ["timestamp", *tie_breaks, *rest]])
+
+
 def state_parts(clean: DataFrame) -> DataFrame:
     """Mergeable per-listing summary: latest row plus first/last sighting and count.
 

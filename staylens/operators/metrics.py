@@ -118,3 +118,28 @@ def approx_price_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame
     return (clean.groupBy("zipcode").agg(p.alias("q"))
             .select("zipcode", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p75")))
+
+
+def review_quality(latest: DataFrame) -> DataFrame:
+    """Per zipcode, over each listing's latest state: listings, mean review score
+    and mean reviews per month (listings without a value are left out of its mean)."""
+    return (latest.where(F.col("zipcode").isNotNull())
+            .groupBy("zipcode")
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.avg("review_scores_rating").alias("avg_rating"),
+                 F.avg("reviews_per_month").alias("avg_reviews_per_month")))
+
+
+def price_bands(latest: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate price deciles per zipcode and property type over latest states.
+
+    The quantile sketch is merged map-side; ``accuracy`` 10000 bounds the
+    rank error by a ten-thousandth of each group's size.
+    """
+    deciles = [i / 10 for i in range(1, 10)]
+    q = F.percentile_approx(F.col("price").cast("double"), deciles, accuracy)
+    grouped = (latest.where(F.col("zipcode").isNotNull() & F.col("price").isNotNull())
+               .groupBy("zipcode", "property_type")
+               .agg(F.count(F.lit(1)).alias("listings"), q.alias("q")))
+    return grouped.select("zipcode", "property_type", "listings",
+                          *[F.col("q")[i].alias(f"p{(i + 1) * 10}") for i in range(9)])

@@ -18,16 +18,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.history import latest_rows
+
 FEATURES = ["bedrooms", "accommodates", "number_of_reviews"]
 TERMS = ["intercept", *FEATURES]
 
 
 def latest_listing_rows(clean: DataFrame) -> DataFrame:
-    """Each listing's latest clean row (greatest timestamp, then later file, then higher price)."""
-    cols = ["source_file", "price", "zipcode", "property_type", *FEATURES, "market"]
-    latest = (clean.where(F.col("id").isNotNull()).groupBy("id")
-              .agg(F.max(F.struct("timestamp", *cols)).alias("r")))
-    return latest.select("id", *[F.col(f"r.{c}").alias(c) for c in ["timestamp", *cols]])
+    """Each listing's latest clean row with the model's columns."""
+    return latest_rows(clean, ["zipcode", "property_type", *FEATURES, "market"])
 
 
 def model_rows(latest: DataFrame) -> DataFrame:

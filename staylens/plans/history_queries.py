@@ -70,3 +70,17 @@ def price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(lq.clean(spark, data_dir))
+
+
+def _latest_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's latest clean row, with the columns the host metrics read."""
+    return history.latest_rows(lq.clean(spark, data_dir),
+                               ["zipcode", "property_type", "review_scores_rating", "reviews_per_month"])
+
+
+def zipcode_review_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.review_quality(_latest_states(spark, data_dir))
+
+
+def zipcode_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.price_bands(_latest_states(spark, data_dir))

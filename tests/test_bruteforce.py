@@ -129,3 +129,42 @@ def test_dashboard_job_answers_each_request_like_a_lookup(spark, sf_small):
         want = sorted(tuple(r) for r in uq.zipcode_lookup(spark, sf_small, req["zipcode_text"]).collect())
         got = sorted(tuple(r)[1:] for r in answers.where(F.col("request_id") == req["request_id"]).collect())
         assert got == want
+
+
+def _latest_by_hand(rows):
+    best = {}
+    for r in rows:
+        key = (r["timestamp"] is not None, r["timestamp"], r["source_file"], r["price"])
+        if r["id"] not in best or key > best[r["id"]][0]:
+            best[r["id"]] = (key, r)
+    return [r for _, r in best.values()]
+
+
+def test_review_quality_by_hand(spark, sf_mid):
+    rows = lq.clean(spark, sf_mid).where(F.col("id").isNotNull()).collect()
+    groups = defaultdict(list)
+    for r in _latest_by_hand(rows):
+        if r["zipcode"] is not None:
+            groups[r["zipcode"]].append(r)
+    got = {r["zipcode"]: r for r in hq.zipcode_review_quality(spark, sf_mid).collect()}
+    assert set(got) == set(groups)
+    for zipcode, members in groups.items():
+        ratings = [m["review_scores_rating"] for m in members if m["review_scores_rating"] is not None]
+        assert got[zipcode]["listings"] == len(members)
+        if ratings:
+            assert math.isclose(got[zipcode]["avg_rating"], sum(ratings) / len(ratings), rel_tol=1e-9)
+
+
+def test_price_bands_within_rank_error(spark, sf_mid):
+    rows = lq.clean(spark, sf_mid).where(F.col("id").isNotNull()).collect()
+    groups = defaultdict(list)
+    for r in _latest_by_hand(rows):
+        if r["zipcode"] is not None:
+            groups[(r["zipcode"], r["property_type"])].append(float(r["price"]))
+    for r in hq.zipcode_price_bands(spark, sf_mid).collect():
+        values = sorted(groups[(r["zipcode"], r["property_type"])])
+        assert r["listings"] == len(values)
+        for i in range(1, 10):
+            target = math.ceil(i / 10 * len(values))
+            ranks = [k + 1 for k, v in enumerate(values) if v == r[f"p{i * 10}"]]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * len(values), 1)
