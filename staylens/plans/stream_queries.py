@@ -67,3 +67,28 @@ def booking_replay_job(spark: SparkSession, data_dir: str,
     messages = bookings.encode_bookings(read_table(spark, data_dir, BOOKING_LOG), sent)
     streams.publish_bookings(messages, "parquet", path=topic)
     return spark.read.parquet(topic).select(F.col("value").cast("string").alias("value"))
+
+
+def read_booking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic values read as a stream into a file sink (run and restart), read back."""
+    work = fresh_dir(spark, "booking-values")
+    _run_twice(lambda: streams.start_values_stream(
+        replay_topic(spark, data_dir), f"{work}/values", f"{work}/checkpoint", available_now=True))
+    return spark.read.parquet(f"{work}/values")
+
+
+def booking_stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine the ingest stream writes for malformed messages."""
+    work = fresh_dir(spark, "booking-ingest")
+    _run_twice(lambda: streams.start_booking_ingest(
+        replay_topic(spark, data_dir), f"{work}/bookings", f"{work}/rejects",
+        f"{work}/checkpoint", available_now=True))
+    return streams.read_batches(spark, f"{work}/rejects", "partition int, offset bigint, value string")
+
+
+def booking_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bookings kept by a stateful streaming aggregation (run and restart)."""
+    work = fresh_dir(spark, "booking-dedupe")
+    _run_twice(lambda: streams.start_dedupe_stream(
+        replay_topic(spark, data_dir), f"{work}/firsts", f"{work}/checkpoint", available_now=True))
+    return streams.read_dedupe(spark, f"{work}/firsts")

@@ -195,3 +195,52 @@ def publish_bookings(messages: DataFrame, fmt: str = "kafka", options: dict | No
         out.write.format("kafka").option("topic", TOPIC).options(**dict(options or {})).save()
     else:
         out.write.mode("append").format(fmt).options(**dict(options or {})).save(path)
+
+
+def start_values_stream(stream: DataFrame, out_path: str, checkpoint: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """Topic records as text values (keys dropped) into a Parquet file sink.
+
+    The file sink records committed batches in its own log, so a restart
+    neither loses nor repeats rows.
+    """
+    writer = (bookings.read_values(stream).writeStream.format("parquet")
+              .option("path", out_path).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
+def start_dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str,
+                        retention: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Distinct bookings with the lowest (partition, offset) of their copies.
+
+    A streaming aggregation keeps, per (zipcode, price, timestamp), the lowest
+    position seen so far in the checkpointed state store; each micro-batch
+    emits the keys it changed.  With ``retention`` (an event-time watermark)
+    state older than that is dropped, so a retry arriving later than the
+    retention counts again; without it the state keeps every distinct booking.
+    """
+    decoded = bookings.well_formed(bookings.decode_bookings(stream))
+    if retention:
+        decoded = decoded.withWatermark("timestamp", retention)
+    firsts = (decoded.groupBy("zipcode", "price", "timestamp")
+              .agg(F.min(F.struct("partition", "offset")).alias("first")))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        batch.write.mode("overwrite").parquet(f"{out_path}/{BATCH}={batch_id}")
+
+    writer = (firsts.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
+def read_dedupe(spark: SparkSession, out_path: str) -> DataFrame:
+    """Distinct bookings: the lowest position ever emitted for each key."""
+    if not _has_batches(out_path):
+        return spark.createDataFrame([], "partition int, offset bigint, zipcode string, "
+                                         "price decimal(12,2), timestamp timestamp")
+    rows = spark.read.parquet(out_path)
+    firsts = rows.groupBy("zipcode", "price", "timestamp").agg(F.min("first").alias("first"))
+    return firsts.select(F.col("first.partition").alias("partition"),
+                         F.col("first.offset").alias("offset"), "zipcode", "price", "timestamp")

@@ -75,3 +75,18 @@ def test_windows_count_late_rows_within_a_day(spark):
     assert (dt.datetime(2019, 2, 10, 12), 2, 150.0) in got
     assert (dt.datetime(2019, 2, 10, 16), 1, 300.0) in got
     assert (dt.datetime(2019, 2, 9, 20), 1, 50.0) in got
+
+
+def test_dedupe_and_values_streams_equal_batch(spark, odd_dir):
+    folder, messages = _topic_in_parts(spark, odd_dir)
+    work = tempfile.mkdtemp(prefix="run-")
+    for _ in range(2):
+        streams.start_dedupe_stream(_stream(spark, folder, messages.schema), f"{work}/d", f"{work}/cd",
+                                    available_now=True).awaitTermination()
+        streams.start_values_stream(_stream(spark, folder, messages.schema), f"{work}/v", f"{work}/cv",
+                                    available_now=True).awaitTermination()
+    decoded = bookings.well_formed(bookings.decode_bookings(messages))
+    assert_same_rows(streams.read_dedupe(spark, f"{work}/d"),
+                     [tuple(r) for r in bookings.dedupe_bookings(decoded).collect()])
+    assert_same_rows(spark.read.parquet(f"{work}/v"),
+                     [tuple(r) for r in bookings.read_values(messages).collect()])
