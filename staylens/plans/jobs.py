@@ -110,11 +110,14 @@ def processed_paths(spark: SparkSession, store: str) -> DataFrame:
     return logged.unionByName(stored).distinct()
 
 
-def load_files(spark: SparkSession, root: str, todo: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_files(spark: SparkSession, root: str, todo: DataFrame,
+               staging: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read, check and clean the listing files of ``todo`` (``path``, ``market``).
 
     Returns ``(clean, outcome)``: the clean rows, and one row per file with
-    ``path`` and ``reason`` (NULL when accepted).
+    ``path`` and ``reason`` (NULL when accepted).  With ``staging``, the
+    scanned records are first written there as Parquet, so the multi-line CSV
+    is parsed once and the per-file verdict pass reads two columns.
     """
     headers = snapshots.read_headers(spark, root, todo)
     gz = snapshots.check_gzip(spark, root, todo).select("path", F.col("ok").alias("gzip_ok"))
@@ -125,6 +128,9 @@ def load_files(spark: SparkSession, root: str, todo: DataFrame) -> tuple[DataFra
     readable = files.where(~F.col("corrupt") & ~cleaning.lacks_listing_columns(F.col("header")))
     raw = (snapshots.scan_layouts(spark, root, readable.select("path", "header"), cleaning.LISTING_COLUMNS)
            .withColumn("market", cleaning.market_of(F.col("source_file"))))
+    if staging is not None:
+        raw.write.mode("overwrite").parquet(staging)
+        raw = spark.read.parquet(staging)
     manifest = files.where(~F.col("corrupt")).select(F.col("path").alias("source_file"), "header")
     verdicts = cleaning.file_verdicts(manifest, raw).checkpoint()
     rejected = verdicts.where(F.col("reason").isNotNull()).select("source_file")
@@ -158,20 +164,30 @@ def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame) ->
     """Clean the listing files of ``todo`` (``path``, ``market``) into the store and log them."""
     if todo.limit(1).count() == 0:
         return spark.createDataFrame([], "path string, status string, rows_added bigint")
-    clean, outcome = load_files(spark, root, todo)
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    write_listings(clean, store)
-    added = clean.groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("n"))
-    report = (outcome.join(added, "path", "left")
-              .select("path", F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"),
-                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows_added"),
-                      F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("processed_at")))
-    report = report.checkpoint()
-    report.write.mode("append").parquet(f"{store}/{FILE_LOG}")
-    clean.unpersist()
+    staging = fresh_dir(spark, "staged-records")
+    try:
+        clean, outcome = load_files(spark, root, todo, staging)
+        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+        write_listings(clean, store)
+        added = clean.groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("n"))
+        report = (outcome.join(added, "path", "left")
+                  .select("path", F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"),
+                          F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows_added"),
+                          F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("processed_at")))
+        report = report.checkpoint()
+        report.write.mode("append").parquet(f"{store}/{FILE_LOG}")
+        clean.unpersist()
+    finally:
+        _remove_own_dir(staging)
     return report.drop("processed_at")
 
 
+def _remove_own_dir(path: str) -> None:
+    """Delete a staging folder this run created (and nothing else)."""
+    filesystem, base = snapshots._filesystem(path)
+    filesystem.delete_dir(base)
+
+
 def publish_metrics(spark: SparkSession, listings: DataFrame, out: str, market: str = "all",
                     jdbc_properties: dict | None = None) -> DataFrame:
     """Replace the four metric tables of ``market`` under ``out``.
