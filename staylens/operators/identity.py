@@ -7,10 +7,12 @@ of these links, labelled by their smallest id.
 The links form a bipartite graph of ids and link keys (a URL, or a name and
 zipcode).  Components are found by label propagation on that graph: each key
 takes the smallest label of its ids, each id the smallest label of its keys,
-until no label changes.  Every step is a partially aggregated ``groupBy``, so
-a key shared by very many ids is reduced on the map side, and each round's
-labels are checkpointed to the shared folder to cut lineage.  No pairs of ids
-are ever formed.
+and then the label of its label (pointer jumping, which shortens long chains
+of re-listings to a number of rounds logarithmic in their length), until no
+label changes.  Every step is a partially aggregated ``groupBy`` or an
+equi-join, so a key shared by very many ids is reduced on the map side, and
+each round's labels are checkpointed to the shared folder to cut lineage.  No
+pairs of ids are ever formed.
 """
 
 from __future__ import annotations
@@ -31,11 +33,15 @@ def link_keys(clean: DataFrame) -> DataFrame:
 
 
 def propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: keys take their ids' smallest label, ids their keys' smallest."""
+    """One round: keys take their ids' smallest label, ids their keys' smallest,
+    then each id the smaller of its label and its label's label."""
     key_labels = (edges.join(labels, "id").groupBy("key")
                   .agg(F.min("label").alias("label")))
-    return (edges.join(key_labels, "key").groupBy("id")
-            .agg(F.min("label").alias("label")))
+    hooked = (edges.join(key_labels, "key").groupBy("id")
+              .agg(F.min("label").alias("label")))
+    parents = hooked.select(F.col("id").alias("label"), F.col("label").alias("grand"))
+    return (hooked.join(parents, "label", "left")
+            .select("id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")))
 
 
 def identity_groups(clean: DataFrame) -> DataFrame:

@@ -168,3 +168,13 @@ def test_price_bands_within_rank_error(spark, sf_mid):
             target = math.ceil(i / 10 * len(values))
             ranks = [k + 1 for k, v in enumerate(values) if v == r[f"p{i * 10}"]]
             assert ranks and min(abs(k - target) for k in ranks) <= max(0.01 * len(values), 1)
+
+
+def test_identity_groups_resolve_long_chains(spark):
+    # made-up chain: listing i shares a url with i+1 (odd i) or a name with i+1 (even i)
+    rows = []
+    for i in range(1, 301):
+        rows.append((i, f"u{(i + 1) // 2}", f"n{i // 2}", 7))
+    df = spark.createDataFrame(rows, "id bigint, listing_url string, name string, zipcode int")
+    groups = {r["group_id"] for r in identity.identity_groups(df).collect()}
+    assert groups == {1}

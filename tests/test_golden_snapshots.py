@@ -180,3 +180,13 @@ def test_publishing_replaces_tables(spark):
     first = {r["table_name"]: r["rows_written"] for r in jobs.publish_metrics(spark, clean, out, "sf").collect()}
     second = {r["table_name"]: r["rows_written"] for r in jobs.publish_metrics(spark, clean, out, "sf").collect()}
     assert first == second and set(first) == {f"{t}_sf" for t in jobs.METRIC_TABLES}
+
+
+def test_incremental_load_skips_listed_files(spark):
+    root = _archive({"a_listings.csv": A_LISTINGS, "b_listings.csv": B_LISTINGS})
+    store = tempfile.mkdtemp(prefix="run-")
+    loaded = spark.createDataFrame([("archive/sf/a_listings.csv",)], "path string")
+    report = jobs.clean_snapshots(spark, root, store, "sf", loaded)
+    assert [(r["path"], r["status"], r["rows_added"]) for r in report.collect()] == \
+        [("archive/sf/b_listings.csv", "loaded", 3)]
+    assert jobs.read_listings(spark, store).count() == 3
