@@ -68,9 +68,19 @@ def _clean_schema() -> str:
 
 
 def write_listings(clean: DataFrame, store: str) -> None:
-    """Append clean listings to the store, partitioned by market."""
-    (clean.select(*cleaning.CLEAN_COLUMNS).write.mode("append")
-     .partitionBy("market").parquet(f"{store}/{LISTINGS}"))
+    """Append clean listings to the store, partitioned by market.
+
+    Rows are range-partitioned on (market, zipcode, id) before the write:
+    each task then writes one contiguous slice, so the file count follows the
+    data size (adaptive execution sizes the partitions) rather than tasks times
+    markets, and a market or zipcode holding a large share of the rows is
+    spread over many tasks.  Files are sorted by zipcode, so a zipcode filter
+    skips row groups by their statistics.
+    """
+    laid_out = (clean.select(*cleaning.CLEAN_COLUMNS)
+                .repartitionByRange("market", "zipcode", "id")
+                .sortWithinPartitions("market", "zipcode"))
+    laid_out.write.mode("append").partitionBy("market").parquet(f"{store}/{LISTINGS}")
 
 
 def write_listings_jdbc(clean: DataFrame, url: str, market: str, properties: dict) -> None:

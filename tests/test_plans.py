@@ -53,3 +53,15 @@ def test_store_read_prunes_markets_and_columns(spark, sf_mid):
     plan = _plan(jobs.read_listings(spark, store, "barbar-ford", ["zipcode", "price"]))
     assert "PartitionFilters: [isnotnull(market" in plan and "(market#" in plan
     assert "ReadSchema: struct<zipcode:int,price:decimal(12,2)>" in plan
+
+
+def test_store_files_are_few_and_zipcode_filters_reach_the_scan(spark, sf_mid):
+    import glob
+
+    store = tempfile.mkdtemp(prefix="run-")
+    jobs.write_listings(lq.clean(spark, sf_mid), store)
+    files = glob.glob(f"{store}/listings/market=*/*.parquet")
+    markets = glob.glob(f"{store}/listings/market=*")
+    assert len(files) <= len(markets) + 8
+    plan = _plan(jobs.read_listings(spark, store, None, ["zipcode", "price"]).where("zipcode = 40417"))
+    assert "PushedFilters: [IsNotNull(zipcode), EqualTo(zipcode,40417)]" in plan
