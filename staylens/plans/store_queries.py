@@ -18,7 +18,9 @@ from staylens.sources.tables import INDEX_PAGES, read_table
 
 def _stored(spark: SparkSession, data_dir: str) -> str:
     store = fresh_dir(spark, "listings-store")
-    jobs.write_listings(lq.clean(spark, data_dir), store)
+    clean = lq.clean(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    jobs.write_listings(clean, store)
+    clean.unpersist()
     return store
 
 
