@@ -75,28 +75,52 @@ def relative_path(root: str, file_path: Column) -> Column:
     return F.regexp_extract(file_path, re.escape(base.rstrip("/")) + r"/(.*)$", 1)
 
 
+LISTING_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("byte_length", T.LongType()),
+    T.StructField("modified_at", T.TimestampType()),
+])
+
+
+def market_folders(root: str) -> list[str]:
+    """Names of the market folders under ``<root>/archive`` (one listing call)."""
+    from pyarrow import fs
+
+    filesystem, base = _filesystem(root)
+    infos = filesystem.get_file_info(fs.FileSelector(f"{base}/{ARCHIVE}", allow_not_found=True))
+    return sorted(i.base_name for i in infos if i.type == fs.FileType.Directory)
+
+
 def list_archive(spark: SparkSession, root: str, market: str | None = None) -> DataFrame:
     """Every object of one market folder (or of all folders): path, byte_length, modified_at.
 
-    Listing is metadata only.  Spark's own file sources skip zero-length
-    files, which must still appear (and be rejected), so the folder is listed
-    through the storage's filesystem interface.
+    The driver lists only the market folder names; each folder's files are
+    listed on the executors, so listing scales with the number of folders.
+    Spark's own file sources skip zero-length files, which must still appear
+    (and be rejected), so folders are listed through the storage's filesystem
+    interface.
     """
-    from pyarrow import fs
+    folders = [market] if market else market_folders(root)
 
-    filesystem, base = _filesystem(root)
-    folder = f"{base}/{ARCHIVE}" + (f"/{market}" if market else "")
-    selector = fs.FileSelector(folder, recursive=market is None, allow_not_found=True)
-    rows = []
-    for info in filesystem.get_file_info(selector):
-        if info.type != fs.FileType.File:
-            continue
-        rel = info.path[len(base) + 1:]
-        if market is None and rel.count("/") != 2:
-            continue
-        rows.append((rel, int(info.size or 0), info.mtime))
-    schema = "path string, byte_length bigint, modified_at timestamp"
-    return spark.createDataFrame(rows, schema)
+    def list_folders(batches):
+        from pyarrow import fs
+
+        filesystem, base = _filesystem(root)
+        for batch in batches:
+            for folder in batch["folder"]:
+                infos = filesystem.get_file_info(
+                    fs.FileSelector(f"{base}/{ARCHIVE}/{folder}", allow_not_found=True))
+                files = [i for i in infos if i.type == fs.FileType.File]
+                yield pd.DataFrame({
+                    "path": [f"{ARCHIVE}/{folder}/{i.base_name}" for i in files],
+                    "byte_length": pd.array([int(i.size or 0) for i in files], dtype="int64"),
+                    "modified_at": pd.to_datetime([i.mtime for i in files], utc=True),
+                })
+
+    ship_package(spark)
+    names = spark.createDataFrame([(f,) for f in folders], "folder string")
+    spread = names.repartition(max(1, min(len(folders), spark.sparkContext.defaultParallelism * 2)))
+    return spread.mapInPandas(list_folders, LISTING_SCHEMA)
 
 
 def listing_files(archive: DataFrame) -> DataFrame:
