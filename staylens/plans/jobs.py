@@ -331,10 +331,5 @@ def main(argv: list[str] | None = None) -> None:
         nightly_refresh(spark, pages, args.root, args.store, args.out, args.market).show(truncate=False)
 
 
-def scratch(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the shared folder for one job run."""
-    return fresh_dir(spark, purpose)
-
-
 if __name__ == "__main__":
     main()

@@ -88,5 +88,7 @@ def test_dedupe_and_values_streams_equal_batch(spark, odd_dir):
     decoded = bookings.well_formed(bookings.decode_bookings(messages))
     assert_same_rows(streams.read_dedupe(spark, f"{work}/d"),
                      [tuple(r) for r in bookings.dedupe_bookings(decoded).collect()])
+    from staylens.plans.booking_queries import read_booking_values
+
     assert_same_rows(spark.read.parquet(f"{work}/v"),
-                     [tuple(r) for r in bookings.read_values(messages).collect()])
+                     [tuple(r) for r in read_booking_values(spark, odd_dir).collect()])
