@@ -54,7 +54,7 @@ def read_listings(spark: SparkSession, store: str, market: str | None = None,
     path = f"{store}/{LISTINGS}"
     if not _exists(spark, path):
         return spark.createDataFrame([], _clean_schema()).select(*(columns or cleaning.CLEAN_COLUMNS))
-    df = spark.read.option("basePath", path).parquet(path)
+    df = spark.read.schema(_clean_schema()).option("basePath", path).parquet(path)
     if market is not None:
         df = df.where(F.col("market") == market)
     return df.select(*(columns or cleaning.CLEAN_COLUMNS))
@@ -110,7 +110,7 @@ def read_file_log(spark: SparkSession, store: str) -> DataFrame:
     path = f"{store}/{FILE_LOG}"
     if not _exists(spark, path):
         return spark.createDataFrame([], FILE_LOG_SCHEMA)
-    return spark.read.parquet(path)
+    return spark.read.schema(FILE_LOG_SCHEMA).parquet(path)
 
 
 def processed_paths(spark: SparkSession, store: str) -> DataFrame:
@@ -140,7 +140,7 @@ def load_files(spark: SparkSession, root: str, todo: DataFrame,
            .withColumn("market", cleaning.market_of(F.col("source_file"))))
     if staging is not None:
         raw.write.mode("overwrite").parquet(staging)
-        raw = spark.read.parquet(staging)
+        raw = spark.read.schema(raw.schema).parquet(staging)
     manifest = files.where(~F.col("corrupt")).select(F.col("path").alias("source_file"), "header")
     verdicts = cleaning.file_verdicts(manifest, raw).checkpoint()
     rejected = verdicts.where(F.col("reason").isNotNull()).select("source_file")
@@ -221,7 +221,7 @@ def publish_metrics(spark: SparkSession, listings: DataFrame, out: str, market:
             written.append((name, spark.read.jdbc(out, name, properties=jdbc_properties).count()))
         else:
             df.write.mode("overwrite").parquet(f"{out}/{name}")
-            written.append((name, spark.read.parquet(f"{out}/{name}").count()))
+            written.append((name, spark.read.schema(df.schema).parquet(f"{out}/{name}").count()))
     listings.unpersist()
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
@@ -239,7 +239,7 @@ def fetch_catalog(spark: SparkSession, pages: DataFrame, out: str, pattern: str
     catalog = links.snapshot_catalog(named, pattern if pattern is not None else "all")
     path = f"{out}/snapshot_catalog"
     catalog.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(catalog.schema).parquet(path)
 
 
 def nightly_refresh(spark: SparkSession, pages: DataFrame, root: str, store: str, out: str,

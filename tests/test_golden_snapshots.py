@@ -190,3 +190,11 @@ def test_incremental_load_skips_listed_files(spark):
     assert [(r["path"], r["status"], r["rows_added"]) for r in report.collect()] == \
         [("archive/sf/b_listings.csv", "loaded", 3)]
     assert jobs.read_listings(spark, store).count() == 3
+
+
+def test_a_run_where_every_file_is_rejected(spark):
+    root = _archive({"e_listings.csv": "", "x_listings.csv": "id,name\n1,a\n"})
+    clean, status, store = _clean(spark, root)
+    assert status == {"e_listings.csv": "missing_column", "x_listings.csv": "missing_column"}
+    assert clean.count() == 0
+    assert jobs.clean_snapshots(spark, root, store).count() == 0
