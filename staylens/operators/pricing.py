@@ -53,8 +53,11 @@ def normal_equations(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return xtx, np.array(values[pos:])
 
 
-def solve_weights(xtx: np.ndarray, xty: np.ndarray) -> list[float]:
-    """Least-squares weights; a rank-deficient system gets the minimum-norm solution."""
+def solve_weights(xtx: np.ndarray, xty: np.ndarray) -> list[float | None]:
+    """Least-squares weights; a rank-deficient system gets the minimum-norm
+    solution, and no rows at all give no weights (NULL)."""
+    if xtx[0, 0] == 0:
+        return [None] * len(xty)
     weights, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
     return [float(w) for w in weights]
 
@@ -73,6 +76,7 @@ def recommend_prices(latest: DataFrame, weights: dict[str, float]) -> DataFrame:
     bedrooms); their mean price is shifted by the weights times the listing's
     difference from their mean capacity and review count.
     """
+    weights = {term: (value or 0.0) for term, value in weights.items()}
     b_acc, b_rev = weights["accommodates"], weights["number_of_reviews"]
     rows = latest.where(F.col("price").isNotNull() & F.col("accommodates").isNotNull()
                         & F.col("number_of_reviews").isNotNull())
