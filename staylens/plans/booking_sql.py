@@ -61,7 +61,7 @@ SELECT zipcode, position, timestamp, price, strftime(timestamp, '%Y-%m-%d') AS l
   FROM bookings) WHERE position <= 10"""
 
 DAILY_BOOKING_COUNTS_SQL = "WITH " + DECODED_CTE + """
-SELECT zipcode, CAST(timestamp AS DATE) AS day, count(*) AS bookings, sum(price) AS revenue,
+SELECT zipcode, CAST(timestamp AS DATE) AS day, count(*) AS bookings, CAST(sum(price) AS DECIMAL(22,2)) AS revenue,
        CAST(sum(price) AS DOUBLE) / count(*) AS avg_price
 FROM bookings GROUP BY zipcode, CAST(timestamp AS DATE)"""
 
