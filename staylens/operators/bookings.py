@@ -66,6 +66,7 @@ def decoded_with_broker_time(messages: DataFrame) -> DataFrame:
 
 
 def well_formed(decoded: DataFrame) -> DataFrame:
+    """Decoded bookings only, without the flag."""
     return decoded.where(F.col("ok")).drop("ok")
 
 

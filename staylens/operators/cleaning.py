@@ -40,6 +40,7 @@ BAD_PRICE = "bad_price"
 
 
 def file_name(path: Column) -> Column:
+    """The last segment of a path."""
     return F.element_at(F.split(path, "/"), -1)
 
 

@@ -57,6 +57,7 @@ def merge_state_parts(parts: DataFrame) -> DataFrame:
 
 
 def state_columns(parts: DataFrame) -> DataFrame:
+    """The current-state columns of merged per-listing summaries."""
     return parts.select("id", "latest.zipcode", "latest.price", "latest.property_type",
                         "latest.bedrooms", "latest.market", "first_seen", "last_seen",
                         "observations")

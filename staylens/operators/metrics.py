@@ -64,10 +64,12 @@ def listing_mix(clean: DataFrame, attribute: str) -> DataFrame:
 
 
 def property_type_mix(clean: DataFrame) -> DataFrame:
+    """Distinct listings per zipcode and property type."""
     return listing_mix(clean, "property_type")
 
 
 def bedroom_mix(clean: DataFrame) -> DataFrame:
+    """Distinct listings per zipcode and bedroom count."""
     return listing_mix(clean, "bedrooms")
 
 

@@ -30,6 +30,7 @@ def latest_listing_rows(clean: DataFrame) -> DataFrame:
 
 
 def model_rows(latest: DataFrame) -> DataFrame:
+    """Rows with a price and every feature, as doubles."""
     known = latest.where(F.col("price").isNotNull())
     for c in FEATURES:
         known = known.where(F.col(c).isNotNull())

@@ -13,40 +13,49 @@ from staylens.sources.tables import SNAPSHOT_FILES, SNAPSHOT_ROWS, read_table
 
 
 def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest state, first and last sighting and observations per listing."""
     return history.listing_current_state(lq.clean(spark, data_dir))
 
 
 def dedupe_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One observation per market, listing and day, with its copy count."""
     return history.dedupe_observations(lq.clean(spark, data_dir))
 
 
 def listing_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property type or bedroom changes between consecutive observations."""
     return history.attribute_changes(lq.clean(spark, data_dir))
 
 
 def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily price moves between consecutive scrape dates."""
     return history.price_changes(lq.clean(spark, data_dir))
 
 
 def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Added, removed and kept listings between consecutive snapshots."""
     return history.snapshot_churn(lq.clean(spark, data_dir))
 
 
 def market_snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted files, listings and rows per market and month."""
     return history.snapshot_coverage(lq.clean(spark, data_dir))
 
 
 def zipcode_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zipcodes ranked by mean price in their market's latest month."""
     return history.zipcode_price_rank(lq.clean(spark, data_dir))
 
 
 def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect counts per listing file."""
     files = read_table(spark, data_dir, SNAPSHOT_FILES)
     rows = read_table(spark, data_dir, SNAPSHOT_ROWS)
     return cleaning.quality_report(cleaning.table_records(files, rows))
 
 
 def zipcode_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, price level, leading type and bookings per zipcode."""
     clean = (lq.clean(spark, data_dir).select("id", "zipcode", "price", "property_type")
              .persist(StorageLevel.MEMORY_AND_DISK))
     booked = (bq.decoded(spark, data_dir)
@@ -57,6 +66,7 @@ def zipcode_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares weights of bedrooms, capacity and reviews for price."""
     return pricing.feature_weights(spark, lq.clean(spark, data_dir))
 
 
@@ -69,6 +79,7 @@ def price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing id with the smallest id of its re-listing group."""
     return identity.identity_groups(lq.clean(spark, data_dir))
 
 
@@ -79,8 +90,10 @@ def _latest_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zipcode_review_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review standing of each zipcode's listings."""
     return metrics.review_quality(_latest_states(spark, data_dir))
 
 
 def zipcode_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price deciles per zipcode and property type."""
     return metrics.price_bands(_latest_states(spark, data_dir))

@@ -107,6 +107,7 @@ def read_listings_jdbc(spark: SparkSession, url: str, market: str, properties: d
 
 
 def read_file_log(spark: SparkSession, store: str) -> DataFrame:
+    """The processed-file log of a store."""
     path = f"{store}/{FILE_LOG}"
     if not _exists(spark, path):
         return spark.createDataFrame([], FILE_LOG_SCHEMA)

@@ -33,6 +33,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings with exactly the store's columns."""
     return clean(spark, data_dir).select(*cleaning.CLEAN_COLUMNS)
 
 
@@ -77,18 +78,22 @@ def drop_unpriced_or_unzoned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per zipcode and exact scrape time."""
     return metrics.price_trend(clean(spark, data_dir))
 
 
 def price_trend_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per zipcode and scrape date."""
     return metrics.price_trend_by_date(clean(spark, data_dir))
 
 
 def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per zipcode and calendar month."""
     return metrics.seasonality(clean(spark, data_dir))
 
 
 def market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonality per market, with observation counts."""
     return metrics.market_seasonality(clean(spark, data_dir))
 
 
@@ -104,46 +109,57 @@ def last_seen(spark: SparkSession, data_dir: str, attribute: str | None = None)
 
 
 def property_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listings per zipcode and property type."""
     return metrics.property_type_mix(clean(spark, data_dir))
 
 
 def bedroom_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listings per zipcode and bedroom count."""
     return metrics.bedroom_mix(clean(spark, data_dir))
 
 
 def common_property_types(spark: SparkSession, data_dir: str, more_than: int = 5) -> DataFrame:
+    """Property types with more than ``more_than`` listings."""
     return metrics.common_property_types(property_type_mix(spark, data_dir), more_than)
 
 
 def property_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property type's share of a zipcode's listings."""
     return metrics.property_type_share(property_type_mix(spark, data_dir))
 
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean price over the zipcode's overall mean."""
     return metrics.seasonality_index(clean(spark, data_dir))
 
 
 def approx_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listings per zipcode."""
     return metrics.approx_listing_counts(clean(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price quartiles per zipcode."""
     return metrics.approx_price_quantiles(clean(spark, data_dir))
 
 
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend panel: time ordered and labelled by date."""
     return reports.trend_report(price_trend(spark, data_dir))
 
 
 def seasonality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonality panel: month ordered and labelled."""
     return reports.seasonality_report(seasonality(spark, data_dir))
 
 
 def property_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property-type panel: common types labelled by first word."""
     return reports.property_type_report(common_property_types(spark, data_dir))
 
 
 def bedroom_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bedroom panel: bedroom ordered and labelled."""
     return reports.bedroom_report(bedroom_mix(spark, data_dir))
 
 

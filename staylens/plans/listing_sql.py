@@ -10,38 +10,45 @@ from __future__ import annotations
 
 
 def trim_sql(x: str) -> str:
+    """SQL trimming white space at both ends."""
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
 
 def int_sql(x: str, typ: str = "INTEGER") -> str:
+    """SQL for the lenient integer parse."""
     t = trim_sql(x)
     return (f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]*)?') "
             f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS {typ}) END)")
 
 
 def price_sql(x: str) -> str:
+    """SQL for the exact price parse."""
     t = trim_sql(f"replace(replace({x}, '$', ''), ',', '')")
     return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
             f"THEN TRY_CAST({t} AS DECIMAL(12,2)) END)")
 
 
 def number_sql(x: str) -> str:
+    """SQL for a decimal number as a double."""
     t = trim_sql(x)
     return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
             f"THEN TRY_CAST({t} AS DOUBLE) END)")
 
 
 def scrape_ts_sql(x: str) -> str:
+    """SQL for the scrape time parse."""
     t = trim_sql(x)
     return (f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
             f"THEN coalesce(try_strptime({t}, '%Y-%m-%d %H:%M:%S'), try_strptime({t}, '%Y-%m-%d')) END)")
 
 
 def present_sql(x: str) -> str:
+    """SQL for a non-null, non-empty text."""
     return f"({x} IS NOT NULL AND {x} <> '')"
 
 
 def blank_sql(x: str) -> str:
+    """SQL turning empty text into NULL."""
     return f"(CASE WHEN {x} <> '' THEN {x} END)"
 
 

@@ -17,10 +17,12 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_zipcode_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every logged request's text will be read."""
     return lookups.parse_requests(_requests(spark, data_dir))
 
 
 def popular_lookups(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most requested zipcodes per day."""
     return lookups.popular_zipcodes(_requests(spark, data_dir), k)
 
 
@@ -46,6 +48,7 @@ def panels(spark: SparkSession, data_dir: str, keep: bool = True) -> DataFrame:
 
 
 def booking_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking feed in panel form."""
     return lookups.booking_panel(bq.booking_feed(spark, data_dir))
 
 

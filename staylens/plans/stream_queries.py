@@ -46,6 +46,7 @@ def booking_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly windows kept by the stream (run and restart)."""
     work = fresh_dir(spark, "booking-windows")
     _run_twice(lambda: streams.start_price_windows(
         replay_topic(spark, data_dir), f"{work}/windows", f"{work}/checkpoint", available_now=True))
@@ -53,6 +54,7 @@ def booking_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_feed_stream(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The live feed kept by the stream (run and restart)."""
     work = fresh_dir(spark, "booking-feed")
     _run_twice(lambda: streams.start_feed_stream(
         replay_topic(spark, data_dir), f"{work}/feed", f"{work}/checkpoint", k, available_now=True))

@@ -20,6 +20,7 @@ LOOKUP_REQUESTS = "lookup_requests"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` of a data folder lives."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
