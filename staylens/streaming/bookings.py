@@ -87,14 +87,18 @@ def _has_batches(path: str) -> bool:
 
 
 def start_price_windows(stream: DataFrame, out_path: str, checkpoint: str,
-                        lateness: str = "24 hours", available_now: bool = False) -> StreamingQuery:
+                        lateness: str = "24 hours", available_now: bool = False,
+                        finalized_only: bool = False) -> StreamingQuery:
     """Hourly booking counts and mean price per zipcode, tolerant of late messages.
 
     An event-time watermark of ``lateness`` bounds the window state kept in
     the checkpoint; bookings later than that behind the newest booking time
-    seen may be dropped.  Each micro-batch emits the windows it changed
-    (running totals), written under its batch id; :func:`read_price_windows`
-    keeps the newest row per window.
+    seen may be dropped.  By default each micro-batch emits the windows it
+    changed (running totals), written under its batch id, and
+    :func:`read_price_windows` keeps the newest row per window, so the table
+    also covers windows still open.  With ``finalized_only`` a window is
+    appended once, to a Parquet file sink, when the watermark passes its end
+    (read with :func:`read_finalized_windows`).
     """
     decoded = bookings.well_formed(bookings.decode_bookings(stream))
     windows = (decoded.withWatermark("timestamp", lateness)
@@ -103,6 +107,11 @@ def start_price_windows(stream: DataFrame, out_path: str, checkpoint: str,
                .select("zipcode", F.col("w.start").alias("window_start"),
                        F.col("w.end").alias("window_end"), "bookings", "revenue"))
 
+    if finalized_only:
+        writer = (windows.writeStream.outputMode("append").format("parquet")
+                  .option("path", out_path).option("checkpointLocation", checkpoint))
+        return _trigger(writer, available_now).start()
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
@@ -113,6 +122,15 @@ def start_price_windows(stream: DataFrame, out_path: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
+def read_finalized_windows(spark: SparkSession, out_path: str) -> DataFrame:
+    """Windows appended once final, with their mean price."""
+    schema = ("zipcode string, window_start timestamp, window_end timestamp, bookings bigint, "
+              "revenue decimal(22,2)")
+    rows = spark.read.schema(schema).parquet(out_path)
+    return rows.select("zipcode", "window_start", "window_end", "bookings",
+                       (F.col("revenue").cast("double") / F.col("bookings")).alias("avg_price"))
+
+
 def read_price_windows(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest state of every (zipcode, hourly window)."""
     schema = ("zipcode string, window_start timestamp, window_end timestamp, bookings bigint, "

@@ -92,3 +92,26 @@ def test_dedupe_and_values_streams_equal_batch(spark, odd_dir):
 
     assert_same_rows(spark.read.parquet(f"{work}/v"),
                      [tuple(r) for r in read_booking_values(spark, odd_dir).collect()])
+
+
+def test_finalized_windows_are_appended_once_closed(spark):
+    import datetime as dt
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    work = tempfile.mkdtemp(prefix="run-")
+    schema = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
+    now = dt.datetime(2019, 2, 10, 12, 0, 0)
+    # made-up messages: an early hour, then bookings two days later that move
+    # the watermark past it
+    first = [(0, 0, now, None, b"94110,100,2019-02-08 09:10:00"),
+             (0, 1, now, None, b"94110,300,2019-02-08 09:50:00")]
+    second = [(0, 2, now, None, b"94110,200,2019-02-10 12:00:00")]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/part={i}")
+    stream = streams.read_booking_stream(spark, "parquet", {"maxFilesPerTrigger": 1},
+                                         f"{folder}/part=*", schema)
+    streams.start_price_windows(stream, f"{work}/win", f"{work}/cw", available_now=True,
+                                finalized_only=True).awaitTermination()
+    got = [(r["window_start"], r["bookings"], r["avg_price"])
+           for r in streams.read_finalized_windows(spark, f"{work}/win").collect()]
+    assert got == [(dt.datetime(2019, 2, 8, 9), 2, 200.0)]
