@@ -47,7 +47,7 @@ def popular_zipcodes(requests: DataFrame, k: int = 10) -> DataFrame:
 def panel_rows(trend_report: DataFrame, seasonality_report: DataFrame,
                property_type_report: DataFrame, bedroom_report: DataFrame) -> DataFrame:
     """All metric panels as ``zipcode, panel, position, label, value``."""
-    by_type = Window.partitionBy("zipcode").orderBy("property_type")
+    by_type = Window.partitionBy("zipcode").orderBy(F.asc_nulls_last("property_type"))
     parts = [
         trend_report.select("zipcode", F.lit("trend").alias("panel"), "position", "label",
                             F.col("avg_price").alias("value")),
