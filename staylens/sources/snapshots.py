@@ -238,3 +238,27 @@ def scan_layouts(spark: SparkSession, root: str, headers: DataFrame,
     for part in parts[1:]:
         result = result.unionByName(part, allowMissingColumns=columns is None)
     return result
+
+
+def read_snapshots(spark: SparkSession, root: str, files: DataFrame,
+                   columns: list[str] | None = None) -> DataFrame:
+    """Read the snapshot files of ``files`` (a ``path`` column, root-relative).
+
+    Headers are read on the executors and files are scanned grouped by
+    layout; every value stays text.  See :func:`scan_layouts` for ``columns``.
+    """
+    return scan_layouts(spark, root, read_headers(spark, root, files), columns)
+
+
+def unify_snapshots(spark: SparkSession, root: str, files: DataFrame,
+                    required: list[str]) -> DataFrame:
+    """Records of the files whose header has every ``required`` column, bound by name.
+
+    Column order and extra columns do not matter; files lacking a required
+    column are left out (cleaning reports them as rejected).
+    """
+    wanted = F.array(*[F.lit(c) for c in required])
+    headers = read_headers(spark, root, files)
+    complete = headers.where(F.col("header").isNotNull()
+                             & (F.size(F.array_except(wanted, F.col("header"))) == 0))
+    return scan_layouts(spark, root, complete, required)
