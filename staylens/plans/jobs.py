@@ -7,9 +7,11 @@ Store layout (``store`` is a folder every executor can reach)::
     <store>/file_log/...              one row per processed file: path, status, rows_added
     <metrics>/<table>_<market>/       published metric tables, replaced on each run
 
-A file is processed once: before a run, the manifest is anti-joined with the
-file log and with the source files already present in the store (the store
-itself is the truth if a run stopped between writing rows and logging them).
+A file is processed once: a run logs its files as ``started``, writes their
+rows, then logs their final status; before a run, the manifest is anti-joined
+with the files logged final.  Files left ``started`` by a stopped run are
+looked up in the store (within their markets) so their rows are not added
+twice.
 """
 
 from __future__ import annotations
@@ -114,11 +116,30 @@ def read_file_log(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(FILE_LOG_SCHEMA).parquet(path)
 
 
+STARTED = "started"
+
+
 def processed_paths(spark: SparkSession, store: str) -> DataFrame:
-    """Files already processed: logged, or with rows in the store."""
-    logged = read_file_log(spark, store).select("path")
-    stored = read_listings(spark, store, columns=["source_file"]).select(F.col("source_file").alias("path"))
-    return logged.unionByName(stored).distinct()
+    """Files already processed: logged with a final status, or with rows in the store.
+
+    A run logs its files as ``started`` before writing rows and with their
+    final status after.  Only files left ``started`` (a run stopped between
+    the two) are looked up in the store, within their markets, so the usual
+    check reads the small log alone.
+    """
+    log = read_file_log(spark, store)
+    final = log.where(F.col("status") != STARTED).select("path").distinct()
+    open_files = (log.where(F.col("status") == STARTED).select("path").distinct()
+                  .join(final, "path", "left_anti").checkpoint())
+    if open_files.limit(1).count() == 0:
+        return final
+    markets = [r["market"] for r in open_files.select(
+        cleaning.market_of(F.col("path")).alias("market")).distinct().collect()]
+    stored = (read_listings(spark, store, None, ["market", "source_file"])
+              .where(F.col("market").isin(markets))
+              .select(F.col("source_file").alias("path"))
+              .join(bounded_broadcast(open_files), "path", "left_semi").distinct())
+    return final.unionByName(stored).distinct()
 
 
 def load_files(spark: SparkSession, root: str, todo: DataFrame,
@@ -175,6 +196,9 @@ def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame) ->
     """Clean the listing files of ``todo`` (``path``, ``market``) into the store and log them."""
     if todo.limit(1).count() == 0:
         return spark.createDataFrame([], "path string, status string, rows_added bigint")
+    (todo.select("path", F.lit(STARTED).alias("status"), F.lit(0).cast("bigint").alias("rows_added"),
+                 F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("processed_at"))
+     .write.mode("append").parquet(f"{store}/{FILE_LOG}"))
     staging = fresh_dir(spark, "staged-records")
     try:
         clean, outcome = load_files(spark, root, todo, staging)

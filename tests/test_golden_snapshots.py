@@ -198,3 +198,21 @@ def test_a_run_where_every_file_is_rejected(spark):
     assert status == {"e_listings.csv": "missing_column", "x_listings.csv": "missing_column"}
     assert clean.count() == 0
     assert jobs.clean_snapshots(spark, root, store).count() == 0
+
+
+def test_a_run_stopped_between_rows_and_log_is_not_repeated(spark):
+    root = _archive({"a_listings.csv": A_LISTINGS, "b_listings.csv": B_LISTINGS})
+    store = tempfile.mkdtemp(prefix="run-")
+    # simulate a stopped run: both files logged as started, only a's rows written
+    started = spark.createDataFrame(
+        [("archive/sf/a_listings.csv", jobs.STARTED, 0, dt.datetime(2019, 1, 1)),
+         ("archive/sf/b_listings.csv", jobs.STARTED, 0, dt.datetime(2019, 1, 1))],
+        jobs.FILE_LOG_SCHEMA)
+    started.write.parquet(f"{store}/{jobs.FILE_LOG}")
+    clean_a, _, _ = _clean(spark, _archive({"a_listings.csv": A_LISTINGS}))
+    jobs.write_listings(clean_a, store)
+    done = {r["path"] for r in jobs.processed_paths(spark, store).collect()}
+    assert done == {"archive/sf/a_listings.csv"}
+    report = jobs.clean_snapshots(spark, root, store)
+    assert [r["path"] for r in report.collect()] == ["archive/sf/b_listings.csv"]
+    assert jobs.read_listings(spark, store).count() == 7
