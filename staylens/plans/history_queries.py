@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import bookings, cleaning, history, identity, metrics, pricing
 from staylens.plans import booking_queries as bq
 from staylens.plans import listing_queries as lq
+from staylens.session import materialize
 from staylens.sources.tables import SNAPSHOT_FILES, SNAPSHOT_ROWS, read_table
 
 
@@ -56,8 +56,8 @@ def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zipcode_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, price level, leading type and bookings per zipcode."""
-    clean = (lq.clean(spark, data_dir).select("id", "zipcode", "price", "property_type")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    clean = materialize(lq.clean(spark, data_dir).select("id", "zipcode", "price", "property_type"),
+                        "profile-listings")
     booked = (bq.decoded(spark, data_dir)
               .select(bookings.digits_zipcode(F.col("zipcode")).alias("zipcode"))
               .where(F.col("zipcode").isNotNull())

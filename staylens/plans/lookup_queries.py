@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import lookups, metrics, reports
 from staylens.plans import booking_queries as bq
 from staylens.plans import listing_queries as lq
+from staylens.session import materialize
 from staylens.sources.tables import LOOKUP_REQUESTS, read_table
 
 
@@ -32,13 +32,13 @@ METRIC_COLUMNS = ["id", "timestamp", "zipcode", "price", "property_type", "bedro
 def panels(spark: SparkSession, data_dir: str, keep: bool = True) -> DataFrame:
     """The four metric panels of every zipcode.
 
-    With ``keep``, listings are cleaned once and kept (the seven columns the
+    With ``keep``, listings are cleaned once and written (the seven columns the
     metrics read) for the four aggregations instead of being re-parsed per
     panel; without, a zipcode filter on the result reaches every aggregation.
     """
     listings = lq.clean(spark, data_dir).select(*METRIC_COLUMNS)
     if keep:
-        listings = listings.persist(StorageLevel.MEMORY_AND_DISK)
+        listings = materialize(listings, "panel-listings")
     mix = metrics.property_type_mix(listings)
     return lookups.panel_rows(
         reports.trend_report(metrics.price_trend(listings)),

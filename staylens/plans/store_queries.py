@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staylens.plans import jobs
 from staylens.plans import listing_queries as lq
-from staylens.session import fresh_dir
+from staylens.session import fresh_dir, materialize
 from staylens.sources.tables import INDEX_PAGES, read_table
 
 
@@ -55,7 +55,7 @@ def snapshot_fetch_job(spark: SparkSession, data_dir: str, pattern: str | None =
 def merge_listing_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current listings built from all but each market's latest snapshot, then the
     latest snapshots merged in (twice, to show a replayed merge changes nothing)."""
-    clean = lq.clean(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = materialize(lq.clean(spark, data_dir), "merge-listings")
     snaps = clean.groupBy("market", "source_file").agg(F.min("date").alias("first_date"))
     order = Window.partitionBy("market").orderBy(F.desc_nulls_last("first_date"), F.desc("source_file"))
     latest = (snaps.withColumn("n", F.row_number().over(order))

@@ -102,3 +102,16 @@ def ship_package(spark: SparkSession) -> None:
             bundle.write(source, Path(package.name) / source.relative_to(package))
     spark.sparkContext.addPyFile(str(archive))
     _SHIPPED.add(app)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet into a fresh folder below the shared folder and read it back.
+
+    Used where several aggregations reuse one expensive intermediate: the
+    written table cuts lineage, survives lost executors, lets each later pass
+    read only its columns, and holds no executor memory once written.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
