@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.session import checkpoint
+
 
 def link_keys(clean: DataFrame) -> DataFrame:
     """Distinct (id, key) edges of listings with a URL or a named zipcode."""
@@ -46,10 +48,10 @@ def propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def identity_groups(clean: DataFrame) -> DataFrame:
     """``id, group_id`` for every non-null listing id."""
-    edges = link_keys(clean).checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    edges = link_keys(clean).transform(checkpoint)
+    labels = edges.select("id").distinct().withColumn("label", F.col("id")).transform(checkpoint)
     while True:
-        updated = propagate(edges, labels).checkpoint()
+        updated = propagate(edges, labels).transform(checkpoint)
         changed = (updated.alias("u").join(labels.alias("l"), "id")
                    .where(F.col("u.label") < F.col("l.label")).limit(1).count())
         labels = updated

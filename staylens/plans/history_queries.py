@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staylens.operators import bookings, cleaning, history, identity, metrics, pricing
 from staylens.plans import booking_queries as bq
 from staylens.plans import listing_queries as lq
-from staylens.session import materialize
+from staylens.session import checkpoint, materialize
 from staylens.sources.tables import SNAPSHOT_FILES, SNAPSHOT_ROWS, read_table
 
 
@@ -72,7 +72,7 @@ def price_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested prices for every listing's latest state, from comparables and weights."""
-    latest = pricing.latest_listing_rows(lq.clean(spark, data_dir)).checkpoint()
+    latest = pricing.latest_listing_rows(lq.clean(spark, data_dir)).transform(checkpoint)
     xtx, xty = pricing.normal_equations(pricing.model_rows(latest))
     weights = dict(zip(pricing.TERMS, pricing.solve_weights(xtx, xty)))
     return pricing.recommend_prices(latest, weights)

@@ -28,7 +28,7 @@ from staylens.operators import cleaning, history, links, metrics
 from staylens.operators.sizing import bounded_broadcast
 from staylens.sources import snapshots
 from staylens.sources.tables import INDEX_PAGES, read_table
-from staylens.session import build_session, fresh_dir, use_utc
+from staylens.session import build_session, checkpoint, fresh_dir, use_utc
 
 LISTINGS = "listings"
 FILE_LOG = "file_log"
@@ -130,7 +130,7 @@ def processed_paths(spark: SparkSession, store: str) -> DataFrame:
     log = read_file_log(spark, store)
     final = log.where(F.col("status") != STARTED).select("path").distinct()
     open_files = (log.where(F.col("status") == STARTED).select("path").distinct()
-                  .join(final, "path", "left_anti").checkpoint())
+                  .join(final, "path", "left_anti").transform(checkpoint))
     if open_files.limit(1).count() == 0:
         return final
     markets = [r["market"] for r in open_files.select(
@@ -156,7 +156,7 @@ def load_files(spark: SparkSession, root: str, todo: DataFrame,
     files = (todo.join(headers.select("path", "header"), "path", "left")
              .join(gz, "path", "left")
              .withColumn("corrupt", F.coalesce(~F.col("gzip_ok"), F.lit(False)))
-             .checkpoint())
+             .transform(checkpoint))
     readable = files.where(~F.col("corrupt") & ~cleaning.lacks_listing_columns(F.col("header")))
     raw = (snapshots.scan_layouts(spark, root, readable.select("path", "header"), cleaning.LISTING_COLUMNS)
            .withColumn("market", cleaning.market_of(F.col("source_file"))))
@@ -164,7 +164,7 @@ def load_files(spark: SparkSession, root: str, todo: DataFrame,
         raw.write.mode("overwrite").parquet(staging)
         raw = spark.read.schema(raw.schema).parquet(staging)
     manifest = files.where(~F.col("corrupt")).select(F.col("path").alias("source_file"), "header")
-    verdicts = cleaning.file_verdicts(manifest, raw).checkpoint()
+    verdicts = cleaning.file_verdicts(manifest, raw).transform(checkpoint)
     rejected = verdicts.where(F.col("reason").isNotNull()).select("source_file")
     rejected = bounded_broadcast(rejected, bound_by=files)
     clean = cleaning.clean_records(raw.join(rejected, "source_file", "left_anti"))
@@ -188,7 +188,7 @@ def clean_snapshots(spark: SparkSession, root: str, store: str, market: str | No
     done = processed_paths(spark, store)
     if already_loaded is not None:
         done = done.unionByName(already_loaded.select("path")).distinct()
-    todo = manifest.join(done, "path", "left_anti").checkpoint()
+    todo = manifest.join(done, "path", "left_anti").transform(checkpoint)
     return ingest_files(spark, root, store, todo)
 
 
@@ -209,7 +209,7 @@ def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame) ->
                   .select("path", F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"),
                           F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows_added"),
                           F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("processed_at")))
-        report = report.checkpoint()
+        report = report.transform(checkpoint)
         report.write.mode("append").parquet(f"{store}/{FILE_LOG}")
         clean.unpersist()
     finally:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staylens.operators import lookups, metrics, reports
 from staylens.plans import booking_queries as bq
 from staylens.plans import listing_queries as lq
-from staylens.session import materialize
+from staylens.session import checkpoint, materialize
 from staylens.sources.tables import LOOKUP_REQUESTS, read_table
 
 
@@ -81,6 +81,6 @@ def dashboard_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The panel tables are checkpointed to the shared folder first: that cuts
     their lineage, survives lost executors and makes their size check cheap.
     """
-    metric = panels(spark, data_dir).checkpoint()
-    booked = booking_panel(spark, data_dir).checkpoint()
+    metric = panels(spark, data_dir).transform(checkpoint)
+    booked = booking_panel(spark, data_dir).transform(checkpoint)
     return lookups.answer_requests(_requests(spark, data_dir), metric, booked)

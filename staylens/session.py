@@ -115,3 +115,13 @@ def materialize(df, purpose: str):
     path = fresh_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df):
+    """``df.checkpoint()`` into the shared folder, resolving that folder first.
+
+    Reliable checkpoints are written where every executor can read them, so a
+    lost executor does not lose the data, and the lineage before them is cut.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.plans import jobs
 from staylens.sources import snapshots
+from staylens import session
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -38,7 +39,7 @@ def start_snapshot_stream(spark: SparkSession, root: str, store: str, checkpoint
         files = snapshots.listing_files(
             batch.select(snapshots.relative_path(root, F.col("path")).alias("path")))
         done = jobs.processed_paths(spark, store)
-        todo = files.join(done, "path", "left_anti").checkpoint()
+        todo = files.join(done, "path", "left_anti").transform(session.checkpoint)
         jobs.ingest_files(spark, root, store, todo)
 
     writer = landed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
