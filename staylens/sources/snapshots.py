@@ -91,8 +91,8 @@ def market_folders(root: str) -> list[str]:
     return sorted(i.base_name for i in infos if i.type == fs.FileType.Directory)
 
 
-def list_archive(spark: SparkSession, root: str, market: str | None = None) -> DataFrame:
-    """Every object of one market folder (or of all folders): path, byte_length, modified_at.
+def list_archive(spark: SparkSession, root: str, market: str | list[str] | None = None) -> DataFrame:
+    """Every object of one or several market folders (or of all): path, byte_length, modified_at.
 
     The driver lists only the market folder names; each folder's files are
     listed on the executors, so listing scales with the number of folders.
@@ -100,7 +100,10 @@ def list_archive(spark: SparkSession, root: str, market: str | None = None) -> D
     (and be rejected), so folders are listed through the storage's filesystem
     interface.
     """
-    folders = [market] if market else market_folders(root)
+    if market is None:
+        folders = market_folders(root)
+    else:
+        folders = [market] if isinstance(market, str) else sorted(set(market))
 
     def list_folders(batches):
         from pyarrow import fs

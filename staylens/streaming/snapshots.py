@@ -7,7 +7,9 @@ micro-batch, oldest first.  Each micro-batch runs the batch cleaning of
 gzip checks, whole-file rejection, append to the listings store and the file
 log.  Files already in the log or the store are skipped, so a micro-batch
 replayed after a restart adds nothing.  Spark's file sources skip zero-length
-files, so an empty file never reaches the stream; the batch job reports those.
+files, so each micro-batch also lists the market folders it touched and takes
+their zero-length listing files along, which are then rejected like any file
+without a header.
 """
 
 from __future__ import annotations
@@ -38,6 +40,10 @@ def start_snapshot_stream(spark: SparkSession, root: str, store: str, checkpoint
             return
         files = snapshots.listing_files(
             batch.select(snapshots.relative_path(root, F.col("path")).alias("path")))
+        markets = [r["market"] for r in files.select("market").distinct().collect()]
+        empty = (snapshots.listing_files(snapshots.list_archive(spark, root, markets))
+                 .where(F.col("byte_length") == 0).select("path", "market"))
+        files = files.select("path", "market").unionByName(empty).distinct()
         done = jobs.processed_paths(spark, store)
         todo = files.join(done, "path", "left_anti").transform(session.checkpoint)
         jobs.ingest_files(spark, root, store, todo)

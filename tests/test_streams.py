@@ -115,3 +115,28 @@ def test_finalized_windows_are_appended_once_closed(spark):
     got = [(r["window_start"], r["bookings"], r["avg_price"])
            for r in streams.read_finalized_windows(spark, f"{work}/win").collect()]
     assert got == [(dt.datetime(2019, 2, 8, 9), 2, 200.0)]
+
+
+def test_snapshot_stream_rejects_empty_files_it_lands_with(spark):
+    import os
+
+    from staylens.plans import jobs
+    from staylens.streaming.snapshots import start_snapshot_stream
+
+    root = tempfile.mkdtemp(prefix="run-")
+    store = tempfile.mkdtemp(prefix="run-")
+    folder = os.path.join(root, "archive", "m")
+    os.makedirs(folder)
+    # made-up snapshot: one listing file and an empty one landing together
+    header = ("id,last_scraped,name,listing_url,city,zipcode,price,property_type,bedrooms,"
+              "accommodates,number_of_reviews,review_scores_rating,reviews_per_month\n")
+    with open(os.path.join(folder, "a_listings.csv"), "w") as handle:
+        handle.write(header + "1,2019-01-07,Loft,u1,SF,94110,$150.00,Loft,2,3,20,96,1.6\n")
+    open(os.path.join(folder, "e_listings.csv"), "w").close()
+    checkpoint = tempfile.mkdtemp(prefix="run-")
+    for _ in range(2):
+        start_snapshot_stream(spark, root, store, checkpoint, available_now=True).awaitTermination()
+    log = {r["path"]: r["status"] for r in jobs.read_file_log(spark, store).collect()
+           if r["status"] != jobs.STARTED}
+    assert log == {"archive/m/a_listings.csv": "loaded", "archive/m/e_listings.csv": "missing_column"}
+    assert jobs.read_listings(spark, store).count() == 1
