@@ -188,3 +188,29 @@ def zipcode_profile(clean: DataFrame, mix: DataFrame, bookings_by_zip: DataFrame
             .join(bookings_by_zip, "zipcode", "left")
             .select("zipcode", "listings", "avg_price", "top_property_type",
                     F.coalesce(F.col("bookings"), F.lit(0)).cast("bigint").alias("bookings")))
+
+
+def availability_gaps(clean: DataFrame) -> DataFrame:
+    """Listings that vanished from a market's snapshots and came back.
+
+    Snapshots of a market are numbered by (date, file) as in
+    :func:`snapshot_churn`; for each listing, consecutive snapshots it appears
+    in that are more than one number apart give a row: the last snapshot date
+    before the gap, the date it is back, the snapshots it missed and the days
+    between.  Windows run over one listing's memberships, at most one row per
+    snapshot.
+    """
+    known = clean.where(F.col("id").isNotNull() & F.col("date").isNotNull())
+    snaps = known.groupBy("market", "source_file").agg(F.min("date").alias("snapshot_date"))
+    numbered = snaps.withColumn(
+        "snapshot_no", F.row_number().over(Window.partitionBy("market").orderBy("snapshot_date", "source_file")))
+    members = (known.select("market", "source_file", "id").distinct()
+               .join(numbered, ["market", "source_file"]))
+    by_listing = Window.partitionBy("market", "id").orderBy("snapshot_no")
+    seq = (members.withColumn("prev_no", F.lag("snapshot_no").over(by_listing))
+           .withColumn("prev_date", F.lag("snapshot_date").over(by_listing)))
+    return (seq.where(F.col("snapshot_no") - F.col("prev_no") > 1)
+            .select("market", "id", F.col("prev_date").alias("gone_after"),
+                    F.col("snapshot_date").alias("back_at"),
+                    (F.col("snapshot_no") - F.col("prev_no") - 1).cast("bigint").alias("missed_snapshots"),
+                    F.datediff("snapshot_date", "prev_date").alias("gap_days")))

@@ -97,3 +97,8 @@ def zipcode_review_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def zipcode_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price deciles per zipcode and property type."""
     return metrics.price_bands(_latest_states(spark, data_dir))
+
+
+def listing_availability_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that vanished from their market's snapshots and came back."""
+    return history.availability_gaps(lq.clean(spark, data_dir))

@@ -178,3 +178,47 @@ def test_identity_groups_resolve_long_chains(spark):
     df = spark.createDataFrame(rows, "id bigint, listing_url string, name string, zipcode int")
     groups = {r["group_id"] for r in identity.identity_groups(df).collect()}
     assert groups == {1}
+
+
+def test_availability_gaps_by_hand(spark):
+    from conftest import data_root
+
+    sf_large = f"{data_root()}/sf0.1"
+    rows = lq.clean(spark, sf_large).where(F.col("id").isNotNull() & F.col("date").isNotNull()).select(
+        "market", "source_file", "id", "date").collect()
+    first = {}
+    for r in rows:
+        key = (r["market"], r["source_file"])
+        first[key] = min(first.get(key, r["date"]), r["date"])
+    order = defaultdict(list)
+    for (market, source), day in first.items():
+        order[market].append((day, source))
+    number = {}
+    for market, snaps in order.items():
+        for i, (day, source) in enumerate(sorted(snaps), start=1):
+            number[(market, source)] = (i, day)
+    seen = defaultdict(set)
+    for r in rows:
+        seen[(r["market"], r["id"])].add(number[(r["market"], r["source_file"])])
+    want = set()
+    for (market, listing), snaps in seen.items():
+        ordered = sorted(snaps)
+        for (a, da), (b, db) in zip(ordered, ordered[1:]):
+            if b - a > 1:
+                want.add((market, listing, da, db, b - a - 1, (db - da).days))
+    got = {tuple(r) for r in hq.listing_availability_gaps(spark, sf_large).collect()}
+    assert want and got == want
+
+
+def test_availability_gap_of_one_listing(spark):
+    import datetime as dt
+
+    from staylens.operators import history
+
+    # made-up snapshots of one market: listing 7 misses the second and third
+    days = {"s1": dt.date(2019, 1, 1), "s2": dt.date(2019, 2, 1), "s3": dt.date(2019, 3, 1),
+            "s4": dt.date(2019, 4, 1)}
+    rows = [("m", f, 1, d) for f, d in days.items()] + [("m", "s1", 7, days["s1"]), ("m", "s4", 7, days["s4"])]
+    df = spark.createDataFrame(rows, "market string, source_file string, id bigint, date date")
+    got = [tuple(r) for r in history.availability_gaps(df).collect()]
+    assert got == [("m", 7, days["s1"], days["s4"], 2, 90)]
