@@ -27,12 +27,15 @@ SESSION_CONF = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "staylens", checkpoint_dir: str | None = None) -> SparkSession:
+                  app_name: str = "staylens", checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or fetch) a session configured for the jobs in this package.
 
-    Under ``spark-submit`` leave ``master`` and ``shuffle_partitions`` unset:
-    the cluster's master is kept, and adaptive execution coalesces the
-    (cluster-sized) shuffle partitions to the data actually shuffled.
+    Under ``spark-submit`` leave ``master``, ``shuffle_partitions`` and
+    ``driver_memory`` unset: the cluster's settings are kept, and adaptive
+    execution coalesces the (cluster-sized) shuffle partitions to the data
+    actually shuffled.  On a local master every task runs in the driver's
+    JVM, so ``driver_memory`` is that whole process's heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -45,6 +48,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config(key, value)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
