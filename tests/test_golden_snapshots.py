@@ -216,3 +216,18 @@ def test_a_run_stopped_between_rows_and_log_is_not_repeated(spark):
     report = jobs.clean_snapshots(spark, root, store)
     assert [r["path"] for r in report.collect()] == ["archive/sf/b_listings.csv"]
     assert jobs.read_listings(spark, store).count() == 7
+
+
+def test_command_line_nightly_chain(spark):
+    root = _archive({"a_listings.csv": A_LISTINGS, "b_listings.csv": B_LISTINGS})
+    store, out, pages = (tempfile.mkdtemp(prefix="run-") for _ in range(3))
+    # a made-up index page linking one archive
+    html = '<a href="http://data.example.com/us/ca/sf/2019-01-05/data/listings.csv.gz">x</a>'
+    spark.createDataFrame([(1, "http://data.example.com/", dt.datetime(2019, 1, 6), html)],
+                          "page_id bigint, url string, fetched_at timestamp, html string") \
+        .write.parquet(f"{pages}/index_pages.parquet")
+    jobs.main(["nightly", "--root", root, "--store", store, "--out", out, "--pages", pages, "--market", "sf"])
+    catalog = spark.read.parquet(f"{out}/snapshot_catalog").collect()
+    assert [r["target_path"] for r in catalog] == ["sf/us_ca_sf_2019-01-05_listings.csv"]
+    assert jobs.read_listings(spark, store).count() == 7
+    assert spark.read.parquet(f"{out}/seasonality_all").count() == 4
