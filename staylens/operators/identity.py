@@ -46,9 +46,12 @@ def propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
             .select("id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")))
 
 
-def identity_groups(clean: DataFrame) -> DataFrame:
-    """``id, group_id`` for every non-null listing id."""
-    edges = link_keys(clean).transform(checkpoint)
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``id, label`` for the ids of ``edges`` (``id, key``): the smallest id connected to each.
+
+    Both columns are checkpointed every round, so a lost executor costs one round at most.
+    """
+    edges = edges.transform(checkpoint)
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).transform(checkpoint)
     while True:
         updated = propagate(edges, labels).transform(checkpoint)
@@ -56,7 +59,12 @@ def identity_groups(clean: DataFrame) -> DataFrame:
                    .where(F.col("u.label") < F.col("l.label")).limit(1).count())
         labels = updated
         if changed == 0:
-            break
+            return labels
+
+
+def identity_groups(clean: DataFrame) -> DataFrame:
+    """``id, group_id`` for every non-null listing id."""
+    labels = component_labels(link_keys(clean))
     ids = clean.where(F.col("id").isNotNull()).select("id").distinct()
     return (ids.join(labels, "id", "left")
             .select("id", F.coalesce(F.col("label"), F.col("id")).alias("group_id")))
