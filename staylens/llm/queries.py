@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.llm import mixing, packing, quality, sharding
+from staylens.llm.near_copies import near_copy_classes
 from staylens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -39,3 +40,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
     return packing.pack_documents(documents(spark, data_dir), tokenizer_path())
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links."""
+    classes = near_copy_classes(documents(spark, data_dir))
+    return classes.select("doc_id", "class_id", "n_links", "n_copies")
