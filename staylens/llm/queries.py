@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.llm import mixing, packing, quality, sharding
 from staylens.llm.near_copies import near_copy_classes
+from staylens.llm.pseudonyms import pseudonymize
 from staylens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -22,6 +23,15 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def pseudonym_key() -> str:
+    """The secret that pseudonyms depend on, from ``PSEUDONYM_KEY``.
+
+    Runs with one key give equal values equal pseudonyms.  Without the variable a
+    public key is used, which only suits data that is not personal.
+    """
+    return os.environ.get("PSEUDONYM_KEY", "public")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all documents into 16 shards by id."""
     return sharding.place_documents(documents(spark, data_dir))
@@ -46,3 +56,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near copies and its number of links."""
     classes = near_copy_classes(documents(spark, data_dir))
     return classes.select("doc_id", "class_id", "n_links", "n_copies")
+
+
+def private_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' texts with pseudonyms for personal values."""
+    return pseudonymize(documents(spark, data_dir), pseudonym_key()).select("doc_id", "text")
