@@ -89,3 +89,13 @@ def place_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
         shard_of(F.col("doc_id"), shard_tree(shards + 1)).alias("grown_shard"))
     return (number_rows(placed, ["shard"], "slot")
             .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))
+
+
+def write_shards(docs: DataFrame, path: str, shards: int = 16, files_per_shard: int = 8) -> None:
+    """Write ``docs`` as Parquet below ``path``, one folder ``shard=N`` per shard.
+
+    A shard is written by ``files_per_shard`` tasks, so no task holds a whole one.
+    """
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(files_per_shard))
+    (docs.withColumn("shard", shard_of(F.col("doc_id"), shard_tree(shards)))
+     .repartition(shards * files_per_shard, "shard", part).write.partitionBy("shard").parquet(path))

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 from rows import ODD_ROWS, no_documents, odd_documents
 
-from staylens.llm.sharding import place_documents, shard_of, shard_tree
+from staylens.llm.sharding import place_documents, shard_of, shard_tree, write_shards
 
 
 def test_every_odd_row_gets_a_slot(spark):
@@ -45,3 +45,12 @@ def test_a_changed_weight_moves_rows_only_in_its_own_subtree(spark):
     moved = (spark.range(20_000).select(shard_of(key, before).alias("old"), shard_of(key, after).alias("new"))
              .where("old <> new").groupBy("old", "new").count().collect())
     assert {(row.old, row.new) for row in moved} == {(5, 4)}
+
+
+def test_written_shards_hold_the_placed_documents(spark, tmp_path):
+    docs = odd_documents(spark)
+    write_shards(docs, f"{tmp_path}/out")
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert written.columns == [*docs.columns, "shard"]
+    assert (sorted(map(str, written.select("doc_id", "shard").collect()))
+            == sorted(map(str, place_documents(docs).select("doc_id", "shard").collect())))
