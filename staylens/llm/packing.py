@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from staylens.session import materialize, ship_package
 #: Words whose ids a Python worker remembers; the memory is emptied when full.
 REMEMBERED_WORDS = 600_000
 PUNCTUATION = b".,;:!?*$%&#"
-PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
@@ -67,8 +69,9 @@ class WordTokenizer:
         return (word,)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32`` of every document's token ids.
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
+                 with_ids: bool = False) -> DataFrame:
+    """``doc_id, piece, start, length, ids_crc32`` of every document's token ids, and the ``ids`` if asked for.
 
     A document is the ids of its text (null: none) and then ``end_id``.  Longer
     ones than ``capacity`` are cut into full pieces and a last, shorter one.
@@ -87,15 +90,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
                 ids = tokenizer.ids(text.as_py() or b"") + end_id.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in
-                 zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
-
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part),
+                                 *([np.frombuffer(part, "<i4")] if with_ids else [])))
+            columns = list(zip(*rows)) or [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds.values())],
+                                             names=list(kinds))
+
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    kinds |= {"ids": pa.list_(pa.int32())} if with_ids else {}
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(pieces, PIECE_COLUMNS))
+            .mapInArrow(pieces, PIECE_SCHEMA + ", ids array<int>" * with_ids))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -150,24 +154,28 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return runs
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """Every piece of every document with its ``sequence_id`` and ``offset`` there.
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
+                   with_ids: bool = False) -> DataFrame:
+    """Every piece of every document with its ``sequence_id`` and ``offset`` there, and its token ``ids`` if asked for.
 
     Sequences hold at most ``capacity`` tokens.  A null or empty text is one
     piece holding ``end_id``; repeated rows are packed as often as they occur; no
     documents give no rows.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
-    pieces = materialize(token_pieces(docs, tokenizer_path, capacity, end_id), "token-pieces")
+    pieces = materialize(token_pieces(docs, tokenizer_path, capacity, end_id, with_ids), "token-pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = spark.createDataFrame(
         plan_sequences(counts, capacity),
         "length long, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long")
-    ranked = number_rows(pieces, ["length"], "rank")
+    ranked = number_rows(pieces.select(*PIECE), ["length"], "rank")
     nth = F.col("rank") - F.col("first_rank")
     # The plan's size is bounded by the capacity (see plan_sequences), whatever the input.
-    return (ranked.join(F.broadcast(plan), "length")
-            .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-            .select("doc_id", "piece", "start", "length", "ids_crc32",
-                    (F.col("first_sequence") + F.floor(nth / F.col("per_sequence"))).alias("sequence_id"),
-                    (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset")))
+    packed = (ranked.join(F.broadcast(plan), "length")
+              .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
+              .select(*PIECE, (F.col("first_sequence") + F.floor(nth / F.col("per_sequence"))).alias("sequence_id"),
+                      (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset")))
+    if not with_ids:
+        return packed
+    same_piece = [F.col(f"p.{name}").eqNullSafe(F.col(f"i.{name}")) for name in PIECE]
+    return packed.alias("p").join(pieces.dropDuplicates(PIECE).alias("i"), same_piece).select("p.*", "i.ids")
