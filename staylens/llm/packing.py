@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,52 +22,68 @@ from staylens.llm.numbering import number_rows
 from staylens.session import materialize, ship_package
 
 #: Words whose ids a Python worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 800_000
 PUNCTUATION = b".,;:!?*$%&#"
 PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordTokenizer:
-    """Token ids of texts, remembering the ids of words already seen.
+def byte_characters() -> dict[int, int]:
+    """The printable characters by which byte-level vocabularies write bytes.
 
-    For tokenizers that treat white space only as a boundary and ignore case:
-    a text's ids are then the ids of its words one after another.
+    Printable Latin-1 characters stand for themselves, the others for the
+    characters from 256 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: byte for byte in printable} | {byte: 256 + k for k, byte in enumerate(others)}
+
+
+class WordIds(dict):
+    """Token ids of words (UTF-8) as little-endian 32-bit numbers, found when first asked for.
+
+    For byte-level tokenizers that treat white space only as a boundary, ignore
+    case and never join letters with punctuation: a text's ids are then the ids of
+    its words one after another.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.characters = byte_characters()
+        self.numbers = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
-    def ids(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian 32-bit numbers."""
+    def of_text(self, text: bytes) -> bytes:
         # Lower case makes more words alike, but could also spell a special token.
         words = (text if b"<|" in text else text.lower()).split()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = set(words).difference(self.known)
-        if new:
-            self.learn(new)
-        return b"".join(map(self.known.__getitem__, words))
-
-    def learn(self, words: set[bytes]) -> None:
-        parts = {word: self.parts(word) for word in words}
-        new = sorted({part for pair in parts.values() for part in pair}.difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
-        for part, encoding in zip(new, encoded):
-            self.known[part] = b"".join(i.to_bytes(4, "little") for i in encoding.ids)
-        for word, pair in parts.items():
-            self.known[word] = b"".join(self.known[part] for part in pair)
-
-    @staticmethod
-    def parts(word: bytes) -> tuple[bytes, ...]:
-        """A word and the punctuation after it, which never share a token."""
+        return b"".join(map(self.__getitem__, words))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
         stem = word.rstrip(PUNCTUATION)
-        if stem and len(stem) < len(word) and b"<|" not in word and stem.decode()[-1].isalpha():
-            return stem, word[len(stem):]
-        return (word,)
+        letters = stem.decode()
+        # Latin letters are left alone by Unicode normalisation and have simple lower case.
+        if letters.isalpha() and max(letters) <= "\u00ff":
+            if len(stem) < len(word):
+                ids = self[stem] + self[word[len(stem):]]
+            else:
+                written = letters.lower().encode().decode("latin-1").translate(self.characters)
+                ids = b"".join([self.numbers[token.id] for token in self.model.tokenize(written)])
+        else:
+            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = b"".join([self.numbers[i] for i in found])
+        self[word] = ids
+        return ids
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """One memory of words per Python worker, kept from task to task."""
+    return WordIds(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
@@ -82,12 +99,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
         definition = spark.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        known = word_ids(definition.value)
         for batch in batches:
-            tokenizer = tokenizer or WordTokenizer(definition.value)
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.ids(text.as_py() or b"") + end_id.to_bytes(4, "little")
+                ids = known.of_text(text.as_py() or b"") + end_id.to_bytes(4, "little")
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part),

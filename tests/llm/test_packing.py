@@ -12,10 +12,12 @@ from hypothesis import strategies as st
 from rows import ODD_ROWS, no_documents, odd_documents
 from tokenizers import Tokenizer
 
-from staylens.llm.packing import WordTokenizer, pack_documents, plan_sequences
+from staylens.llm.packing import word_ids, pack_documents, plan_sequences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
+DEFINITION = open(PATH, encoding="utf-8").read()
+
 
 def plain_ids(text: str | None) -> list[int]:
     return Tokenizer.from_file(PATH).encode(text or "", add_special_tokens=False).ids + [1]
@@ -43,6 +45,12 @@ def test_odd_rows_are_packed_whole(spark):
         assert end <= 50
 
 
+def test_token_ids_come_with_each_piece(spark):
+    rows = pack_documents(odd_documents(spark), PATH, capacity=50, with_ids=True).collect()
+    assert len(rows) == pack_documents(odd_documents(spark), PATH, capacity=50).count()
+    assert all(zlib.crc32(np.array(row.ids, "<u4").tobytes()) == row.ids_crc32 for row in rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert pack_documents(no_documents(spark), PATH).collect() == []
 
@@ -50,10 +58,9 @@ def test_no_documents_give_no_rows(spark):
 @given(st.text(alphabet="aB'sé.,!<|>0½ \ń…漢", max_size=40))
 @settings(max_examples=300, deadline=None)
 def test_word_by_word_ids_equal_those_of_the_whole_text(text):
-    tokenizer = test_word_by_word_ids_equal_those_of_the_whole_text.__dict__.setdefault(
-        "tokenizer", WordTokenizer(open(PATH, encoding="utf-8").read()))
-    want = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(tokenizer.ids(text.encode()), "<u4").tolist() == want
+    known = word_ids(DEFINITION)
+    want = known.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(known.of_text(text.encode()), "<u4").tolist() == want
 
 
 def best_fit(lengths: list[int], capacity: int) -> int:
