@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.llm import mixing, packing, quality, sharding
+from staylens.llm.languages import label_languages
+from staylens.llm.licenses import scan_licenses
 from staylens.llm.near_copies import near_copy_classes
 from staylens.llm.pseudonyms import pseudonymize
 from staylens.sources.tables import read_table
@@ -61,3 +63,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents' texts with pseudonyms for personal values."""
     return pseudonymize(documents(spark, data_dir), pseudonym_key()).select("doc_id", "text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by centroids fitted to two thirds of the labelled ones."""
+    return label_languages(documents(spark, data_dir))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document's text states."""
+    return scan_licenses(documents(spark, data_dir))
