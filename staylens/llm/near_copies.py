@@ -227,8 +227,9 @@ def near_copy_classes(docs: DataFrame, similarity: float = 0.8, recall: float =
     linked = (labels.join(links.groupBy(F.col("set_id").alias("id")).agg(F.sum("links").alias("n_links")), "id")
               .join(sets.select(F.col("set_id").alias("id"), "least_id"), "id"))
     classes = linked.groupBy("label").agg(F.min("least_id").alias("class_id"))
-    of_set = (sets.select("set_id", "least_id", "n_copies")
-              .join(linked.join(classes, "label").select(F.col("id").alias("set_id"), "label", "n_links", "class_id"), "set_id", "left"))
+    named = linked.join(classes, "label").select(F.col("id").alias("set_id"), "label", "n_links", "class_id")
+    # Written first, so that the join below has nothing but its two inputs and a set with very many copies can be split.
+    of_set = materialize(sets.select("set_id", "least_id", "n_copies").join(named, "set_id", "left"), "set-classes")
     return (signed.join(of_set, "set_id", "left")
             .select("doc_id", "text_hash", F.coalesce("class_id", "least_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
