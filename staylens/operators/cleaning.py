@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import (
     blank_to_null, is_present, parse_int, parse_number, parse_price, parse_scrape_time,
 )
-from staylens.operators.sizing import bounded_broadcast, spread_scan
+from staylens.operators.sizing import bounded_broadcast
 
 # The thirteen columns every listing snapshot must carry, in their usual order.
 LISTING_COLUMNS = [
@@ -133,7 +133,7 @@ def accepted_records(manifest: DataFrame, raw: DataFrame) -> DataFrame:
     """Records of files that pass the header and price checks."""
     rejected = rejected_files(manifest, raw).select("source_file")
     # Rejections are bounded by the number of manifest files.
-    rejected = bounded_broadcast(rejected, bound_by=manifest)
+    rejected = bounded_broadcast(rejected, bound_by=manifest.select("source_file"))
     return raw.join(rejected, "source_file", "left_anti")
 
 
@@ -157,7 +157,7 @@ def table_records(files: DataFrame, rows: DataFrame) -> DataFrame:
     the record table is read in place without a shuffle.
     """
     manifest = bounded_broadcast(table_manifest(files).select("file_id", "source_file", "market"))
-    return spread_scan(rows).join(manifest, "file_id")
+    return rows.join(manifest, "file_id")
 
 
 def clean_listings_from_tables(files: DataFrame, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 import tempfile
 
 from staylens.plans import booking_queries as bq
@@ -37,7 +38,10 @@ def test_cleaning_is_built_in_expressions_only(spark, sf_mid):
 def test_record_table_is_not_shuffled_for_cleaning(spark, sf_mid):
     plan = _plan(lq.clean_listings(spark, sf_mid))
     assert plan.count("BroadcastHashJoin") >= 2
-    assert "SortMergeJoin Inner" not in plan
+    # Only the counts of bad prices per file are exchanged, never the records themselves.
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert exchanged and not any("last_scraped" in columns or "name" in columns for columns in exchanged)
+    assert "RoundRobinPartitioning" not in plan
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf_mid):
