@@ -57,7 +57,8 @@ def _filesystem(root: str):
     from pyarrow import fs
 
     if "://" in root:
-        filesystem, base = fs.FileSystem.from_uri(root)
+        # Spark names the S3 connector s3a (or s3n); the storage is the same.
+        filesystem, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", root))
         return filesystem, base.rstrip("/")
     if root.startswith("file:"):
         root = root[len("file:"):]
@@ -65,14 +66,23 @@ def _filesystem(root: str):
 
 
 def spark_path(root: str, relative: str) -> str:
-    """A path Spark can read for a root-relative path."""
-    return f"{root.rstrip('/')}/{relative}"
+    """A path Spark reads as this one file: characters of file patterns in it are escaped."""
+    escaped = re.sub(r"([\[\]{}*?\\])", r"\\\1", relative)
+    return f"{root.rstrip('/')}/{escaped}"
 
 
 def relative_path(root: str, file_path: Column) -> Column:
-    """Spark's qualified file path (``_metadata.file_path``) relative to ``root``."""
+    """Spark's qualified file path relative to ``root``."""
     _, base = _filesystem(root)
-    return F.regexp_extract(file_path, re.escape(base.rstrip("/")) + r"/(.*)$", 1)
+    return F.regexp_extract(file_path, re.escape(base.rstrip("/")) + r"/(.*)\z", 1)
+
+
+def scanned_path() -> Column:
+    """The plain path of the file a row was read from.
+
+    ``_metadata.file_path`` is percent-encoded, but a plus sign in it is a plus sign.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 LISTING_SCHEMA = T.StructType([
@@ -198,11 +208,12 @@ def check_gzip(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
 
 
 def _unique_names(header: list[str]) -> list[str]:
+    """Column names that differ even when case is ignored, as Spark requires."""
     seen: dict[str, int] = {}
     names = []
     for name in header:
-        count = seen.get(name, 0)
-        seen[name] = count + 1
+        count = seen.get(name.lower(), 0)
+        seen[name.lower()] = count + 1
         names.append(name if count == 0 else f"{name}__{count + 1}")
     return names
 
@@ -221,17 +232,19 @@ def scan_layouts(spark: SparkSession, root: str, headers: DataFrame,
                .collect())
     parts = []
     for layout in layouts:
-        names = _unique_names(list(layout["header"]))
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        header = list(layout["header"])
+        # Read by position: a header's own names may clash.
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
         scan = (spark.read.schema(schema)
                 .option("header", True).option("multiLine", True)
                 .option("escape", '"').option("mode", "PERMISSIVE")
                 .csv([spark_path(root, p) for p in layout["paths"]]))
-        source = relative_path(root, F.col("_metadata.file_path")).alias("source_file")
+        source = relative_path(root, scanned_path()).alias("source_file")
         if columns is None:
-            parts.append(scan.select(*names, source))
+            parts.append(scan.select(*(F.col(f"_c{i}").alias(n) for i, n in enumerate(_unique_names(header))), source))
         else:
-            picked = [F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in columns]
+            picked = [(F.col(f"_c{header.index(c)}") if c in header else F.lit(None).cast("string")).alias(c)
+                      for c in columns]
             parts.append(scan.select(*picked, source))
     if not parts:
         fields = [T.StructField(c, T.StringType()) for c in (columns or [])]
