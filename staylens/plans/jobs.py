@@ -166,7 +166,7 @@ def load_files(spark: SparkSession, root: str, todo: DataFrame,
     manifest = files.where(~F.col("corrupt")).select(F.col("path").alias("source_file"), "header")
     verdicts = cleaning.file_verdicts(manifest, raw).transform(checkpoint)
     rejected = verdicts.where(F.col("reason").isNotNull()).select("source_file")
-    rejected = bounded_broadcast(rejected, bound_by=files)
+    rejected = bounded_broadcast(rejected, bound_by=files.select("path"))
     clean = cleaning.clean_records(raw.join(rejected, "source_file", "left_anti"))
     outcome = (files.select("path", "corrupt")
                .join(verdicts.select(F.col("source_file").alias("path"), "reason"), "path", "left")
@@ -302,38 +302,38 @@ def merge_current(spark: SparkSession, table: str, new_clean: DataFrame) -> Data
 
     The table keeps, per listing, its latest observation (with the file it
     came from, for tie-breaks), first and last sighting and observation count,
-    plus a log of merged files; rows of already merged files are ignored, so
-    replaying a merge changes nothing.  Each merge writes a new version.
+    plus the list of merged files; rows of already merged files are ignored, so
+    replaying a merge changes nothing.  Each merge writes a new version with its
+    own list, and the version counts once both are complete, so a merge can be
+    stopped at any point and run again.
     """
     versions_root = f"{table}/versions"
-    merged_log = f"{table}/merged_files"
-    previous = _latest_version(spark, versions_root)
-    done = (spark.read.parquet(merged_log).select("source_file") if _exists(spark, merged_log)
+    numbers = _version_numbers(spark, versions_root)
+    complete = [n for n in numbers if _exists(spark, f"{_version(versions_root, n)}/state/_SUCCESS")]
+    previous = _version(versions_root, complete[-1]) if complete else None
+    done = (spark.read.parquet(f"{previous}/files") if previous
             else spark.createDataFrame([], "source_file string"))
     fresh = new_clean.join(done, "source_file", "left_anti")
     parts = history.state_parts(fresh)
-    if previous is not None:
-        parts = history.merge_state_parts(spark.read.parquet(previous).unionByName(parts))
-    version = f"{versions_root}/v{(_version_number(previous) + 1) if previous else 1:08d}"
-    parts.write.mode("overwrite").parquet(version)
-    fresh.select("source_file").distinct().write.mode("append").parquet(merged_log)
-    return history.state_columns(spark.read.parquet(version))
+    if previous:
+        parts = history.merge_state_parts(spark.read.parquet(f"{previous}/state").unionByName(parts))
+    version = _version(versions_root, numbers[-1] + 1 if numbers else 1)
+    done.unionByName(fresh.select("source_file").distinct()).write.parquet(f"{version}/files")
+    parts.write.parquet(f"{version}/state")  # last: its _SUCCESS file completes the version
+    return history.state_columns(spark.read.parquet(f"{version}/state"))
 
 
-def _version_number(path: str) -> int:
-    return int(path.rstrip("/").rsplit("/v", 1)[1])
+def _version(versions_root: str, number: int) -> str:
+    return f"{versions_root}/v{number:08d}"
 
 
-def _latest_version(spark: SparkSession, versions_root: str) -> str | None:
+def _version_numbers(spark: SparkSession, versions_root: str) -> list[int]:
+    """Numbers of all versions begun, complete or not, in order."""
     from pyarrow import fs
 
     filesystem, base = snapshots._filesystem(versions_root)
     infos = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
-    names = sorted(i.base_name for i in infos if i.type == fs.FileType.Directory and i.base_name.startswith("v"))
-    if not names:
-        return None
-    prefix = versions_root[: len(versions_root) - len(base)] if "://" in versions_root else ""
-    return f"{prefix}{base}/{names[-1]}"
+    return sorted(int(i.base_name[1:]) for i in infos if i.type == fs.FileType.Directory and i.base_name.startswith("v"))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -353,7 +353,10 @@ def main(argv: list[str] | None = None) -> None:
         metrics_job(spark, args.store, args.out, args.market).show(truncate=False)
     else:
         pages = read_table(spark, args.pages, INDEX_PAGES)
-        nightly_refresh(spark, pages, args.root, args.store, args.out, args.market).show(truncate=False)
+        steps = nightly_refresh(spark, pages, args.root, args.store, args.out, args.market)
+        steps.show(truncate=False)
+        if steps.where("status = 'failed'").count():
+            sys.exit(1)  # schedulers chain jobs by their exit status
 
 
 if __name__ == "__main__":
