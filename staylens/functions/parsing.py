@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 # White space trimmed from both ends: space, tab, line feed, vertical tab,
 # form feed and carriage return (the characters of Java's \s).
 _SPACE_CHARS = " \t\n\u000b\f\r"
+# Patterns end in \z: in Java, $ would also match before a final line break.
 # Integer text: optional sign, digits, optionally '.' and more digits.
-_LENIENT_INT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+_LENIENT_INT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # Integer text without a fraction.
-_STRICT_INT = r"^[+-]?[0-9]+$"
+_STRICT_INT = r"^[+-]?[0-9]+\z"
 # Decimal text: optional sign and at least one digit, with an optional point.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Scrape dates: a date, optionally followed by a time of day.
-_SCRAPE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_SCRAPE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Booking send times: exactly a date and a time of day.
-_SEND_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_SEND_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 PRICE_TYPE = "decimal(12,2)"
 

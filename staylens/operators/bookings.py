@@ -23,8 +23,8 @@ from staylens.functions.parsing import date_label, parse_price, parse_send_time,
 
 SEND_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Booking log time: seconds, optionally with a fraction of up to six digits.
-_LOG_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_LOG_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def message_text(value: Column) -> Column:
@@ -152,7 +152,7 @@ def encode_bookings(log: DataFrame, sent_at: Column | None = None) -> DataFrame:
     removed) give no message; see :func:`short_log_lines`.
     """
     sent = F.current_timestamp() if sent_at is None else sent_at
-    fields = F.split(F.regexp_replace("value", r"\r$", ""), ",")
+    fields = F.split(F.regexp_replace("value", r"\r\z", ""), ",")
     return (log.where(F.size(fields) >= 4)
             .select(F.concat_ws(",", F.get(fields, 1), F.get(fields, 3),
                                 F.date_format(sent, SEND_TIME_FORMAT)).alias("value")))
@@ -160,13 +160,13 @@ def encode_bookings(log: DataFrame, sent_at: Column | None = None) -> DataFrame:
 
 def short_log_lines(log: DataFrame) -> DataFrame:
     """Log lines too short to encode."""
-    fields = F.split(F.regexp_replace("value", r"\r$", ""), ",")
+    fields = F.split(F.regexp_replace("value", r"\r\z", ""), ",")
     return log.where(F.size(fields) < 4).select("value")
 
 
 def validate_log(log: DataFrame) -> DataFrame:
     """Split booking log lines into parsed records and rejects (``ok``)."""
-    line = F.regexp_replace("value", r"\r$", "")
+    line = F.regexp_replace("value", r"\r\z", "")
     fields = F.split(line, ",")
     t, zipcode, listing, price = (F.get(fields, i) for i in range(4))
     ts = F.when(t.rlike(_LOG_TIME), t.try_cast("timestamp"))
@@ -181,7 +181,7 @@ def validate_log(log: DataFrame) -> DataFrame:
 
 
 def price_premium(bookings: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Booked versus listed price per zipcode and month."""
+    """Booked versus listed price per zipcode and month; no premium over a mean of 0."""
     booked = (bookings.select(digits_zipcode(F.col("zipcode")).alias("zipcode"),
                               F.month("timestamp").alias("month"), "price")
               .where(F.col("zipcode").isNotNull())
@@ -191,4 +191,4 @@ def price_premium(bookings: DataFrame, seasons: DataFrame) -> DataFrame:
     listed = seasons.select("zipcode", "month", F.col("avg_price").alias("avg_listed"))
     joined = booked.join(listed, ["zipcode", "month"])
     return joined.select("zipcode", "month", "bookings", "avg_booked", "avg_listed",
-                         (F.col("avg_booked") / F.col("avg_listed") - 1).alias("premium"))
+                         (F.try_divide("avg_booked", "avg_listed") - 1).alias("premium"))

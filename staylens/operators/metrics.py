@@ -79,7 +79,7 @@ def common_property_types(mix: DataFrame, more_than: int = 5) -> DataFrame:
 
 
 def seasonality_index(clean: DataFrame) -> DataFrame:
-    """Each zipcode's monthly mean price over its overall mean price."""
+    """Each zipcode's monthly mean price over its overall mean price; NULL if that mean is 0."""
     known = clean.where(F.col("zipcode").isNotNull() & F.col("month").isNotNull())
     monthly = known.groupBy("zipcode", "month").agg(
         F.sum("price").alias("month_sum"), F.count("price").alias("month_n"))
@@ -90,7 +90,7 @@ def seasonality_index(clean: DataFrame) -> DataFrame:
     joined = monthly.join(totals, "zipcode")
     month_mean = F.col("month_sum").cast("double") / F.col("month_n")
     zip_mean = F.col("zip_sum").cast("double") / F.col("zip_n")
-    return joined.select("zipcode", "month", (month_mean / zip_mean).alias("index"))
+    return joined.select("zipcode", "month", F.try_divide(month_mean, zip_mean).alias("index"))
 
 
 def property_type_share(mix: DataFrame) -> DataFrame:

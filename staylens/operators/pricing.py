@@ -87,9 +87,11 @@ def recommend_prices(latest: DataFrame, weights: dict[str, float]) -> DataFrame:
         F.sum("accommodates").alias("sum_acc"), F.sum("number_of_reviews").alias("sum_rev"))
     # One stats row per group; a group with a large share of listings is split
     # by adaptive skew-join handling.
-    joined = rows.alias("r").join(
-        stats.alias("s"), [F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}")) for g in group])
-    others = F.col("n") - 1
+    # An unknown zipcode is no place: such listings have no comparables.
+    same_group = [F.col("r.zipcode") == F.col("s.zipcode")]
+    same_group += [F.col(f"r.{g}").eqNullSafe(F.col(f"s.{g}")) for g in group[1:]]
+    joined = rows.alias("r").join(stats.where(F.col("zipcode").isNotNull()).alias("s"), same_group, "left")
+    others = F.coalesce(F.col("n"), F.lit(1)) - 1
     comp_price = F.try_divide(F.col("sum_price") - F.col("r.price").cast("double"), others)
     comp_acc = F.try_divide(F.col("sum_acc") - F.col("r.accommodates"), others)
     comp_rev = F.try_divide(F.col("sum_rev") - F.col("r.number_of_reviews"), others)
