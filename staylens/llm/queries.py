@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.llm import mixing, packing, quality, sharding
 from staylens.llm.languages import label_languages
 from staylens.llm.licenses import scan_licenses
 from staylens.llm.near_copies import near_copy_classes
 from staylens.llm.pseudonyms import pseudonymize
+from staylens.llm.repeats import remove_repeats
 from staylens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -73,3 +75,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document's text states."""
     return scan_licenses(documents(spark, data_dir))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    return (remove_repeats(documents(spark, data_dir))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
