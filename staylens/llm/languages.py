@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.session import ship_package
+from staylens.llm.workers import prepare_workers
 
 BUCKETS = 4096
 CENTROIDS = 4
@@ -90,7 +90,7 @@ def fit_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarra
     Rows with a null language or no letters are left out.  The sample is chosen by a
     hash of the id, so it does not depend on how the rows are stored.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rarity = trigram_rarity(usable)
     spread = 1_000_000
@@ -117,7 +117,7 @@ def predict_languages(docs: DataFrame, model: tuple[list[str], np.ndarray, np.nd
     A text that is null or has no letters is ``und`` with score 0, as is every text
     if the model knows no language.  Only the text is looked at.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     languages, centroids, reaches, rarity = docs.sparkSession.sparkContext.broadcast(model).value
 
     @F.pandas_udf("lang_pred string, score double, outlier boolean")

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.words import WORD
-from staylens.session import materialize, ship_package
+from staylens.llm.workers import prepare_workers
+from staylens.session import materialize
 
 WEIGHTS = (3.0, 1.0, 2.0)
 #: Documents settled together in one task.
@@ -106,7 +107,7 @@ def balanced_draws(units: DataFrame, seed: int = 7, block_rows: int = BLOCK_ROWS
     A source's units are dealt over blocks by hash, so a large source is settled by
     many tasks.  Every round leaves at most two open units per block.
     """
-    ship_package(units.sparkSession)
+    prepare_workers(units.sparkSession)
     largest = units.groupBy("source").count().agg(F.max("count")).first()[0] or 0
     blocks = -(-largest // block_rows)
     columns = "source string, doc_id long, size long, chance double"

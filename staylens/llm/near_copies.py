@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.words import mix, window_hashes, word_hashes
+from staylens.llm.workers import prepare_workers
 from staylens.operators.identity import component_labels
-from staylens.session import materialize, ship_package
+from staylens.session import materialize
 
 RUN_WORDS = 5
 #: Texts of one bucket that are compared in one step.
@@ -209,7 +210,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = 0.8, recall: float =
     nothing and is its own class.  ``class_key`` tells classes apart even where ids
     are null or repeated; it is null for texts without words.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     signed = materialize(text_signatures(docs, *choose_bands(similarity, recall)), "signatures")
     sets = materialize(signed.where("set_id is not null").groupBy("set_id")
                        .agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_hash")).alias("shown"),

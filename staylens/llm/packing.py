@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.numbering import number_rows
-from staylens.session import materialize, ship_package
+from staylens.llm.workers import prepare_workers
+from staylens.session import materialize
 
 #: Words whose ids a Python worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 200_000
 PUNCTUATION = b".,;:!?*$%&#"
 PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -94,7 +95,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
     ones than ``capacity`` are cut into full pieces and a last, shorter one.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.words import SPACE, window_hashes, word_hashes
-from staylens.session import materialize, ship_package
+from staylens.llm.workers import prepare_workers
+from staylens.session import materialize
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -142,7 +143,7 @@ def stratum_of(docs: DataFrame) -> Column:
 
 def count_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, stratum, text_hash, counts`` for every row of ``docs``."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select("doc_id", stratum_of(docs), F.xxhash64(docs["text"]).alias("text_hash"),
                        counts_of(docs["text"]).alias("counts"))
 

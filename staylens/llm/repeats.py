@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.words import _BYTE_CODES, _powers, mix
-from staylens.session import materialize, ship_package
+from staylens.llm.workers import prepare_workers
+from staylens.session import materialize
 
 LENGTH = 100
 BUCKET_BYTES = 32
 #: Suffixes of a text that are put into buckets in one step.
-TEXT_BLOCK = 1 << 20
+TEXT_BLOCK = 1 << 17
 #: Bytes of text sorted in one step; a single bucket may exceed it.
 SORT_BLOCK = 1 << 20
 COVER = np.isin(np.arange(8), [0, 1, 2, 4])
@@ -178,7 +179,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     before in the same one.  A null text is empty.  Rows with equal id and text are
     one document and are treated alike.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63)).alias("doc"),
                         F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text"), "doc_id")

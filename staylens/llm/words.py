@@ -9,7 +9,7 @@ import numpy as np
 #: The pattern of a word, wherever words are counted: anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bytes hashed in one step; longer texts take several.
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
