@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.words import mix, window_hashes, word_hashes
+from staylens.llm.words import mix, plain_words, window_hashes
 from staylens.llm.workers import prepare_workers
 from staylens.operators.identity import component_labels
 from staylens.session import materialize
@@ -31,7 +31,6 @@ from staylens.session import materialize
 RUN_WORDS = 5
 #: Texts of one bucket that are compared in one step.
 BLOCK_TEXTS = 512
-_BREAKS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
@@ -56,7 +55,7 @@ def word_runs(text: str) -> np.ndarray:
     Case and punctuation are ignored.  A shorter text is one run; a text without
     words has none.
     """
-    words = word_hashes(text.lower().encode().translate(_BREAKS))
+    words = plain_words(text)
     return np.unique(window_hashes(words, max(1, min(RUN_WORDS, len(words)))))
 
 

@@ -13,6 +13,7 @@ from staylens.llm.licenses import scan_licenses
 from staylens.llm.near_copies import near_copy_classes
 from staylens.llm.pseudonyms import pseudonymize
 from staylens.llm.repeats import remove_repeats
+from staylens.llm.search import search_documents
 from staylens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -81,3 +82,10 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 100-byte strings that occur earlier."""
     return (remove_repeats(documents(spark, data_dir))
             .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each document whose id is divisible by 20, by BM25."""
+    docs = documents(spark, data_dir)
+    asked = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search_documents(docs, asked)

@@ -13,6 +13,7 @@ BLOCK = 1 << 17
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_BREAKS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 2 ** 63, 256, dtype=np.uint64)
 
@@ -56,6 +57,11 @@ def _block_hashes(data: np.ndarray) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def plain_words(text: str) -> np.ndarray:
+    """One hash per word of a text, without regard to case and ASCII punctuation."""
+    return word_hashes(text.lower().encode().translate(_BREAKS))
+
+
 def window_hashes(words: np.ndarray, width: int = 5) -> np.ndarray:
     """One hash for every run of ``width`` consecutive words; none if there are fewer words."""
     count = len(words) - width + 1
