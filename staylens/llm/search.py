@@ -107,8 +107,9 @@ def index_documents(ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, wor
     often = rows >= 0
     matrix = np.zeros((queries.frequent.max() + 1, len(ids)))
     matrix[rows[often], owners[often]] = weights[often]
-    # Documents with the same leading word lie together, so that blocks are alike inside and their maxima low.
-    order = np.argsort(matrix.argmax(axis=0), kind="stable") if len(matrix) else np.arange(len(ids))
+    # Documents that repeat the same word most lie together, so that blocks are alike inside and their maxima low.
+    repeats = matrix / queries.rarity[queries.frequent >= 0][:, None]
+    order = np.argsort(repeats.argmax(axis=0), kind="stable") if len(matrix) else np.arange(len(ids))
     matrix, moved = matrix[:, order], np.argsort(order)
     by_word = np.flatnonzero(~often)[np.argsort(places[~often], kind="stable")]
     starts = np.append(0, np.cumsum(np.bincount(places[by_word], minlength=len(queries.vocabulary))))
