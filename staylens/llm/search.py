@@ -40,7 +40,7 @@ INDEX_DOCS, INDEX_WORDS = 2048, 2_000_000
 #: Documents that share their largest weights.
 BLOCK_DOCS = 64
 #: Queries scored in one step, and words of the queries that are sent to the documents together.
-STEP_QUERIES, SENT_WORDS = 128, 4_000_000
+STEP_QUERIES, SENT_WORDS = 128, 1_000_000
 
 
 class Queries(NamedTuple):
