@@ -3,15 +3,14 @@ catalog archive links, and chain them nightly.
 
 Store layout (``store`` is a folder every executor can reach)::
 
-    <store>/listings/market=<m>/...   clean listings, Parquet, appended
-    <store>/file_log/...              one row per processed file: path, status, rows_added
-    <metrics>/<table>_<market>/       published metric tables, replaced on each run
-
-A file is processed once: a run logs its files as ``started``, writes their
-rows, then logs their final status; before a run, the manifest is anti-joined
-with the files logged final.  Files left ``started`` by a stopped run are
-looked up in the store (within their markets) so their rows are not added
-twice.
+    <store>/listings/run=<r>/market=<m>/...   clean listings, Parquet, one folder per run
+    <store>/file_log/...                      one row per processed file: path, status, rows_added, run
+    <metrics>/<table>_<market>/               published metric tables, replaced on each run
+
+A run first writes its rows into a folder of its own and then logs its files in
+one file of the log.  Readers see only runs that the log names, so a run counts
+whole or not at all: after a stop at any point, the next run finds the same
+files not logged and loads them again, and the rows left behind are never read.
 """
 
 from __future__ import annotations
@@ -19,8 +18,8 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ from staylens.session import build_session, checkpoint, fresh_dir, use_utc
 LISTINGS = "listings"
 FILE_LOG = "file_log"
 CORRUPT_GZIP = "corrupt_gzip"
-FILE_LOG_SCHEMA = "path string, status string, rows_added bigint, processed_at timestamp"
+FILE_LOG_SCHEMA = "path string, status string, rows_added bigint, processed_at timestamp, run string"
 METRIC_TABLES = ("average_price_trend", "seasonality",
                  "result_rental_type_distribution", "result_room_type_distribution")
 
@@ -56,7 +55,9 @@ def read_listings(spark: SparkSession, store: str, market: str | None = None,
     path = f"{store}/{LISTINGS}"
     if not _exists(spark, path):
         return spark.createDataFrame([], _clean_schema()).select(*(columns or cleaning.CLEAN_COLUMNS))
-    df = spark.read.schema(_clean_schema()).option("basePath", path).parquet(path)
+    complete = read_file_log(spark, store).select("run").distinct()
+    df = (spark.read.schema(f"{_clean_schema()}, run string").parquet(path)
+          .join(bounded_broadcast(complete), "run", "left_semi"))
     if market is not None:
         df = df.where(F.col("market") == market)
     return df.select(*(columns or cleaning.CLEAN_COLUMNS))
@@ -69,8 +70,12 @@ def _clean_schema() -> str:
             "reviews_per_month double, month int, date date, market string, source_file string")
 
 
-def write_listings(clean: DataFrame, store: str) -> None:
-    """Append clean listings to the store, partitioned by market.
+def write_listings(clean: DataFrame, store: str, outcome: DataFrame | None = None) -> DataFrame:
+    """Append clean listings to the store as one run, partitioned by market.
+
+    ``outcome`` has one row per processed file (``path``, and ``reason`` where it
+    was rejected); without it, the files of the rows count as loaded.  Returns
+    the rows added to the file log, which make the run visible to readers.
 
     Rows are range-partitioned on (market, zipcode, id) before the write:
     each task then writes one contiguous slice, so the file count follows the
@@ -79,10 +84,25 @@ def write_listings(clean: DataFrame, store: str) -> None:
     spread over many tasks.  Files are sorted by zipcode, so a zipcode filter
     skips row groups by their statistics.
     """
+    spark, run = clean.sparkSession, uuid.uuid4().hex
+    folder = f"{store}/{LISTINGS}/run={run}"
     laid_out = (clean.select(*cleaning.CLEAN_COLUMNS)
                 .repartitionByRange("market", "zipcode", "id")
                 .sortWithinPartitions("market", "zipcode"))
-    laid_out.write.mode("append").partitionBy("market").parquet(f"{store}/{LISTINGS}")
+    laid_out.write.partitionBy("market").parquet(folder)
+    added = (spark.read.schema(_clean_schema()).parquet(folder)
+             .groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("n")))
+    if outcome is None:
+        outcome = added.select("path", F.lit(None).cast("string").alias("reason"))
+    entries = (outcome.join(added, "path", "left")
+               .select("path", F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"),
+                       F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows_added"),
+                       F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("processed_at"),
+                       F.lit(run).alias("run"))
+               .transform(checkpoint))
+    # A single file appears in the log at once or not at all.
+    entries.coalesce(1).write.mode("append").parquet(f"{store}/{FILE_LOG}")
+    return entries
 
 
 def write_listings_jdbc(clean: DataFrame, url: str, market: str, properties: dict) -> None:
@@ -116,30 +136,9 @@ def read_file_log(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(FILE_LOG_SCHEMA).parquet(path)
 
 
-STARTED = "started"
-
-
 def processed_paths(spark: SparkSession, store: str) -> DataFrame:
-    """Files already processed: logged with a final status, or with rows in the store.
-
-    A run logs its files as ``started`` before writing rows and with their
-    final status after.  Only files left ``started`` (a run stopped between
-    the two) are looked up in the store, within their markets, so the usual
-    check reads the small log alone.
-    """
-    log = read_file_log(spark, store)
-    final = log.where(F.col("status") != STARTED).select("path").distinct()
-    open_files = (log.where(F.col("status") == STARTED).select("path").distinct()
-                  .join(final, "path", "left_anti").transform(checkpoint))
-    if open_files.limit(1).count() == 0:
-        return final
-    markets = [r["market"] for r in open_files.select(
-        cleaning.market_of(F.col("path")).alias("market")).distinct().collect()]
-    stored = (read_listings(spark, store, None, ["market", "source_file"])
-              .where(F.col("market").isin(markets))
-              .select(F.col("source_file").alias("path"))
-              .join(bounded_broadcast(open_files), "path", "left_semi").distinct())
-    return final.unionByName(stored).distinct()
+    """Files that a complete run has loaded or rejected."""
+    return read_file_log(spark, store).select("path").distinct()
 
 
 def load_files(spark: SparkSession, root: str, todo: DataFrame,
@@ -196,25 +195,12 @@ def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame) ->
     """Clean the listing files of ``todo`` (``path``, ``market``) into the store and log them."""
     if todo.limit(1).count() == 0:
         return spark.createDataFrame([], "path string, status string, rows_added bigint")
-    (todo.select("path", F.lit(STARTED).alias("status"), F.lit(0).cast("bigint").alias("rows_added"),
-                 F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("processed_at"))
-     .write.mode("append").parquet(f"{store}/{FILE_LOG}"))
     staging = fresh_dir(spark, "staged-records")
     try:
         clean, outcome = load_files(spark, root, todo, staging)
-        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-        write_listings(clean, store)
-        added = clean.groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("n"))
-        report = (outcome.join(added, "path", "left")
-                  .select("path", F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"),
-                          F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows_added"),
-                          F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("processed_at")))
-        report = report.transform(checkpoint)
-        report.write.mode("append").parquet(f"{store}/{FILE_LOG}")
-        clean.unpersist()
+        return write_listings(clean, store, outcome).select("path", "status", "rows_added")
     finally:
         _remove_own_dir(staging)
-    return report.drop("processed_at")
 
 
 def _remove_own_dir(path: str) -> None:
@@ -230,9 +216,9 @@ def publish_metrics(spark: SparkSession, listings: DataFrame, out: str, market:
     ``out`` is a folder (Parquet tables) or, with ``jdbc_properties``, a JDBC
     URL (database tables of the same names).  Returns ``table_name,
     rows_written``.  A failed write raises; rerunning rewrites all four
-    tables, which repairs a partial publish.
+    tables, which repairs a partial publish.  Each table reads only its own
+    columns of ``listings``, which should be a stored table rather than a long plan.
     """
-    listings = listings.persist(StorageLevel.MEMORY_AND_DISK)
     tables = {
         f"average_price_trend_{market}": metrics.price_trend(listings),
         f"seasonality_{market}": metrics.seasonality(listings),
@@ -247,7 +233,6 @@ def publish_metrics(spark: SparkSession, listings: DataFrame, out: str, market:
         else:
             df.write.mode("overwrite").parquet(f"{out}/{name}")
             written.append((name, spark.read.schema(df.schema).parquet(f"{out}/{name}").count()))
-    listings.unpersist()
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 

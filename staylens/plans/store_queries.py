@@ -6,21 +6,19 @@ and returns what the job leaves behind, read back as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.plans import jobs
 from staylens.plans import listing_queries as lq
+from staylens.plans.lookup_queries import METRIC_COLUMNS
 from staylens.session import fresh_dir, materialize
 from staylens.sources.tables import INDEX_PAGES, read_table
 
 
 def _stored(spark: SparkSession, data_dir: str) -> str:
     store = fresh_dir(spark, "listings-store")
-    clean = lq.clean(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    jobs.write_listings(clean, store)
-    clean.unpersist()
+    jobs.write_listings(lq.clean(spark, data_dir), store)
     return store
 
 
@@ -38,7 +36,8 @@ def read_listings(spark: SparkSession, data_dir: str, market: str | None = None,
 def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four metric tables of all markets, replaced under a fresh folder."""
     out = fresh_dir(spark, "metrics")
-    return jobs.publish_metrics(spark, lq.clean(spark, data_dir), out, "all")
+    listings = materialize(lq.clean(spark, data_dir).select(*METRIC_COLUMNS), "metric-listings")
+    return jobs.publish_metrics(spark, listings, out, "all")
 
 
 def metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:

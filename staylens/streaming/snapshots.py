@@ -5,8 +5,8 @@ A file stream over the market folders (``binaryFile``, names containing
 micro-batch, oldest first.  Each micro-batch runs the batch cleaning of
 :func:`staylens.plans.jobs.ingest_files` for its files: per-file header and
 gzip checks, whole-file rejection, append to the listings store and the file
-log.  Files already in the log or the store are skipped, so a micro-batch
-replayed after a restart adds nothing.  Spark's file sources skip zero-length
+log.  Files already in the log are skipped, so a micro-batch replayed after a
+restart adds nothing.  Spark's file sources skip zero-length
 files, so each micro-batch also lists the market folders it touched and takes
 their zero-length listing files along, which are then rejected like any file
 without a header.

@@ -200,22 +200,20 @@ def test_a_run_where_every_file_is_rejected(spark):
     assert jobs.clean_snapshots(spark, root, store).count() == 0
 
 
-def test_a_run_stopped_between_rows_and_log_is_not_repeated(spark):
-    root = _archive({"a_listings.csv": A_LISTINGS, "b_listings.csv": B_LISTINGS})
+@pytest.mark.parametrize("rows_written", ["some", "all"])
+def test_a_run_stopped_before_its_log_entry_is_loaded_again_whole(spark, rows_written):
     store = tempfile.mkdtemp(prefix="run-")
-    # simulate a stopped run: both files logged as started, only a's rows written
-    started = spark.createDataFrame(
-        [("archive/sf/a_listings.csv", jobs.STARTED, 0, dt.datetime(2019, 1, 1)),
-         ("archive/sf/b_listings.csv", jobs.STARTED, 0, dt.datetime(2019, 1, 1))],
-        jobs.FILE_LOG_SCHEMA)
-    started.write.parquet(f"{store}/{jobs.FILE_LOG}")
-    clean_a, _, _ = _clean(spark, _archive({"a_listings.csv": A_LISTINGS}))
-    jobs.write_listings(clean_a, store)
-    done = {r["path"] for r in jobs.processed_paths(spark, store).collect()}
-    assert done == {"archive/sf/a_listings.csv"}
+    jobs.clean_snapshots(spark, _archive({"b_listings.csv": B_LISTINGS}), store)
+    root = _archive({"a_listings.csv": A_LISTINGS, "b_listings.csv": B_LISTINGS})
+    # What a stopped run leaves: rows of the new file, but no entry in the log.
+    clean, _, _ = _clean(spark, _archive({"a_listings.csv": A_LISTINGS}))
+    left_behind = clean.limit(1) if rows_written == "some" else clean
+    left_behind.write.partitionBy("market").parquet(f"{store}/{jobs.LISTINGS}/run=stopped")
+    assert jobs.read_listings(spark, store).count() == 3
     report = jobs.clean_snapshots(spark, root, store)
-    assert [r["path"] for r in report.collect()] == ["archive/sf/b_listings.csv"]
+    assert [(r["path"], r["rows_added"]) for r in report.collect()] == [("archive/sf/a_listings.csv", 4)]
     assert jobs.read_listings(spark, store).count() == 7
+    assert jobs.clean_snapshots(spark, root, store).count() == 0
 
 
 def test_command_line_nightly_chain(spark):

@@ -64,8 +64,8 @@ def test_store_files_are_few_and_zipcode_filters_reach_the_scan(spark, sf_mid):
 
     store = tempfile.mkdtemp(prefix="run-")
     jobs.write_listings(lq.clean(spark, sf_mid), store)
-    files = glob.glob(f"{store}/listings/market=*/*.parquet")
-    markets = glob.glob(f"{store}/listings/market=*")
+    files = glob.glob(f"{store}/listings/run=*/market=*/*.parquet")
+    markets = glob.glob(f"{store}/listings/run=*/market=*")
     assert len(files) <= len(markets) + 8
     plan = _plan(jobs.read_listings(spark, store, None, ["zipcode", "price"]).where("zipcode = 40417"))
     assert "PushedFilters: [IsNotNull(zipcode), EqualTo(zipcode,40417)]" in plan

@@ -136,7 +136,6 @@ def test_snapshot_stream_rejects_empty_files_it_lands_with(spark):
     checkpoint = tempfile.mkdtemp(prefix="run-")
     for _ in range(2):
         start_snapshot_stream(spark, root, store, checkpoint, available_now=True).awaitTermination()
-    log = {r["path"]: r["status"] for r in jobs.read_file_log(spark, store).collect()
-           if r["status"] != jobs.STARTED}
+    log = {r["path"]: r["status"] for r in jobs.read_file_log(spark, store).collect()}
     assert log == {"archive/m/a_listings.csv": "loaded", "archive/m/e_listings.csv": "missing_column"}
     assert jobs.read_listings(spark, store).count() == 1
