@@ -164,8 +164,8 @@ def short_log_lines(log: DataFrame) -> DataFrame:
     return log.where(F.size(fields) < 4).select("value")
 
 
-def validate_log(log: DataFrame) -> DataFrame:
-    """Split booking log lines into parsed records and rejects (``ok``)."""
+def validate_log(log: DataFrame, *extra: Column) -> DataFrame:
+    """Split booking log lines into parsed records and rejects (``ok``), with any ``extra`` columns."""
     line = F.regexp_replace("value", r"\r\z", "")
     fields = F.split(line, ",")
     t, zipcode, listing, price = (F.get(fields, i) for i in range(4))
@@ -177,7 +177,29 @@ def validate_log(log: DataFrame) -> DataFrame:
     return log.select(
         line.alias("line"), ok.alias("ok"),
         F.when(ok, ts).alias("event_time"), F.when(ok, zipcode).alias("zipcode"),
-        F.when(ok, listing_id).alias("listing_id"), F.when(ok, amount).alias("price"))
+        F.when(ok, listing_id).alias("listing_id"), F.when(ok, amount).alias("price"), *extra)
+
+
+def as_last_seen(booked: DataFrame, clean: DataFrame) -> DataFrame:
+    """Each valid log record with its listing as last observed at or before the booking.
+
+    Observations are first gathered into one row per listing, which holds one
+    entry per scrape time; a listing booked far more often than others is then
+    split by adaptive skew-join handling.  Among observations of one time the
+    later file counts, then the higher price.  Bookings without an earlier
+    observation stay, with NULL listing columns.
+    """
+    seen = (clean.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
+            .groupBy("id", "timestamp")
+            .agg(F.max(F.struct("source_file", "price", "market")).alias("seen"))
+            .groupBy(F.col("id").alias("listing_id"))
+            .agg(F.collect_list(F.struct("timestamp", "seen")).alias("sightings")))
+    earlier = F.filter("sightings", lambda s: s["timestamp"] <= F.col("event_time"))
+    joined = booked.join(seen, "listing_id", "left").withColumn("last", F.array_max(earlier))
+    return joined.select("event_time", "zipcode", "listing_id", F.col("price").alias("booked_price"),
+                         F.col("last.timestamp").alias("observed_at"),
+                         F.col("last.seen.price").alias("listed_price"),
+                         F.col("last.seen.market").alias("market"))
 
 
 def price_premium(bookings: DataFrame, seasons: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.parsing import (
     blank_to_null, is_present, parse_int, parse_number, parse_price, parse_scrape_time,
+    trim_space,
 )
 from staylens.operators.sizing import bounded_broadcast
 
@@ -165,6 +166,30 @@ def clean_listings_from_tables(files: DataFrame, rows: DataFrame) -> DataFrame:
     return clean_listings(table_manifest(files), table_records(files, rows))
 
 
+def repair_zipcodes(records: DataFrame, clean: DataFrame) -> DataFrame:
+    """Zipcodes for records of accepted files whose zipcode text cannot be read.
+
+    A ZIP+4 text ('02134-1234') gives its first five digits (``found_by`` is
+    'text').  Otherwise the listing's other observations decide ('history'): the
+    zipcode most of them have, the smaller one on a tie.  Digits inside other
+    postal codes are never taken for a zipcode.  One row per record, copies once.
+    """
+    text = trim_space(F.col("zipcode"))
+    unread = (drop_unpriced_or_unzoned(records).where(parse_int("zipcode").isNull())
+              .select("file_id", "record_no", parse_int("id", "bigint").alias("id"),
+                      F.col("zipcode").alias("zipcode_text"),
+                      F.when(text.rlike(r"^[0-9]{5}-[0-9]{4}\z"), F.substring(text, 1, 5).cast("int")).alias("by_text"))
+              .dropDuplicates(["file_id", "record_no"]))
+    usual = (clean.where(F.col("id").isNotNull() & F.col("zipcode").isNotNull())
+             .groupBy("id", "zipcode").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("id").agg(F.max_by("zipcode", F.struct("n", -F.col("zipcode").cast("bigint"))).alias("by_history")))
+    found_by = (F.when(F.col("by_text").isNotNull(), F.lit("text"))
+                .when(F.col("by_history").isNotNull(), F.lit("history")))
+    return unread.join(usual, "id", "left").select(
+        "file_id", "record_no", "id", "zipcode_text",
+        F.coalesce("by_text", "by_history").alias("zipcode"), found_by.alias("found_by"))
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """Per file, counts of the defects cleaning meets (one partial aggregate).
 

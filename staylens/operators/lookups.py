@@ -2,10 +2,11 @@
 
 A request's text is read two ways: metric panels need trimmed signed digits
 and compare as integers ('02134' finds 2134); the booking panel compares the
-text exactly.  Answers come from joins of the requests with the report rows,
-which hold a bounded number of rows per zipcode; a hot zipcode on the request
-side is split by adaptive skew-join handling, or avoided entirely when the
-panel table is small enough to broadcast.
+text exactly.  Answers come from one table of all panels, keyed by zipcode text,
+so a lookup reads neither listings nor booking messages.  The table holds a
+bounded number of rows per zipcode; a hot zipcode on the request side is split
+by adaptive skew-join handling, or avoided entirely when the panel table is
+small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import parse_strict_int, trim_space
 from staylens.operators.sizing import bounded_broadcast
 
-PANELS = ("trend", "seasonality", "property_type", "bedrooms", "bookings")
-METRIC_PANELS = PANELS[:4]
+BOOKINGS = "bookings"
+PANELS = ("trend", "seasonality", "property_type", "bedrooms", BOOKINGS)
 
 
 def metric_zipcode(text: Column) -> Column:
@@ -65,40 +66,37 @@ def panel_rows(trend_report: DataFrame, seasonality_report: DataFrame,
     return out
 
 
-def booking_panel(feed: DataFrame) -> DataFrame:
-    """The booking feed as ``zipcode_text, panel, position, label, value``."""
-    return feed.select(F.col("zipcode").alias("zipcode_text"), F.lit("bookings").alias("panel"),
-                       "position", "label", F.col("price").cast("double").alias("value"))
+def panel_table(metric_panels: DataFrame, feed: DataFrame) -> DataFrame:
+    """All five panels as ``panel, zipcode, position, label, value``.
 
+    ``metric_panels`` comes from :func:`panel_rows`; its zipcodes become decimal
+    text.  Zipcodes of the booking feed stay as the bookings spell them.
+    """
+    booked = feed.select(F.lit(BOOKINGS).alias("panel"), "zipcode", "position", "label",
+                         F.col("price").cast("double").alias("value"))
+    return metric_panels.select("panel", F.col("zipcode").cast("string").alias("zipcode"),
+                                "position", "label", "value").unionByName(booked)
 
-def answer_requests(requests: DataFrame, panels: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Every request answered with all five panels.
 
-    ``requests`` has ``request_id`` and ``zipcode_text``; ``panels`` comes
-    from :func:`panel_rows` and ``bookings`` from :func:`booking_panel`, both
-    best materialized first so that their size check is a cheap count.
-    """
-    keyed = requests.select("request_id", "zipcode_text",
-                            metric_zipcode(F.col("zipcode_text")).alias("zipcode"))
-    metric = keyed.where(F.col("zipcode").isNotNull()).join(
-        bounded_broadcast(panels), "zipcode")
-    booked = keyed.where(F.col("zipcode_text").isNotNull()).join(
-        bounded_broadcast(bookings), "zipcode_text")
-    cols = ["request_id", "panel", "position", "label", "value"]
-    return metric.select(*cols).unionByName(booked.select(*cols))
-
-
-def lookup(panels: DataFrame, bookings: DataFrame, zipcode_text: str | None,
-           panel: str | None = None) -> DataFrame:
+def answer_requests(requests: DataFrame, panels: DataFrame) -> DataFrame:
+    """Every request (``request_id``, ``zipcode_text``) answered from the table of all panels."""
+    text = F.col("zipcode_text")
+    keys = F.array(F.struct(F.lit(False).alias("booked"), metric_zipcode(text).cast("string").alias("zipcode")),
+                   F.struct(F.lit(True).alias("booked"), text.alias("zipcode")))
+    asked = (requests.select("request_id", F.inline(keys)).where(F.col("zipcode").isNotNull()))
+    keyed = panels.withColumn("booked", F.col("panel") == BOOKINGS)
+    return (asked.join(bounded_broadcast(keyed), ["booked", "zipcode"])
+            .select("request_id", "panel", "position", "label", "value"))
+
+
+def lookup(panels: DataFrame, zipcode_text: str | None, panel: str | None = None) -> DataFrame:
     """One dashboard request: the rows of one panel (or all five) for ``zipcode_text``."""
     if panel is not None and panel not in PANELS:
         raise ValueError(f"panel must be one of {PANELS}")
-    cols = ["panel", "position", "label", "value"]
     text = F.lit(zipcode_text).cast("string")
-    wanted = metric_zipcode(text)
-    metric = panels.where(F.col("zipcode") == wanted).select(*cols)
-    booked = bookings.where(F.col("zipcode_text") == text).select(*cols)
-    out = metric.unionByName(booked)
+    metric = (F.col("panel") != BOOKINGS) & (F.col("zipcode") == metric_zipcode(text).cast("string"))
+    booked = (F.col("panel") == BOOKINGS) & (F.col("zipcode") == text)
+    found = panels.where(metric | booked)
     if panel is not None:
-        out = out.where(F.col("panel") == panel)
-    return out
+        found = found.where(F.col("panel") == panel)
+    return found.select("panel", "position", "label", "value")

@@ -145,3 +145,33 @@ def price_bands(latest: DataFrame, accuracy: int = 10000) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("listings"), q.alias("q")))
     return grouped.select("zipcode", "property_type", "listings",
                           *[F.col("q")[i].alias(f"p{(i + 1) * 10}") for i in range(9)])
+
+
+def price_index(clean: DataFrame) -> DataFrame:
+    """Each market's price level by month, followed through the same listings.
+
+    ``ratio`` is the geometric mean, over listings seen in both this month and the
+    market's previous month with listings, of how their mean price changed;
+    ``price_index`` chains the ratios from 100.  New and vanished listings do not
+    move it.  Windows run over one listing's months and over one market's months,
+    never over a market's rows.
+    """
+    monthly = (clean.where(F.col("id").isNotNull() & F.col("date").isNotNull() & (F.col("price") > 0))
+               .groupBy("market", "id", F.trunc("date", "month").alias("month_start"))
+               .agg((F.sum("price").cast("double") / F.count("price")).alias("mean")))
+    own = Window.partitionBy("market", "id").orderBy("month_start")
+    moves = (monthly.select("market", "month_start", F.lag("month_start").over(own).alias("since"),
+                            F.ln(F.col("mean") / F.lag("mean").over(own)).alias("move"))
+             .groupBy("market", "month_start", "since")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("move").alias("moved")))
+    number = F.year("month_start") * 12 + F.month("month_start")
+    before = Window.partitionBy("market").orderBy(number).rangeBetween(Window.unboundedPreceding, -1)
+    matched = F.col("since") == F.col("previous")
+    steps = (moves.withColumn("previous", F.max("month_start").over(before))
+             .groupBy("market", "month_start")
+             .agg(F.coalesce(F.sum(F.when(matched, F.col("n"))), F.lit(0)).alias("matched"),
+                  F.sum(F.when(matched, F.col("moved"))).alias("moved")))
+    months = Window.partitionBy("market").orderBy("month_start")
+    step = F.col("moved") / F.when(F.col("matched") > 0, F.col("matched"))
+    return steps.select("market", "month_start", "matched", F.exp(step).alias("ratio"),
+                        (100 * F.exp(F.sum(F.coalesce(step, F.lit(0.0))).over(months))).alias("price_index"))

@@ -29,13 +29,13 @@ def latest_listing_rows(clean: DataFrame) -> DataFrame:
     return latest_rows(clean, ["zipcode", "property_type", *FEATURES, "market"])
 
 
-def model_rows(latest: DataFrame) -> DataFrame:
-    """Rows with a price and every feature, as doubles."""
+def model_rows(latest: DataFrame, *extra: str) -> DataFrame:
+    """Rows with a price and every feature, as doubles, and any ``extra`` columns."""
     known = latest.where(F.col("price").isNotNull())
     for c in FEATURES:
         known = known.where(F.col(c).isNotNull())
     return known.select(F.col("price").cast("double").alias("y"),
-                        *[F.col(c).cast("double").alias(c) for c in FEATURES])
+                        *[F.col(c).cast("double").alias(c) for c in FEATURES], *extra)
 
 
 def normal_equations(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +70,28 @@ def feature_weights(spark: SparkSession, clean: DataFrame) -> DataFrame:
     return spark.createDataFrame(list(zip(TERMS, weights)), "term string, weight double")
 
 
+def backtest(rows: DataFrame) -> DataFrame:
+    """Errors of the model, per market, on listings that it was not fitted to.
+
+    ``rows`` comes from :func:`model_rows` with ``id`` and ``market`` and is read
+    twice.  Listings whose id is divisible by 5 are held out.  ``baseline_mae`` is
+    the error of predicting the fitted listings' mean price everywhere; the model
+    is of use where its own ``mae`` is clearly lower.
+    """
+    held_out = F.col("id") % 5 == 0
+    xtx, xty = normal_equations(rows.where(~held_out))
+    weights = solve_weights(xtx, xty)
+    mean = float(xty[0] / xtx[0, 0]) if xtx[0, 0] else None
+    predicted = F.lit(weights[0]).cast("double")
+    for weight, feature in zip(weights[1:], FEATURES):
+        predicted = predicted + F.lit(weight).cast("double") * F.col(feature)
+    error = F.col("y") - predicted
+    return (rows.where(held_out).groupBy("market")
+            .agg(F.count(F.lit(1)).alias("listings"), F.avg(F.abs(error)).alias("mae"),
+                 F.sqrt(F.avg(error * error)).alias("rmse"),
+                 F.avg(F.abs(F.col("y") - F.lit(mean).cast("double"))).alias("baseline_mae")))
+
+
 def recommend_prices(latest: DataFrame, weights: dict[str, float]) -> DataFrame:
     """A suggested nightly price for every listing with known features.
 

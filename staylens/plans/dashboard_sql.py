@@ -70,6 +70,12 @@ SELECT panel, position, label, value FROM panels WHERE zipcode = (SELECT zipcode
 UNION ALL
 SELECT panel, position, label, value FROM feed WHERE zipcode_text = (SELECT zipcode_text FROM wanted)"""
 
+# All five panels of every zipcode.
+DASHBOARD_PANELS_SQL = "WITH " + PANELS_CTE + """
+SELECT panel, CAST(zipcode AS VARCHAR) AS zipcode, position, label, value FROM panels
+UNION ALL
+SELECT panel, zipcode_text, position, label, value FROM feed"""
+
 # Every logged request answered with all five panels.
 DASHBOARD_LOOKUP_JOB_SQL = "WITH " + PANELS_CTE + f"""
 SELECT r.request_id, p.panel, p.position, p.label, p.value

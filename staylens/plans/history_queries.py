@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from staylens.operators import bookings, cleaning, history, identity, metrics, pricing
 from staylens.plans import booking_queries as bq
+from staylens.plans import jobs
 from staylens.plans import listing_queries as lq
-from staylens.session import checkpoint, materialize
-from staylens.sources.tables import SNAPSHOT_FILES, SNAPSHOT_ROWS, read_table
+from staylens.session import checkpoint, fresh_dir, materialize
+from staylens.sources.tables import BOOKING_LOG, SNAPSHOT_FILES, SNAPSHOT_ROWS, read_table
 
 
 def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +103,28 @@ def zipcode_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_availability_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings that vanished from their market's snapshots and came back."""
     return history.availability_gaps(lq.clean(spark, data_dir))
+
+
+def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price level per market and month, followed through the same listings."""
+    return metrics.price_index(lq.clean(spark, data_dir))
+
+
+def zipcode_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zipcodes recovered for records whose zipcode text cleaning cannot read."""
+    files = read_table(spark, data_dir, SNAPSHOT_FILES)
+    records = cleaning.table_records(files, read_table(spark, data_dir, SNAPSHOT_ROWS))
+    accepted = cleaning.accepted_records(cleaning.table_manifest(files), records)
+    return cleaning.repair_zipcodes(accepted, cleaning.clean_records(accepted))
+
+
+def price_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the pricing model per market, on listings held out from fitting."""
+    latest = pricing.latest_listing_rows(lq.clean(spark, data_dir))
+    return pricing.backtest(pricing.model_rows(latest, "id", "market").transform(checkpoint))
+
+
+def booking_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged bookings with their listings as last seen before, written as a table."""
+    return jobs.booking_history(spark, read_table(spark, data_dir, BOOKING_LOG), lq.clean(spark, data_dir),
+                                fresh_dir(spark, "booking-history"))

@@ -7,9 +7,9 @@ these statements.
 
 from __future__ import annotations
 
-from staylens.plans.booking_sql import DECODED_CTE
+from staylens.plans.booking_sql import BOOKING_LOG_VALIDATION_SQL, DECODED_CTE
 from staylens.plans.listing_sql import (
-    CLEAN_LISTINGS_CTE, FILE_VERDICTS_CTE, int_sql, over_clean, present_sql, price_sql,
+    CLEAN_LISTINGS_CTE, FILE_VERDICTS_CTE, int_sql, over_clean, present_sql, price_sql, trim_sql,
 )
 
 LISTING_CURRENT_STATE_SQL = over_clean("""
@@ -122,3 +122,52 @@ base AS (
 )
 SELECT b.zipcode, listings, avg_price, top_property_type, coalesce(bookings, 0) AS bookings
 FROM base b LEFT JOIN top t ON b.zipcode = t.zipcode LEFT JOIN booked k ON b.zipcode = k.zipcode"""
+
+MARKET_PRICE_INDEX_SQL = over_clean("""
+, monthly AS (
+  SELECT market, id, CAST(date_trunc('month', date) AS DATE) AS month_start,
+         CAST(sum(price) AS DOUBLE) / count(*) AS mean
+  FROM clean_listings WHERE id IS NOT NULL AND date IS NOT NULL AND price > 0 GROUP BY ALL
+), months AS (
+  SELECT market, month_start, lag(month_start) OVER (PARTITION BY market ORDER BY month_start) AS previous
+  FROM (SELECT DISTINCT market, month_start FROM monthly)
+), ratios AS (
+  SELECT m.market, m.month_start, count(b.id) AS matched, exp(avg(ln(a.mean / b.mean))) AS ratio
+  FROM months m JOIN monthly a ON a.market = m.market AND a.month_start = m.month_start
+  LEFT JOIN monthly b ON b.market = m.market AND b.month_start = m.previous AND b.id = a.id
+  GROUP BY ALL
+)
+SELECT market, month_start, matched, ratio,
+       100 * product(coalesce(ratio, 1)) OVER (PARTITION BY market ORDER BY month_start) AS price_index
+FROM ratios""")
+
+_ZIP_PLUS_4 = f"regexp_full_match({trim_sql('zipcode')}, '[0-9]{{5}}-[0-9]{{4}}')"
+
+ZIPCODE_REPAIR_SQL = over_clean(f"""
+, usual AS (
+  SELECT id, zipcode FROM (
+    SELECT id, zipcode, row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, zipcode) AS place
+    FROM clean_listings WHERE id IS NOT NULL AND zipcode IS NOT NULL GROUP BY id, zipcode) WHERE place = 1
+), unread AS (
+  SELECT DISTINCT file_id, record_no, {int_sql('id', 'BIGINT')} AS id, zipcode AS zipcode_text,
+         CASE WHEN {_ZIP_PLUS_4} THEN CAST({trim_sql('zipcode')}[1:5] AS INTEGER) END AS by_text
+  FROM raw
+  WHERE {present_sql('zipcode')} AND {present_sql('price')} AND {int_sql('zipcode')} IS NULL
+    AND source_file IN (SELECT source_file FROM verdicts WHERE reason IS NULL)
+)
+SELECT file_id, record_no, u.id, zipcode_text, coalesce(by_text, h.zipcode) AS zipcode,
+       CASE WHEN by_text IS NOT NULL THEN 'text' WHEN h.zipcode IS NOT NULL THEN 'history' END AS found_by
+FROM unread u LEFT JOIN usual h ON h.id = u.id""")
+
+BOOKING_HISTORY_SQL = over_clean(f"""
+, booked AS (
+  SELECT row_number() OVER () AS line_no, event_time, zipcode, listing_id, price AS booked_price
+  FROM ({BOOKING_LOG_VALIDATION_SQL}) WHERE ok
+), ranked AS (
+  SELECT b.*, c.timestamp AS observed_at, c.price AS listed_price, c.market,
+         row_number() OVER (PARTITION BY line_no ORDER BY c.timestamp DESC NULLS LAST,
+                            c.source_file DESC NULLS LAST, c.price DESC NULLS LAST) AS place
+  FROM booked b LEFT JOIN clean_listings c ON c.id = b.listing_id AND c.timestamp <= b.event_time
+)
+SELECT event_time, zipcode, listing_id, booked_price, observed_at, listed_price, market
+FROM ranked WHERE place = 1""")

@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import cleaning, history, links, metrics
+from staylens.operators import bookings, cleaning, history, links, metrics
 from staylens.operators.sizing import bounded_broadcast
 from staylens.sources import snapshots
 from staylens.sources.tables import INDEX_PAGES, read_table
@@ -236,6 +236,48 @@ def publish_metrics(spark: SparkSession, listings: DataFrame, out: str, market:
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
+PANEL_SCHEMA = "panel string, zipcode string, position int, label string, value double"
+
+
+def publish_panels(spark: SparkSession, panels: DataFrame, table: str) -> DataFrame:
+    """Replace the dashboard panels published at ``table`` and read them back.
+
+    Each publication is a new version, and readers take the newest complete one,
+    so the last good panels stay readable until the new ones are whole.  Rows are
+    sorted by zipcode over all files: a lookup skips nearly all of them by their
+    statistics.
+    """
+    versions_root = f"{table}/versions"
+    numbers = _version_numbers(spark, versions_root)
+    laid_out = (panels.repartitionByRange("zipcode", "panel")
+                .sortWithinPartitions("zipcode", "panel", "position"))
+    laid_out.write.parquet(_version(versions_root, numbers[-1] + 1 if numbers else 1))
+    return read_panels(spark, table)
+
+
+def read_panels(spark: SparkSession, table: str) -> DataFrame:
+    """The dashboard panels last published at ``table``; no rows before the first publication."""
+    versions_root = f"{table}/versions"
+    for number in reversed(_version_numbers(spark, versions_root)):
+        version = _version(versions_root, number)
+        if _exists(spark, f"{version}/_SUCCESS"):
+            return spark.read.schema(PANEL_SCHEMA).parquet(version)
+    return spark.createDataFrame([], PANEL_SCHEMA)
+
+
+def booking_history(spark: SparkSession, log: DataFrame, clean: DataFrame, out: str) -> DataFrame:
+    """Write logged bookings with their listings as last seen to ``out``; the written table.
+
+    ``<out>/bookings`` holds one row per valid log line, ``<out>/rejects`` the
+    other lines unchanged.
+    """
+    checked = bookings.validate_log(log, F.col("value"))
+    history_rows = bookings.as_last_seen(checked.where("ok"), clean)
+    history_rows.write.mode("overwrite").parquet(f"{out}/bookings")
+    checked.where("NOT ok").select("value").write.mode("overwrite").parquet(f"{out}/rejects")
+    return spark.read.schema(history_rows.schema).parquet(f"{out}/bookings")
+
+
 def metrics_job(spark: SparkSession, store: str, out: str, market: str | None = None) -> DataFrame:
     """Read stored listings of a market (or all) and publish the four metric tables."""
     listings = read_listings(spark, store, market,

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from staylens.operators import lookups, metrics, reports
 from staylens.plans import booking_queries as bq
+from staylens.plans import jobs
 from staylens.plans import listing_queries as lq
-from staylens.session import checkpoint, materialize
+from staylens.session import fresh_dir, materialize
 from staylens.sources.tables import LOOKUP_REQUESTS, read_table
 
 
@@ -29,16 +30,13 @@ def popular_lookups(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 METRIC_COLUMNS = ["id", "timestamp", "zipcode", "price", "property_type", "bedrooms", "month"]
 
 
-def panels(spark: SparkSession, data_dir: str, keep: bool = True) -> DataFrame:
+def metric_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four metric panels of every zipcode.
 
-    With ``keep``, listings are cleaned once and written (the seven columns the
-    metrics read) for the four aggregations instead of being re-parsed per
-    panel; without, a zipcode filter on the result reaches every aggregation.
+    Listings are cleaned once and written (the seven columns the metrics read)
+    for the four aggregations instead of being parsed again for each panel.
     """
-    listings = lq.clean(spark, data_dir).select(*METRIC_COLUMNS)
-    if keep:
-        listings = materialize(listings, "panel-listings")
+    listings = materialize(lq.clean(spark, data_dir).select(*METRIC_COLUMNS), "panel-listings")
     mix = metrics.property_type_mix(listings)
     return lookups.panel_rows(
         reports.trend_report(metrics.price_trend(listings)),
@@ -47,9 +45,15 @@ def panels(spark: SparkSession, data_dir: str, keep: bool = True) -> DataFrame:
         reports.bedroom_report(metrics.bedroom_mix(listings)))
 
 
-def booking_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The booking feed in panel form."""
-    return lookups.booking_panel(bq.booking_feed(spark, data_dir))
+def publish_dashboard(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Publish all five panels of every zipcode to ``table`` and read them back."""
+    panels = lookups.panel_table(metric_panels(spark, data_dir), bq.booking_feed(spark, data_dir))
+    return jobs.publish_panels(spark, panels, table)
+
+
+def dashboard_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table of all dashboard panels."""
+    return publish_dashboard(spark, data_dir, fresh_dir(spark, "dashboard"))
 
 
 def most_requested_text(spark: SparkSession, data_dir: str) -> str | None:
@@ -64,23 +68,18 @@ MOST_REQUESTED = object()
 
 
 def zipcode_lookup(spark: SparkSession, data_dir: str, zipcode_text=MOST_REQUESTED,
-                   panel: str | None = None) -> DataFrame:
+                   panel: str | None = None, table: str | None = None) -> DataFrame:
     """All five panels (or one) for a typed zipcode; by default the most requested one.
 
-    ``None`` is a request with no text and gives no rows.
+    Rows come from the panels published at ``table``, which are published first
+    when no table is given.  ``None`` is a request with no text and gives no rows.
     """
     if zipcode_text is MOST_REQUESTED:
         zipcode_text = most_requested_text(spark, data_dir)
-    return lookups.lookup(panels(spark, data_dir, keep=False), booking_panel(spark, data_dir),
-                          zipcode_text, panel)
+    panels = jobs.read_panels(spark, table) if table else dashboard_panels_job(spark, data_dir)
+    return lookups.lookup(panels, zipcode_text, panel)
 
 
 def dashboard_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged request answered with all five panels.
-
-    The panel tables are checkpointed to the shared folder first: that cuts
-    their lineage, survives lost executors and makes their size check cheap.
-    """
-    metric = panels(spark, data_dir).transform(checkpoint)
-    booked = booking_panel(spark, data_dir).transform(checkpoint)
-    return lookups.answer_requests(_requests(spark, data_dir), metric, booked)
+    """Every logged request answered with all five panels, from their published table."""
+    return lookups.answer_requests(_requests(spark, data_dir), dashboard_panels_job(spark, data_dir))

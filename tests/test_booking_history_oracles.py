@@ -30,6 +30,9 @@ CASES = [
     ("zipcode_price_rank", hq.zipcode_price_rank, hsql.ZIPCODE_PRICE_RANK_SQL),
     ("snapshot_quality_report", hq.snapshot_quality_report, hsql.SNAPSHOT_QUALITY_REPORT_SQL),
     ("zipcode_market_profile", hq.zipcode_market_profile, hsql.ZIPCODE_MARKET_PROFILE_SQL),
+    ("market_price_index", hq.market_price_index, hsql.MARKET_PRICE_INDEX_SQL),
+    ("zipcode_repair", hq.zipcode_repair, hsql.ZIPCODE_REPAIR_SQL),
+    ("booking_history_job", hq.booking_history_job, hsql.BOOKING_HISTORY_SQL),
 ]
 
 

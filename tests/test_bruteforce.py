@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -114,19 +115,23 @@ def test_heavy_hitters_are_exactly_the_busy_zipcodes(spark, sf_mid):
 def test_lookup_matches_reports(spark, sf_mid):
     text = uq.most_requested_text(spark, sf_mid)
     zipcode = int(text.strip())
-    got = uq.zipcode_lookup(spark, sf_mid, "  " + str(zipcode) + " ", "trend").collect()
+    table = tempfile.mkdtemp(prefix="run-")
+    uq.publish_dashboard(spark, sf_mid, table)
+    got = uq.zipcode_lookup(spark, sf_mid, "  " + str(zipcode) + " ", "trend", table).collect()
     trend = lq.trend_report(spark, sf_mid).where(F.col("zipcode") == zipcode).collect()
     assert sorted((r["position"], r["label"], r["value"]) for r in got) == \
         sorted((r["position"], r["label"], r["avg_price"]) for r in trend)
-    assert uq.zipcode_lookup(spark, sf_mid, "94110-1234").count() == 0
-    assert uq.zipcode_lookup(spark, sf_mid, None).count() == 0
+    assert uq.zipcode_lookup(spark, sf_mid, "94110-1234", table=table).count() == 0
+    assert uq.zipcode_lookup(spark, sf_mid, None, table=table).count() == 0
 
 
 def test_dashboard_job_answers_each_request_like_a_lookup(spark, sf_small):
     answers = uq.dashboard_lookup_job(spark, sf_small)
+    table = tempfile.mkdtemp(prefix="run-")
+    uq.publish_dashboard(spark, sf_small, table)
     requests = spark.read.parquet(f"{sf_small}/lookup_requests.parquet").orderBy("request_id").limit(5).collect()
     for req in requests:
-        want = sorted(tuple(r) for r in uq.zipcode_lookup(spark, sf_small, req["zipcode_text"]).collect())
+        want = sorted(tuple(r) for r in uq.zipcode_lookup(spark, sf_small, req["zipcode_text"], table=table).collect())
         got = sorted(tuple(r)[1:] for r in answers.where(F.col("request_id") == req["request_id"]).collect())
         assert got == want
 
@@ -222,3 +227,21 @@ def test_availability_gap_of_one_listing(spark):
     df = spark.createDataFrame(rows, "market string, source_file string, id bigint, date date")
     got = [tuple(r) for r in history.availability_gaps(df).collect()]
     assert got == [("m", 7, days["s1"], days["s4"], 2, 90)]
+
+
+def test_held_out_prices_are_predicted_from_the_other_listings(spark, sf_mid):
+    known = [r for r in _latest_by_hand(lq.clean(spark, sf_mid).where(F.col("id").isNotNull()).collect())
+             if None not in (r["price"], r["bedrooms"], r["accommodates"], r["number_of_reviews"])]
+    x = np.array([[1.0, r["bedrooms"], r["accommodates"], r["number_of_reviews"]] for r in known])
+    y = np.array([float(r["price"]) for r in known])
+    held_out = np.array([r["id"] % 5 == 0 for r in known])
+    weights, *_ = np.linalg.lstsq(x[~held_out], y[~held_out], rcond=None)
+    markets = np.array([r["market"] for r in known])
+    got = hq.price_model_backtest(spark, sf_mid).collect()
+    assert {r["market"] for r in got} == set(markets[held_out])
+    for r in got:
+        chosen = held_out & (markets == r["market"])
+        error = y[chosen] - x[chosen] @ weights
+        want = (chosen.sum(), np.abs(error).mean(), np.sqrt((error ** 2).mean()),
+                np.abs(y[chosen] - y[~held_out].mean()).mean())
+        assert np.allclose((r["listings"], r["mae"], r["rmse"], r["baseline_mae"]), want)

@@ -14,6 +14,7 @@ from staylens.plans import stream_queries as tq
 CASES = [
     ("zipcode_lookup", uq.zipcode_lookup, sql.ZIPCODE_LOOKUP_SQL),
     ("dashboard_lookup_job", uq.dashboard_lookup_job, sql.DASHBOARD_LOOKUP_JOB_SQL),
+    ("dashboard_panels_job", uq.dashboard_panels_job, sql.DASHBOARD_PANELS_SQL),
     ("booking_ingest_job", tq.booking_ingest_job, sql.BOOKING_INGEST_JOB_SQL),
     ("booking_price_windows", tq.booking_price_windows, sql.BOOKING_PRICE_WINDOWS_SQL),
     ("snapshot_fetch_job", sq.snapshot_fetch_job, sql.SNAPSHOT_FETCH_JOB_SQL),

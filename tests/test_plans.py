@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 import re
 import tempfile
 
@@ -69,3 +70,23 @@ def test_store_files_are_few_and_zipcode_filters_reach_the_scan(spark, sf_mid):
     assert len(files) <= len(markets) + 8
     plan = _plan(jobs.read_listings(spark, store, None, ["zipcode", "price"]).where("zipcode = 40417"))
     assert "PushedFilters: [IsNotNull(zipcode), EqualTo(zipcode,40417)]" in plan
+
+
+def test_lookups_read_only_the_published_panels(spark, sf_mid):
+    table = tempfile.mkdtemp(prefix="run-")
+    uq.publish_dashboard(spark, sf_mid, table)
+    plan = _plan(uq.zipcode_lookup(spark, sf_mid, "02134", table=table))
+    assert plan.count("Location:") == 1 and f"{table}/versions/v00000001" in plan
+    assert "PushedFilters: [Or(" in plan and "EqualTo(zipcode,2134)" in plan and "Exchange" not in plan
+
+
+def test_the_last_complete_panels_stay_readable(spark):
+    table = tempfile.mkdtemp(prefix="run-")
+    assert jobs.read_panels(spark, table).count() == 0
+    old = spark.createDataFrame([("trend", "2134", 1, "2019-02-01", 80.0)], jobs.PANEL_SCHEMA)
+    jobs.publish_panels(spark, old, table)
+    # What a stopped publication leaves: rows, but no mark of completion.
+    old.union(old).write.parquet(f"{table}/versions/v00000002")
+    os.remove(f"{table}/versions/v00000002/_SUCCESS")
+    assert jobs.read_panels(spark, table).count() == 1
+    assert jobs.publish_panels(spark, old.limit(0), table).count() == 0
