@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.parsing import date_label, parse_price, parse_send_time, trim_space
+from staylens.session import checkpoint
 
 SEND_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Booking log time: seconds, optionally with a fraction of up to six digits.
@@ -132,9 +133,10 @@ def heavy_hitters(bookings: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting is one pass over the bookings with map-side combining, so only
     per-partition partial counts are shuffled; the counts are exact, which is
-    within any approximation bound.  The total is a single scalar.
+    within any approximation bound.  The counts are written before their total is
+    taken, so the bookings are read once.
     """
-    counts = booking_counts(bookings)
+    counts = checkpoint(booking_counts(bookings))
     total = counts.agg(F.sum("est_bookings")).first()[0] or 0
     return counts.where(F.col("est_bookings") > F.lit(share * total))
 

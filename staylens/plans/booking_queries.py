@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import bookings
+from staylens.plans import jobs
 from staylens.plans import listing_queries as lq
+from staylens.session import fresh_dir
 from staylens.sources.tables import BOOKING_LOG, BOOKING_MESSAGES, read_table
 
 
@@ -51,9 +53,9 @@ def read_booking_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_bookings(spark: SparkSession, data_dir: str,
                     sent_at: dt.datetime | None = None) -> DataFrame:
-    """Messages for every valid log line, sent now (or at ``sent_at``)."""
+    """Messages for every valid log line, sent now (or at ``sent_at``); short lines go to a table of rejects."""
     sent = None if sent_at is None else F.lit(sent_at).cast("timestamp")
-    return bookings.encode_bookings(_log(spark, data_dir), sent)
+    return jobs.encode_log(_log(spark, data_dir), fresh_dir(spark, "log-rejects"), sent)
 
 
 def booking_feed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

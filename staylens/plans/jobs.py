@@ -20,7 +20,7 @@ import datetime as dt
 import sys
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import bookings, cleaning, history, links, metrics
@@ -278,6 +278,12 @@ def booking_history(spark: SparkSession, log: DataFrame, clean: DataFrame, out:
     return spark.read.schema(history_rows.schema).parquet(f"{out}/bookings")
 
 
+def encode_log(log: DataFrame, rejects: str, sent_at: Column | None = None) -> DataFrame:
+    """Messages of the log's lines; lines too short for a message are written to ``rejects``."""
+    bookings.short_log_lines(log).write.mode("append").parquet(rejects)
+    return bookings.encode_bookings(log, sent_at)
+
+
 def metrics_job(spark: SparkSession, store: str, out: str, market: str | None = None) -> DataFrame:
     """Read stored listings of a market (or all) and publish the four metric tables."""
     listings = read_listings(spark, store, market,

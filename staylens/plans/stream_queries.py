@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import bookings
+from staylens.plans import jobs
 from staylens.session import fresh_dir
 from staylens.sources.tables import BOOKING_LOG, BOOKING_MESSAGES, read_table
 from staylens.streaming import bookings as streams
@@ -63,10 +63,14 @@ def booking_feed_stream(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def booking_replay_job(spark: SparkSession, data_dir: str,
                        sent_at: dt.datetime | None = None) -> DataFrame:
-    """Encode the booking log and publish it to a topic folder; the topic's values."""
-    topic = fresh_dir(spark, "booking-topic")
+    """Encode the booking log and publish it to a topic folder; the topic's values.
+
+    Lines too short for a message are written to a table of rejects beside it.
+    """
+    work = fresh_dir(spark, "booking-replay")
+    topic = f"{work}/topic"
     sent = F.lit(sent_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)).cast("timestamp")
-    messages = bookings.encode_bookings(read_table(spark, data_dir, BOOKING_LOG), sent)
+    messages = jobs.encode_log(read_table(spark, data_dir, BOOKING_LOG), f"{work}/rejects", sent)
     streams.publish_bookings(messages, "parquet", path=topic)
     return spark.read.parquet(topic).select(F.col("value").cast("string").alias("value"))
 

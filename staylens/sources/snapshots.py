@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.session import ship_package
+from staylens.session import checkpoint, ship_package
 
 ARCHIVE = "archive"
 LISTING_MARK = "listings.csv"
@@ -278,3 +278,15 @@ def unify_snapshots(spark: SparkSession, root: str, files: DataFrame,
     complete = headers.where(F.col("header").isNotNull()
                              & (F.size(F.array_except(wanted, F.col("header"))) == 0))
     return scan_layouts(spark, root, complete, required)
+
+
+def read_gzip_snapshots(spark: SparkSession, root: str, files: DataFrame, required: list[str],
+                        failed: str) -> DataFrame:
+    """Records of the gzip files among ``files``, as :func:`unify_snapshots` gives them.
+
+    Truncated and corrupt files contribute no rows; the table written to
+    ``failed`` names each with its error.
+    """
+    checked = checkpoint(check_gzip(spark, root, files))
+    checked.where(~F.col("ok")).select("path", "error").write.mode("overwrite").parquet(failed)
+    return unify_snapshots(spark, root, checked.where("ok"), required)

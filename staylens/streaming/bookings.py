@@ -205,7 +205,10 @@ def read_feed(spark: SparkSession, feed_path: str, k: int = 10) -> DataFrame:
 
 def publish_bookings(messages: DataFrame, fmt: str = "kafka", options: dict | None = None,
                      path: str | None = None) -> None:
-    """Publish messages to the booking topic with a NULL key, in log order."""
+    """Publish messages to the booking topic with a NULL key.
+
+    Each task sends its part of the log in order; tasks run side by side.
+    """
     out = messages.select(F.lit(None).cast("binary").alias("key"),
                           F.col("value").cast("binary").alias("value"),
                           F.lit(TOPIC).alias("topic"))

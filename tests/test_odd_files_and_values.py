@@ -13,7 +13,7 @@ from staylens.operators.cleaning import CLEAN_COLUMNS, LISTING_COLUMNS
 from staylens.operators.metrics import seasonality_index
 from staylens.operators.pricing import recommend_prices
 from staylens.plans import jobs
-from staylens.sources.snapshots import _filesystem
+from staylens.sources.snapshots import _filesystem, list_archive, listing_files, read_gzip_snapshots
 
 VALUES = {"id": "7", "last_scraped": "2019-02-01", "zipcode": "10001", "price": "$50", "bedrooms": "1"}
 
@@ -42,6 +42,25 @@ def test_every_file_is_known_by_its_plain_path(spark, tmp_path):
     assert {row.market for row in stored} == {"são+paulo", "bath"}
 
 
+def test_corrupt_gzip_files_are_reported_and_give_no_rows(spark, tmp_path):
+    root = f"{tmp_path}/in"
+    for name in ("a_listings.csv.gz", "b_listings.csv.gz", "c_listings.csv"):
+        write_file(root, "bath", name, LISTING_COLUMNS, VALUES)
+    cut_off = f"{root}/archive/bath/b_listings.csv.gz"
+    os.truncate(cut_off, os.path.getsize(cut_off) - 9)
+    files = listing_files(list_archive(spark, root))
+    rows = read_gzip_snapshots(spark, root, files, LISTING_COLUMNS, f"{tmp_path}/failed").collect()
+    assert [row.source_file for row in rows] == ["archive/bath/a_listings.csv.gz"]
+    assert [row.path for row in spark.read.parquet(f"{tmp_path}/failed").collect()] == ["archive/bath/b_listings.csv.gz"]
+
+
+def test_short_log_lines_are_kept_as_rejects(spark, tmp_path):
+    log = spark.createDataFrame([("2019-02-01 08:00:00,02134,7,90",), ("2019-02-01 08:00:00,02134",), ("",)], "value string")
+    sent = F.lit("2019-03-01 09:00:00").cast("timestamp")
+    assert [row.value for row in jobs.encode_log(log, f"{tmp_path}/rejects", sent).collect()] == ["02134,90,2019-03-01 09:00:00"]
+    assert {row.value for row in spark.read.parquet(f"{tmp_path}/rejects").collect()} == {"2019-02-01 08:00:00,02134", ""}
+
+
 def observation(spark, source_file):
     row = {"id": 1, "price": 5, "source_file": source_file, "market": "m"}
     clean = spark.range(1).select(*(F.lit(row.get(name)).alias(name) for name in CLEAN_COLUMNS if name != "timestamp"),
