@@ -31,7 +31,11 @@ ADDRESS = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"
 DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 SECRET = r"(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)"
-CARD = r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)"
+#: Card layouts: solid; 4-6-5 and 4-6-4; fours, with the fours and threes beside them, which may be a year or a security code.
+_CARD_GROUPS = "|".join(
+    rf"\d{{4}}{mark}\d{{6}}{mark}\d{{4,5}}(?!\w)|\d{{4}}(?:{mark}\d{{4}}){{3}}(?!\w)"
+    rf"(?:{mark}\d{{4}}(?!\w|[./-]\d))*+(?:{mark}\d{{3}}(?!\w|[ ./-]\d))?" for mark in " -")
+CARD = rf"(?<![\w+])(?:\d{{13,19}}(?!\w)|{_CARD_GROUPS})"
 PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<=[+\d][ .-])\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
 ANY = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, SECRET, CARD, PHONE])
 
@@ -92,13 +96,35 @@ def check_digit(digits: Column) -> Column:
     return ((10 - F.aggregate(worths, F.lit(0), lambda a, b: a + b) % 10) % 10).cast("string")
 
 
-def card_pseudonym(value: Column, key: str) -> Column:
-    """Another valid card number; a number whose check digit is wrong stays as it is."""
+def is_card(value: Column) -> Column:
+    """Whether the digits of ``value`` are as many as a card number has and end in the right check digit."""
     digits = only_digits(value)
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    other = permuted(body, DIGITS, key, "card")
-    return F.when(check_digit(body) == F.right(digits, F.lit(1)),
-                  refilled(value, F.concat(other, check_digit(other)))).otherwise(value)
+    return F.length(digits).between(13, 19) & (check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)))
+
+
+def card_pseudonym(value: Column, key: str) -> Column:
+    """Another valid card number; a number whose check digit is wrong stays as it is.
+
+    Among groups of four digits, each four that make a valid number are a card and the others stay.
+    """
+    def other(card: Column) -> Column:
+        digits = only_digits(card)
+        body = permuted(F.substr(digits, F.lit(1), F.length(digits) - 1), DIGITS, key, "card")
+        return refilled(card, F.concat(body, check_digit(body)))
+
+    def add(state: Column, group: Column) -> Column:
+        last = F.concat(state["last"], group)
+        full = F.length(only_digits(last)) == 16
+        return F.struct(
+            F.concat(state["done"], F.when(full & is_card(last), other(last)).when(full, F.substr(last, F.lit(1), F.lit(5)))
+                     .otherwise("")).alias("done"),
+            F.when(full & is_card(last), "").when(full, F.substr(last, F.lit(6))).otherwise(last).alias("last"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("last"))
+    by_fours = F.aggregate(F.regexp_extract_all(value, F.lit(r"\d+\D?"), F.lit(0)), start, add,
+                           lambda end: F.concat(end["done"], end["last"]))
+    whole = F.when(is_card(value), other(value)).otherwise(value)
+    return F.when(value.rlike(r"^\d{4}\D\d{4}\D") & (by_fours != value), by_fours).otherwise(whole)
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:

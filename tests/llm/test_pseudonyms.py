@@ -48,6 +48,19 @@ def test_what_is_not_valid_stays(spark):
     assert replaced(spark, *texts) == texts
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    spaced, solid, amex = "4111 1111 1111 1111", "4111111111111111", "3782 822463 10005"
+    new, new_solid, new_amex = replaced(spark, spaced, solid, amex)
+    assert new != spaced and luhn(new) and new.replace(" ", "") == new_solid and new_amex != amex and luhn(new_amex)
+    around = ["{} 12/27", "{} 123", "Order 12 {}", "2027 {}", "{} 2027", "12 {} 12/27 123", "{0} {0}"]
+    for card, other in ((spaced, new), (solid, new_solid), (amex, new_amex)):
+        assert replaced(spark, *(text.format(card) for text in around)) == [text.format(other) for text in around]
+    for value in ("97.51.17.173", "123-45-6789", "1984-12-31"):
+        other, *both = replaced(spark, value, f"card {value}", f"{spaced} {value}", f"{solid} {value}", f"7 {value}")
+        assert other != value
+        assert both == [f"card {other}", f"{new} {other}", f"{new_solid} {other}", f"7 {other}"]
+
+
 def test_values_are_linked_across_documents_and_writings_but_not_across_keys(spark):
     a, b, c = replaced(spark, "4539148803436467", "x 4539-1488-0343-6467 y", "jane@example.com")
     assert re.sub(r"\D", "", b) == a
