@@ -36,7 +36,18 @@ _CARD_GROUPS = "|".join(
     rf"\d{{4}}{mark}\d{{6}}{mark}\d{{4,5}}(?!\w)|\d{{4}}(?:{mark}\d{{4}}){{3}}(?!\w)"
     rf"(?:{mark}\d{{4}}(?!\w|[./-]\d))*+(?:{mark}\d{{3}}(?!\w|[ ./-]\d))?" for mark in " -")
 CARD = rf"(?<![\w+])(?:\d{{13,19}}(?!\w)|{_CARD_GROUPS})"
-PHONE = r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<=[+\d][ .-])\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
+_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+#: Numbers after a country code: pairs, a short area code with threes, three groups or one, and any other groups.
+_ABROAD = (r"(?:\d{1,3}(?:[ .-]\d{2,3}){1,2}(?:[ .-]\d\d){2,3}|\d[ .-]\d{3}[ .-]\d{3}[ .-]\d\d"
+           r"|\(?\d{1,5}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|(?=(?:\d[ .-]?){7})\d{1,5}(?:[ .-]\d{2,5}){1,4})")
+#: Numbers without one: area code in brackets, 3-3-4, and groups or pairs after a leading 0 or as in Spain.
+_AT_HOME = "|".join([
+    r"\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}", r"\(0\d\)(?:[ .-]\d\d){4}",
+    r"1[ .-]\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}", r"\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"0\d{1,4}[ .-]\d{3,4}[ .-]\d{3,4}", r"0\d{1,5}[ /-]\d{5,8}", r"0\d(?:[ .-]\d\d){4}",
+    r"(?:0\d{2,3}|[6-9]\d\d)(?:[ -]\d\d){3}", r"(?:0\d{1,2}|9\d)[ -]\d{3}(?:[ -]\d\d){2}"])
+PHONE = (rf"(?<!\w)(?:\+\d{{8,15}}|(?:\+{_CODE}[ .-]?|00 ?{_CODE}[ .-])(?:\(0\)[ .-]?)?{_ABROAD}"
+         rf"|(?<!\d[.-])(?!\d+[ -]\d{{4}}(?:[ -]\d{{4}}){{3}}(?!\w))(?:{_AT_HOME}))(?!\w|[.-]\d)")
 ANY = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, SECRET, CARD, PHONE])
 
 #: Dates are permuted among these days from 1900-01-01 on, as two digits of a mixed base.
@@ -128,10 +139,17 @@ def card_pseudonym(value: Column, key: str) -> Column:
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:
-    """Another number under the same country code."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}", 0)
+    """Another number under the same country code; a leading 0 stays, and no other number gets one."""
+    code = F.regexp_extract(value, rf"^(?:(?:\+|00 ?){_CODE}(?:[ .-]?\(0\))?|1(?=[ .-]))", 0)
     rest = F.substr(value, F.length(code) + 1)
-    return F.concat(code, refilled(rest, permuted(only_digits(rest), DIGITS, key, "phone")))
+    first, others = F.left(only_digits(rest), F.lit(1)), F.substr(only_digits(rest), F.lit(2))
+    mixed = permuted(shifted(others, hashed(key, "phone", F.lit("first"), first), DIGITS), DIGITS, key, "phone")
+
+    def with_first(others: Column) -> Column:
+        moved = shifted(first, hashed(key, "phone", F.lit("others"), others), DIGITS[1:])
+        return F.concat(F.when(first == "0", first).otherwise(moved), others)
+
+    return F.concat(code, refilled(rest, F.get(F.transform(F.array(mixed), with_first), F.lit(0))))
 
 
 def email_pseudonym(value: Column, key: str) -> Column:

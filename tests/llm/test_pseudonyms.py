@@ -61,6 +61,22 @@ def test_cards_are_found_beside_other_numbers(spark):
         assert both == [f"card {other}", f"{new} {other}", f"{new_solid} {other}", f"7 {other}"]
 
 
+def test_usual_phone_numbers_are_found(spark):
+    numbers = ["555-123-4567", "555 123 4567", "555.123.4567", "+15551234567", "+1 555 123 4567", "1-800-555-0199",
+               "(555) 123-4567", "020 7946 0958", "+44 20 7946 0958", "+44 (0)20 7946 0958", "07911 123456", "030/1234567",
+               "+33 1 23 45 67 89", "01 23 45 67 89", "0033 1 23 45 67 89", "912 34 56 78", "+34 612 345 678",
+               "+49 151 12345678", "+7 495 123-45-67", "+91 98765 43210", "+46 8 123 456 78"]
+    new = replaced(spark, *(f"call {number}, or 12." for number in numbers))
+    for number, text in zip(numbers, new):
+        form = re.sub(r"\d", r"\\d", re.escape(number))
+        assert re.fullmatch(rf"call {form}, or 12\.", text) and number not in text, (number, text)
+        assert (number[0] == "0") == (text[5] == "0")
+    by_number = dict(zip(numbers, (re.sub(r"\D", "", text[:-8]) for text in new)))
+    assert by_number["+15551234567"] == by_number["+1 555 123 4567"]
+    others = ["012 4111 1111 1111 1112", "100 000 000", "1 234 567", "10 20 30 40 50", "2.10.3", "978-0-306-40615-7"]
+    assert replaced(spark, *others) == others
+
+
 def test_values_are_linked_across_documents_and_writings_but_not_across_keys(spark):
     a, b, c = replaced(spark, "4539148803436467", "x 4539-1488-0343-6467 y", "jane@example.com")
     assert re.sub(r"\D", "", b) == a
