@@ -28,7 +28,22 @@ DIGITS, HEX, LETTERS_AND_DIGITS = "0123456789", "0123456789abcdef", "0123456789a
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
 ADDRESS = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"
-DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
+#: Twelve month names each; the first list with a name tells how the new month is written.
+_GERMAN = ("januar februar märz april mai juni juli august september oktober november dezember "
+           "jan feb mär apr mai jun jul aug sep okt nov dez").split()
+_MONTHS = ("january february march april may june july august september october november december "
+           "jan feb mar apr may jun jul aug sep oct nov dec jan feb mar apr may jun jul aug sept oct nov dec "
+           "janvier février mars avril mai juin juillet août septembre octobre novembre décembre "
+           "janv févr mars avr mai juin juil août sept oct nov déc "
+           "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre "
+           "ene feb mar abr may jun jul ago sep oct nov dic").split() + _GERMAN
+_DAY, _MONTH, _YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
+_NAME = "(?:" + "|".join(sorted(set(_MONTHS), key=lambda name: (-len(name), name))) + r")\.?"
+_NUMBERS = "|".join(f"{_YEAR}{mark}{_MONTH}{mark}{_DAY}|(?:{_DAY}{mark}{_MONTH}|{_MONTH}{mark}{_DAY}){mark}{_YEAR}"
+                    for mark in ("-", "/", r"\."))
+_NAMED = (rf"(?iu:{_DAY}(?:\.|st|nd|rd|th|er)?(?: of| de)?[ -]{_NAME}(?: de|,)?[ -]{_YEAR}"
+          rf"|{_NAME} {_DAY}(?:st|nd|rd|th)?,? {_YEAR})")
+DATE = rf"(?<![\w-])(?<!\d\.)(?:{_NUMBERS}|{_NAMED})(?!-|\.\d|(?!T\d)\w)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 SECRET = r"(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)"
 #: Card layouts: solid; 4-6-5 and 4-6-4; fours, with the fours and threes beside them, which may be a year or a security code.
@@ -52,6 +67,8 @@ ANY = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, SECRET, CARD, PHONE])
 
 #: Dates are permuted among these days from 1900-01-01 on, as two digits of a mixed base.
 DATE_HIGH, DATE_LOW = 250, 292
+#: A permutation of so few days does not leave a part of the month for this many steps in a row.
+DATE_STEPS = 80
 
 
 def hashed(key: str, purpose: str, turn: Column, value: Column) -> Column:
@@ -166,12 +183,12 @@ def address_pseudonym(value: Column, key: str) -> Column:
     return F.array_join(F.transform(pairs, lambda pair: F.conv(pair, 16, 10)), ".")
 
 
-def date_pseudonym(value: Column, key: str) -> Column:
-    """Another day of the 20th or 21st century; days that do not exist stay as they are."""
-    first = F.to_date(F.lit("1900-01-01"))
-    day = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))), first)
-    parts = F.struct(F.floor(day / DATE_LOW).cast("int").alias("high"), (day % DATE_LOW).alias("low"))
+def other_day(day: Column, key: str) -> Column:
+    """Another day, both as numbers from 1900-01-01 on.
 
+    Days up to the 12th stay among themselves.  So 31/12/1984, which can only start with
+    the day, never gets the pseudonym of a date that starts with the month.
+    """
     def drawn(turn: Column, value: Column) -> Column:
         return F.conv(F.substr(hashed(key, "date", turn, value.cast("string")), F.lit(1), F.lit(7)), 16, 10).cast("int")
 
@@ -181,9 +198,60 @@ def date_pseudonym(value: Column, key: str) -> Column:
                         F.when(number % 2 == 0, state["low"]).otherwise(
                             (state["low"] + drawn(number, state["high"]) % DATE_LOW) % DATE_LOW).alias("low"))
 
-    other = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), parts, turn,
-                        lambda end: F.date_add(first, end["high"] * DATE_LOW + end["low"]).cast("string"))
-    return F.when(day.isNotNull() & (day < DATE_HIGH * DATE_LOW), other).otherwise(value)
+    def is_early(day: Column) -> Column:
+        return F.dayofmonth(F.date_add(F.lit("1900-01-01").cast("date"), day)) <= 12
+
+    def walk(now: Column, step: Column) -> Column:
+        parts = F.struct(F.floor(now / DATE_LOW).cast("int").alias("high"), (now % DATE_LOW).alias("low"))
+        following = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), parts, turn, lambda end: end["high"] * DATE_LOW + end["low"])
+        return F.when((step == 1) | (is_early(now) != is_early(day)), following).otherwise(now)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(DATE_STEPS)), day, walk)
+
+
+def date_pseudonym(value: Column, key: str) -> Column:
+    """Another day of the 20th or 21st century in the same writing; days that do not exist stay as they are.
+
+    Where day and month could be either, the day comes first between dots and the month otherwise.
+    """
+    numbers, word = F.regexp_extract_all(value, F.lit(r"\d+"), F.lit(0)), F.regexp_extract(value, r"\p{L}{3,}", 0)
+    names = F.when(value.rlike(r"^\d+\. "), F.array(*map(F.lit, _GERMAN))).otherwise(F.array(*map(F.lit, _MONTHS)))
+    named, year_first = word != "", value.rlike(r"^\d{4}")
+    one, two = F.get(numbers, F.when(year_first, 1).otherwise(0)), F.get(numbers, F.when(year_first, 2).otherwise(1))
+    year = F.when(year_first, F.get(numbers, F.lit(0))).otherwise(F.element_at(numbers, -1))
+    place = (F.array_position(names, F.lower(word)) - 1).cast("int")
+    dots = value.contains(".")
+    day_first = ~year_first & (named | F.when(dots, two.cast("int") <= 12).otherwise(one.cast("int") > 12))
+    month = F.when(named, (place % 12 + 1).cast("string")).when(day_first, two).otherwise(one)
+    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(F.when(day_first, one).otherwise(two), 2, "0"))
+    first = F.lit("1900-01-01").cast("date")
+    day = F.datediff(F.to_date(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd"))), first)
+
+    def in_numbers(new: Column) -> Column:
+        def written(number: Column, old: Column) -> Column:
+            return F.when(F.length(old) == 1, number.cast("string")).otherwise(F.lpad(number.cast("string"), 2, "0"))
+
+        mark, new_day, new_month = F.regexp_extract(value, r"\D", 0), F.dayofmonth(new), F.month(new)
+        pair = F.concat(written(F.when(day_first, new_day).otherwise(new_month), one), mark,
+                        written(F.when(day_first, new_month).otherwise(new_day), two))
+        return F.when(year_first, F.concat(F.year(new), mark, pair)).otherwise(F.concat(pair, mark, F.year(new)))
+
+    def in_words(new: Column) -> Column:
+        name = F.get(names, place - place % 12 + F.month(new) - 1)
+        name = (F.when(word == F.upper(word), F.upper(name)).when(word == F.lower(word), name).otherwise(F.initcap(name)))
+        number, ending = F.dayofmonth(new), F.lower(F.regexp_extract(value, r"\d(\p{L}\p{L})", 1))
+        english = (F.when(number.isin(1, 21, 31), "st").when(number.isin(2, 22), "nd").when(number.isin(3, 23), "rd").otherwise("th"))
+        ending = F.when(ending == "", "").when(ending == "er", F.when(number == 1, "er").otherwise("")).otherwise(english)
+        text = F.regexp_replace(value, F.lit(r"\p{L}{3,}"), name)
+        text = F.regexp_replace(text, F.lit(r"(?<!\d)\d{1,2}(?!\d)(?:\p{L}\p{L})?"), F.concat(number.cast("string"), ending))
+        return F.regexp_replace(text, F.lit(r"\d{4}"), F.year(new).cast("string"))
+
+    def written(other: Column) -> Column:
+        new = F.date_add(first, other)
+        return F.when(named, in_words(new)).otherwise(in_numbers(new))
+
+    new = F.get(F.transform(F.array(other_day(day, key)), written), F.lit(0))
+    return F.when(day.isNotNull() & (day < DATE_HIGH * DATE_LOW), new).otherwise(value)
 
 
 def secret_pseudonym(value: Column, key: str) -> Column:

@@ -77,6 +77,35 @@ def test_usual_phone_numbers_are_found(spark):
     assert replaced(spark, *others) == others
 
 
+def test_dates_are_found_in_all_writings_and_linked(spark):
+    dates = ["1984-12-31", "12/31/1984", "31/12/1984", "31.12.1984", "1984/12/31", "31-12-1984", "December 31, 1984",
+             "Dec 31, 1984", "31st of December 1984", "31. Dezember 1984", "31 décembre 1984", "31 de diciembre de 1984"]
+    new = replaced(spark, *(f"born {date}." for date in dates))
+    year, month, day = new[0][5:-1].split("-")
+    names = [("January", "Januar", "janvier", "enero"), ("February", "Februar", "février", "febrero"),
+             ("March", "März", "mars", "marzo"), ("April", "April", "avril", "abril"), ("May", "Mai", "mai", "mayo"),
+             ("June", "Juni", "juin", "junio"), ("July", "Juli", "juillet", "julio"), ("August", "August", "août", "agosto"),
+             ("September", "September", "septembre", "septiembre"), ("October", "Oktober", "octobre", "octubre"),
+             ("November", "November", "novembre", "noviembre"), ("December", "Dezember", "décembre", "diciembre")]
+    english, german, french, spanish = names[int(month) - 1]
+    ending = {"21": "st", "31": "st", "22": "nd", "23": "rd"}.get(day, "th")
+    assert (year, month, day) != ("1984", "12", "31") and int(day) > 12
+    assert new == [f"born {date}." for date in (
+        f"{year}-{month}-{day}", f"{month}/{day}/{year}", f"{day}/{month}/{year}", f"{day}.{month}.{year}",
+        f"{year}/{month}/{day}", f"{day}-{month}-{year}", f"{english} {day}, {year}", f"{english[:3]} {day}, {year}",
+        f"{day}{ending} of {english} {year}", f"{day}. {german} {year}", f"{day} {french} {year}",
+        f"{day} de {spanish} de {year}")]
+    missing = ["31.02.1984", "February 30, 1984", "1984/13/01", "1.2.3.1984", "May 1984"]
+    assert replaced(spark, *missing) == missing
+
+
+def test_dates_with_day_or_month_first_never_share_a_pseudonym(spark):
+    day = F.date_add(F.lit("1980-01-01"), F.col("id").cast("int"))
+    texts = spark.range(4000).select(F.explode(F.array(F.date_format(day, "MM/dd/yyyy"), F.date_format(day, "dd/MM/yyyy"))).alias("t"))
+    texts = texts.distinct()
+    assert texts.select(with_pseudonyms(F.col("t"), "k")).distinct().count() == texts.count()
+
+
 def test_values_are_linked_across_documents_and_writings_but_not_across_keys(spark):
     a, b, c = replaced(spark, "4539148803436467", "x 4539-1488-0343-6467 y", "jane@example.com")
     assert re.sub(r"\D", "", b) == a
