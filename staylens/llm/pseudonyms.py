@@ -71,7 +71,7 @@ DATE_HIGH, DATE_LOW = 250, 292
 DATE_STEPS = 80
 
 
-def hashed(key: str, purpose: str, turn: Column, value: Column) -> Column:
+def hashed(key: str, purpose: str | Column, turn: Column, value: Column) -> Column:
     """64 hexadecimal digits that depend on all arguments."""
     return F.sha2(F.concat_ws("|", F.lit(key), F.lit(purpose), turn.cast("string"), value), 256)
 
@@ -86,7 +86,7 @@ def shifted(half: Column, digest: Column, alphabet: str) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(half, F.lit("(?s)."), F.lit(0)), move), "")
 
 
-def permuted(value: Column, alphabet: str, key: str, purpose: str) -> Column:
+def permuted(value: Column, alphabet: str, key: str, purpose: str | Column) -> Column:
     """Another string of the same length over ``alphabet``; distinct values stay distinct."""
     middle = F.floor(F.length(value) / 2).cast("int")
     halves = F.struct(F.substr(value, F.lit(1), middle).alias("a"), F.substr(value, middle + 1).alias("b"))
@@ -102,10 +102,10 @@ def only_digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
-def refilled(form: Column, digits: Column) -> Column:
-    """``form`` with its digits replaced in turn, so spaces, dashes and brackets stay."""
+def refilled(form: Column, digits: Column, replaced: str = r"\d") -> Column:
+    """``form`` with its digits, or what else is ``replaced``, exchanged in turn, so spaces, dashes and brackets stay."""
     def fill(state: Column, character: Column) -> Column:
-        is_digit = character.rlike(r"\d")
+        is_digit = character.rlike(replaced)
         return F.struct(
             F.concat(state["done"], F.when(is_digit, F.substr(state["left"], F.lit(1), F.lit(1))).otherwise(character)).alias("done"),
             F.when(is_digit, F.substr(state["left"], F.lit(2))).otherwise(state["left"]).alias("left"))
@@ -170,10 +170,11 @@ def phone_pseudonym(value: Column, key: str) -> Column:
 
 
 def email_pseudonym(value: Column, key: str) -> Column:
-    """Another name at the same host; upper and lower case are one name."""
-    name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    plain = F.regexp_replace(F.lower(name), "[^0-9a-z]", "0")
-    return F.concat(permuted(plain, LETTERS_AND_DIGITS, key, "email"), F.lit("@"), host)
+    """Another name at the same host; upper and lower case are one name, and dots and other signs keep their places."""
+    name, host = F.lower(F.substring_index(value, "@", 1)), F.substring_index(value, "@", -1)
+    form, plain = F.regexp_replace(name, "[0-9a-z]", "0"), F.regexp_replace(name, "[^0-9a-z]", "")
+    other = permuted(plain, LETTERS_AND_DIGITS, key, F.concat(F.lit("email"), form))
+    return F.concat(refilled(name, other, "[0-9a-z]"), F.lit("@"), host)
 
 
 def address_pseudonym(value: Column, key: str) -> Column:

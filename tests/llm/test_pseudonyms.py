@@ -25,7 +25,7 @@ def replaced(spark, *texts, key="k"):
 
 def test_every_format_is_kept(spark):
     forms = {
-        "jane.doe7@mail.example.com": r"[a-z0-9]{9}@mail\.example\.com",
+        "jane.doe7@mail.example.com": r"[a-z0-9]{4}\.[a-z0-9]{4}@mail\.example\.com",
         "4539 1488 0343 6467": r"\d{4} \d{4} \d{4} \d{4}",
         "+1 (212) 555-0187": r"\+1 \(\d{3}\) \d{3}-\d{4}",
         "123-45-6789": r"\d{3}-\d{2}-\d{4}",
@@ -122,6 +122,14 @@ def test_distinct_values_never_share_a_pseudonym(spark):
     assert days.distinct().count() == 73_000
 
 
+def test_mail_names_that_differ_in_a_sign_stay_apart(spark):
+    names = ["john.doe", "john_doe", "john-doe", "john+doe", "john0doe", "johndoe", "joh.ndoe", "..."]
+    new = [text.split("@") for text in replaced(spark, *(f"{name}@example.com" for name in names))]
+    assert len({name.translate(str.maketrans("", "", "._+-")) for name, _ in new}) == len(names)
+    assert all(host == "example.com" for _, host in new)
+    assert [re.sub("[a-z0-9]", "x", name) for name, _ in new] == [re.sub("[a-z0-9]", "x", name) for name in names]
+
+
 def test_digits_are_put_back_in_their_places(spark):
     assert spark.range(1).select(refilled(F.lit("(1) 2-3"), F.lit("987"))).first()[0] == "(9) 8-7"
 
