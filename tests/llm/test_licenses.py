@@ -36,6 +36,29 @@ def test_notices_and_full_texts(spark):
         ["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["Apache-2.0", "all-rights-reserved"], [], ["all-rights-reserved"], []]
 
 
+def test_usual_notices(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "This work is licensed under CC BY 4.0": "CC-BY-4.0",
+        "The text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "Licensed under the GNU General Public License, version 3": "GPL-3.0-only",
+        "This program is distributed under the GPLv2 or later.": "GPL-2.0-or-later",
+        "Released under the Apache License, Version 2.0": "Apache-2.0",
+        "This project is released under the MIT License": "MIT",
+        "SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1-only",
+        "Licensed under the GNU Affero General Public License v3.0.": "AGPL-3.0-only",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "Released under the ISC license.": "ISC",
+        "Released under CC0 1.0.": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later "
+        "version.": "LGPL-2.1-or-later",
+    }
+    assert dict(zip(notices, found(spark, *notices))) == {text: [name] for text, name in notices.items()}
+    assert found(spark, "This project is not licensed under the MIT License.", "Released under pressure.") == [[], []]
+
+
 def test_every_sentence_is_telling_and_used(spark):
     assert all(re.search(TELLING, sentence) for sentence in SENTENCES)
     assert {name for run, _ in RULES for name in run} == set(SENTENCES.values())
