@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.words import mix, plain_words, window_hashes
+from staylens.llm.words import PLAIN_CHARACTER, mix, plain_words, window_hashes
 from staylens.llm.workers import prepare_workers
 from staylens.operators.identity import component_labels
 from staylens.session import materialize
@@ -248,7 +248,7 @@ def keep_one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             .select("kept.doc_id", "kept.text_hash"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("_id"),
                        F.xxhash64("text").alias("_hash"))
-    wordless = rows.where(F.coalesce(~F.col("row.text").rlike(r"[\p{L}\p{N}]"), F.lit(True)))
-    with_words = rows.where(F.col("row.text").rlike(r"[\p{L}\p{N}]"))
+    wordless = rows.where(F.coalesce(~F.col("row.text").rlike(PLAIN_CHARACTER), F.lit(True)))
+    with_words = rows.where(F.col("row.text").rlike(PLAIN_CHARACTER))
     stay = with_words.join(kept, F.col("_id").eqNullSafe(kept["doc_id"]) & (F.col("_hash") == kept["text_hash"]))
     return stay.dropDuplicates(["_id", "_hash"]).select("row.*").unionByName(wordless.select("row.*"))

@@ -13,6 +13,8 @@ BLOCK = 1 << 17
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: A character that ``plain_words`` takes for part of a word, as ``_BREAKS`` does for bytes.
+PLAIN_CHARACTER = r"[0-9A-Za-z]|[^\x00-\x7F]"
 _BREAKS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 2 ** 63, 256, dtype=np.uint64)

@@ -82,3 +82,9 @@ def test_one_of_each_class_stays(spark):
     kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(row.doc_id for row in kept) == sorted({group for group, _ in plain_classes(rows).values()})
     assert keep_one_of_each(no_documents(spark)).collect() == []
+
+
+def test_copies_of_texts_made_of_signs_are_one_class(spark):
+    texts = ["\U0001f600 \U0001f680", "\U0001f600 \U0001f680", "\u2500\u2502", "\u2500\u2502", "...", "...", "", None]
+    kept = keep_one_of_each(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 4, 5, 6, 7]
