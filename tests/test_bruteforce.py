@@ -81,7 +81,9 @@ def test_price_recommendation_uses_other_comparables(spark, sf_mid):
     got = recs.collect()
     assert len(got) == sum(sizes.values())
     for r in got:
-        assert r["comparables"] == sizes[(r["zipcode"], r["property_type"], r["bedrooms"])] - 1
+        # Listings without a zipcode have no neighbourhood, so nothing to be compared with.
+        others = sizes[(r["zipcode"], r["property_type"], r["bedrooms"])] - 1
+        assert r["comparables"] == (0 if r["zipcode"] is None else others)
         assert r["recommended_price"] is not None and r["recommended_price"] >= 0
 
 
