@@ -24,9 +24,13 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 DIGITS, HEX, LETTERS_AND_DIGITS = "0123456789", "0123456789abcdef", "0123456789abcdefghijklmnopqrstuvwxyz"
+#: Small Latin letters with accents, and the Greek and Cyrillic ones.
+OTHER_LETTERS = "".join(chr(code) for code in range(0xDF, 0x530) if chr(code).islower() and len(chr(code).upper()) == 1)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
+#: Letters with accents belong to names and hosts too.  Repeats never give back what they took, so long ones need no stack.
+_SIGN = r"\p{L}\p{M}\p{N}_"
+EMAIL = rf"(?<![{_SIGN}.+-])[{_SIGN}.+-]++@[{_SIGN}-]++(?:\.[{_SIGN}-]++)++"
 ADDRESS = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"
 #: Twelve month names each; the first list with a name tells how the new month is written.
 _GERMAN = ("januar februar märz april mai juni juli august september oktober november dezember "
@@ -170,11 +174,17 @@ def phone_pseudonym(value: Column, key: str) -> Column:
 
 
 def email_pseudonym(value: Column, key: str) -> Column:
-    """Another name at the same host; upper and lower case are one name, and dots and other signs keep their places."""
+    """Another name at the same host; upper and lower case are one name, and dots and other signs keep their places.
+
+    Letters beyond a to z become other such letters.  Latin, Greek and Cyrillic names stay
+    apart; two names of another script could share a pseudonym.
+    """
     name, host = F.lower(F.substring_index(value, "@", 1)), F.substring_index(value, "@", -1)
-    form, plain = F.regexp_replace(name, "[0-9a-z]", "0"), F.regexp_replace(name, "[^0-9a-z]", "")
-    other = permuted(plain, LETTERS_AND_DIGITS, key, F.concat(F.lit("email"), form))
-    return F.concat(refilled(name, other, "[0-9a-z]"), F.lit("@"), host)
+    plain, others = F.regexp_replace(name, "[^0-9a-z]", ""), F.regexp_replace(name, r"[0-9a-z]|[^\p{L}\p{N}]", "")
+    form = F.regexp_replace(F.regexp_replace(name, "[0-9a-z]", "0"), r"[\p{L}\p{N}&&[^0]]", "1")
+    new_plain = permuted(plain, LETTERS_AND_DIGITS, key, F.concat(F.lit("email"), form, others))
+    new_others = permuted(others, OTHER_LETTERS, key, F.concat(F.lit("email"), form))
+    return F.concat(refilled(refilled(form, new_others, "1"), new_plain, "0"), F.lit("@"), host)
 
 
 def address_pseudonym(value: Column, key: str) -> Column:

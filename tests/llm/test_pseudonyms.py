@@ -130,6 +130,24 @@ def test_mail_names_that_differ_in_a_sign_stay_apart(spark):
     assert [re.sub("[a-z0-9]", "x", name) for name, _ in new] == [re.sub("[a-z0-9]", "x", name) for name in names]
 
 
+def test_no_letter_of_a_mail_name_stays(spark):
+    names = ["müller@firma.de", "josé.garcia@correo.es", "info@müller.de", "Ærø@mail.dk", "анна@почта.рф", "muller@firma.de"]
+    for old, new in zip(names, replaced(spark, *names)):
+        (name, host), (new_name, new_host) = old.split("@"), new.split("@")
+        assert host == new_host and len(name) == len(new_name) and name.count(".") == new_name.count(".")
+        same = sum(a == b for a, b in zip(name, new_name)) - name.count(".")
+        assert same <= 1  # by chance, as any letter can become any other or itself
+    letters = "éèüößñçàåøжшλπ"
+    new = replaced(spark, *(f"{a}{b}x@a.org" for a in letters for b in letters))
+    assert len(set(new)) == len(letters) ** 2
+
+
+def test_very_long_texts_and_malformed_values(spark):
+    long = "x@" + "a." * 50_000 + "de"
+    dots, plain, numbers = replaced(spark, long, "word " * 100_000, "1." * 50_000 + " " + "12-" * 50_000)
+    assert dots.endswith("@" + long[2:]) and plain == "word " * 100_000 and len(numbers) == 250_001
+
+
 def test_digits_are_put_back_in_their_places(spark):
     assert spark.range(1).select(refilled(F.lit("(1) 2-3"), F.lit("987"))).first()[0] == "(9) 8-7"
 
