@@ -38,25 +38,37 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One hash per word of a UTF-8 text, in order.  Equal words have equal hashes."""
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``hashes, starts, ends``: one hash per word of a UTF-8 text, in order, and its place in bytes.
+
+    Equal words have equal hashes.
+    """
     found, start = [], 0
     while start < len(text):
         end = min(len(text), start + BLOCK)
         while end < len(text) and not SPACE[text[end]]:  # a block ends where a word does
             end += 1
-        found.append(_block_hashes(np.frombuffer(text, np.uint8, end - start, start)))
+        hashes, starts, ends = _block_words(np.frombuffer(text, np.uint8, end - start, start))
+        found.append((hashes, starts + start, ends + start))
         start = end
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes, starts, ends = map(np.concatenate, zip(*found))
+    return hashes, starts, ends
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """One hash per word of a UTF-8 text, in order.  Equal words have equal hashes."""
+    return word_places(text)[0]
 
 
-def _block_hashes(data: np.ndarray) -> np.ndarray:
+def _block_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(SPACE[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     powers, inverses = _powers(max(2 * BLOCK, 1 << (len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+    return mix((sums[ends] - sums[starts]) * inverses[starts]), starts, ends
 
 
 def plain_words(text: str) -> np.ndarray:
