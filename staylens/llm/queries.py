@@ -11,7 +11,10 @@ from staylens.llm import mixing, packing, quality, sharding
 from staylens.llm.languages import label_languages
 from staylens.llm.licenses import scan_licenses
 from staylens.llm.near_copies import near_copy_classes
+from staylens.llm.phrases import mine_phrases
 from staylens.llm.pseudonyms import pseudonymize
+from staylens.llm.ranking import rank_documents
+from staylens.llm.recompression import remove_shared_passages
 from staylens.llm.repeats import remove_repeats
 from staylens.llm.search import search_documents
 from staylens.sources.tables import read_table
@@ -89,3 +92,20 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     asked = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search_documents(docs, asked)
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words occur together most, compared with how often they occur apart."""
+    return mine_phrases(documents(spark, data_dir))
+
+
+def texts_without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without sequences of 50 words that an earlier document has."""
+    return (remove_shared_passages(documents(spark, data_dir))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return rank_documents(documents(spark, data_dir), items).withColumnRenamed("query_id", "item_id")
