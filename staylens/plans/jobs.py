@@ -4,13 +4,14 @@ catalog archive links, and chain them nightly.
 Store layout (``store`` is a folder every executor can reach)::
 
     <store>/listings/run=<r>/market=<m>/...   clean listings, Parquet, one folder per run
-    <store>/file_log/...                      one row per processed file: path, status, rows_added, run
+    <store>/file_log/...                      one row per processed file: path, status, rows_added, run ...
     <metrics>/<table>_<market>/               published metric tables, replaced on each run
 
 A run first writes its rows into a folder of its own and then logs its files in
 one file of the log.  Readers see only runs that the log names, so a run counts
 whole or not at all: after a stop at any point, the next run finds the same
 files not logged and loads them again, and the rows left behind are never read.
+An entry can replace a file's rows of earlier runs (``replaces``), which readers then skip.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ from staylens.session import build_session, checkpoint, fresh_dir, use_utc
 LISTINGS = "listings"
 FILE_LOG = "file_log"
 CORRUPT_GZIP = "corrupt_gzip"
-FILE_LOG_SCHEMA = "path string, status string, rows_added bigint, processed_at timestamp, run string"
+FILE_LOG_SCHEMA = ("path string, status string, rows_added bigint, processed_at timestamp, run string, "
+                   "byte_length bigint, modified_at timestamp, fingerprint string, replaces array<string>")
+#: What the log keeps of a file to tell later whether it has changed, and the runs whose rows it replaces.
+FILE_FACTS = ["byte_length", "modified_at", "fingerprint", "replaces"]
 METRIC_TABLES = ("average_price_trend", "seasonality",
                  "result_rental_type_distribution", "result_room_type_distribution")
 
@@ -45,19 +49,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_listings(spark: SparkSession, store: str, market: str | None = None,
-                  columns: list[str] | None = None) -> DataFrame:
-    """Stored clean listings of one market (or all), with only ``columns``.
+                  columns: list[str] | None = None, runs: list[str] | None = None) -> DataFrame:
+    """Stored clean listings of one market (or all), with only ``columns``, and of all ``runs`` or some.
 
-    The market filter prunes partitions and the projection prunes Parquet
+    The market and run filters prune partitions and the projection prunes Parquet
     columns, so only the asked-for data is read.
     """
     use_utc(spark)
     path = f"{store}/{LISTINGS}"
     if not _exists(spark, path):
         return spark.createDataFrame([], _clean_schema()).select(*(columns or cleaning.CLEAN_COLUMNS))
-    complete = read_file_log(spark, store).select("run").distinct()
-    df = (spark.read.schema(f"{_clean_schema()}, run string").parquet(path)
-          .join(bounded_broadcast(complete), "run", "left_semi"))
+    log = read_file_log(spark, store)
+    df = spark.read.schema(f"{_clean_schema()}, run string").parquet(path)
+    if runs is not None:
+        df = df.where(F.col("run").isin(runs))
+    df = df.join(bounded_broadcast(log.select("run").distinct()), "run", "left_semi")
+    replaced = replaced_entries(log)
+    if not replaced.isEmpty():
+        df = df.join(bounded_broadcast(replaced.withColumnRenamed("path", "source_file")), ["source_file", "run"], "left_anti")
     if market is not None:
         df = df.where(F.col("market") == market)
     return df.select(*(columns or cleaning.CLEAN_COLUMNS))
@@ -73,9 +82,10 @@ def _clean_schema() -> str:
 def write_listings(clean: DataFrame, store: str, outcome: DataFrame | None = None) -> DataFrame:
     """Append clean listings to the store as one run, partitioned by market.
 
-    ``outcome`` has one row per processed file (``path``, and ``reason`` where it
-    was rejected); without it, the files of the rows count as loaded.  Returns
-    the rows added to the file log, which make the run visible to readers.
+    ``outcome`` has one row per processed file (``path``, ``reason`` where it
+    was rejected, and any of ``FILE_FACTS``); without it, the files of the rows
+    count as loaded.  Returns the rows added to the file log, which make the run
+    visible to readers.
 
     Rows are range-partitioned on (market, zipcode, id) before the write:
     each task then writes one contiguous slice, so the file count follows the
@@ -98,13 +108,19 @@ def write_listings(clean: DataFrame, store: str, outcome: DataFrame | None = Non
                .select("path", F.coalesce(F.col("reason"), F.lit("loaded")).alias("status"),
                        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows_added"),
                        F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("processed_at"),
-                       F.lit(run).alias("run"))
+                       F.lit(run).alias("run"), *_file_facts(outcome))
                .transform(checkpoint))
     # A single file appears in the log at once or not at all.
     entries.coalesce(1).write.mode("append").parquet(f"{store}/{FILE_LOG}")
     return entries
 
 
+def _file_facts(rows: DataFrame) -> list[Column]:
+    """The log's columns about files, null where ``rows`` lack them."""
+    kinds = dict(part.strip().split(" ") for part in FILE_LOG_SCHEMA.split(","))
+    return [(F.col(name) if name in rows.columns else F.lit(None)).cast(kinds[name]).alias(name) for name in FILE_FACTS]
+
+
 def write_listings_jdbc(clean: DataFrame, url: str, market: str, properties: dict) -> None:
     """Append clean listings to table ``listing_<market>``; a failed write raises."""
     clean.select(*cleaning.CLEAN_COLUMNS).write.jdbc(url, f"listing_{market}", "append", properties)
@@ -136,6 +152,17 @@ def read_file_log(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(FILE_LOG_SCHEMA).parquet(path)
 
 
+def replaced_entries(log: DataFrame) -> DataFrame:
+    """``path, run`` of log entries whose rows a later entry replaces."""
+    return log.select("path", F.explode("replaces").alias("run")).distinct()
+
+
+def current_files(spark: SparkSession, store: str) -> DataFrame:
+    """The log's entries that count: those of complete runs that no later entry replaces."""
+    log = read_file_log(spark, store)
+    return log.join(replaced_entries(log), ["path", "run"], "left_anti")
+
+
 def processed_paths(spark: SparkSession, store: str) -> DataFrame:
     """Files that a complete run has loaded or rejected."""
     return read_file_log(spark, store).select("path").distinct()
@@ -192,17 +219,53 @@ def clean_snapshots(spark: SparkSession, root: str, store: str, market: str | No
 
 
 def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame) -> DataFrame:
-    """Clean the listing files of ``todo`` (``path``, ``market``) into the store and log them."""
+    """Clean the listing files of ``todo`` (``path``, ``market``, any of ``FILE_FACTS``) into the store and log them.
+
+    Fingerprints are taken first: a file that changes while it is read is found by the
+    next correction.
+    """
     if todo.limit(1).count() == 0:
         return spark.createDataFrame([], "path string, status string, rows_added bigint")
+    if "fingerprint" not in todo.columns:
+        todo = todo.join(snapshots.fingerprints(spark, root, todo), "path", "left")
+    todo = todo.transform(checkpoint)
     staging = fresh_dir(spark, "staged-records")
     try:
-        clean, outcome = load_files(spark, root, todo, staging)
+        clean, outcome = load_files(spark, root, todo.select("path", "market"), staging)
+        outcome = outcome.join(todo.select("path", *(name for name in FILE_FACTS if name in todo.columns)), "path", "left")
         return write_listings(clean, store, outcome).select("path", "status", "rows_added")
     finally:
         _remove_own_dir(staging)
 
 
+def correct_snapshots(spark: SparkSession, root: str, store: str, market: str | None = None) -> DataFrame:
+    """Replace the stored rows of listing files whose content has changed since they were loaded.
+
+    A file whose size and time are as logged is not opened; of the others the content's
+    fingerprint decides.  Changed files are cleaned, and accepted or rejected, anew.  Their
+    rows count, and their former rows stop counting, with one entry of the file log: a
+    run stopped at any point leaves every file with the rows of one version.
+
+    Returns ``path, rows_before, rows_after, status`` for every file of the store.
+    """
+    use_utc(spark)
+    before = (current_files(spark, store).groupBy("path")
+              .agg(F.sum("rows_added").alias("rows_before"), F.collect_set("run").alias("replaces"),
+                   F.max(F.struct("processed_at", "byte_length", "modified_at", "fingerprint")).alias("logged"))
+              .transform(checkpoint))
+    listed = snapshots.listing_files(snapshots.list_archive(spark, root, market)).dropDuplicates(["path"])
+    same_facts = (F.col("byte_length").eqNullSafe(F.col("logged.byte_length"))
+                  & F.col("modified_at").eqNullSafe(F.col("logged.modified_at")))
+    suspects = listed.join(before, "path").where(~same_facts).transform(checkpoint)
+    changed = (suspects.join(snapshots.fingerprints(spark, root, suspects), "path")
+               .where(~F.col("fingerprint").eqNullSafe(F.col("logged.fingerprint")))
+               .select("path", "market", *FILE_FACTS))
+    ingest_files(spark, root, store, changed.transform(checkpoint))
+    after = current_files(spark, store).groupBy("path").agg(
+        F.sum("rows_added").alias("rows_after"), F.max_by("status", "processed_at").alias("status"))
+    return before.join(after, "path").select("path", "rows_before", "rows_after", "status")
+
+
 def _remove_own_dir(path: str) -> None:
     """Delete a staging folder this run created (and nothing else)."""
     filesystem, base = snapshots._filesystem(path)
@@ -370,9 +433,9 @@ def _version_numbers(spark: SparkSession, versions_root: str) -> list[int]:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``python -m staylens.plans.jobs <clean|metrics|nightly> ...``."""
+    """Command line: ``python -m staylens.plans.jobs <clean|correct|metrics|nightly> ...``."""
     parser = argparse.ArgumentParser(prog="staylens-jobs")
-    parser.add_argument("job", choices=["clean", "metrics", "nightly"])
+    parser.add_argument("job", choices=["clean", "correct", "metrics", "nightly"])
     parser.add_argument("--root", help="storage root holding archive/<market>/ folders")
     parser.add_argument("--store", required=True, help="listings store folder")
     parser.add_argument("--out", help="folder for published tables")
@@ -382,6 +445,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.job == "clean":
         clean_snapshots(spark, args.root, args.store, args.market).show(truncate=False)
+    elif args.job == "correct":
+        corrected = correct_snapshots(spark, args.root, args.store, args.market)
+        corrected.where("rows_before <> rows_after").show(truncate=False)
     elif args.job == "metrics":
         metrics_job(spark, args.store, args.out, args.market).show(truncate=False)
     else:

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylens.operators import cleaning
 from staylens.plans import jobs
 from staylens.plans import listing_queries as lq
+from staylens.plans.metric_updates import update_metrics
 from staylens.plans.lookup_queries import METRIC_COLUMNS
 from staylens.session import fresh_dir, materialize
-from staylens.sources.tables import INDEX_PAGES, read_table
+from staylens.sources.tables import INDEX_PAGES, SNAPSHOT_FILES, SNAPSHOT_ROWS, read_table
 
 
 def _stored(spark: SparkSession, data_dir: str) -> str:
@@ -45,6 +47,21 @@ def metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.metrics_job(spark, _stored(spark, data_dir), fresh_dir(spark, "metrics"))
 
 
+def metrics_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each market's last snapshot changes in the published metrics, all earlier ones being counted already."""
+    files, rows = read_table(spark, data_dir, SNAPSHOT_FILES), read_table(spark, data_dir, SNAPSHOT_ROWS)
+    manifest = cleaning.table_manifest(files)
+    accepted = cleaning.file_verdicts(manifest, cleaning.table_records(files, rows)).where("reason IS NULL")
+    newest = materialize(accepted.groupBy(cleaning.market_of(F.col("source_file")).alias("market"))
+                         .agg(F.max("source_file").alias("source_file")).select("source_file"), "newest-files")
+    clean = materialize(lq.clean(spark, data_dir), "update-listings")
+    store, out = fresh_dir(spark, "listings-store"), fresh_dir(spark, "metrics")
+    jobs.write_listings(clean.join(newest, "source_file", "left_anti"), store)
+    update_metrics(spark, store, out)
+    jobs.write_listings(clean.join(newest, "source_file", "left_semi"), store)
+    return update_metrics(spark, store, out)
+
+
 def snapshot_fetch_job(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """The catalog of archives to fetch, written as a table and read back."""
     pages = read_table(spark, data_dir, INDEX_PAGES)

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import hashlib
 import io
 import os
 import re
@@ -207,6 +208,27 @@ def check_gzip(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     return _spread(gz, spark).mapInPandas(check, GZIP_CHECK_SCHEMA)
 
 
+def fingerprints(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """``path, fingerprint``: a hash of each file's bytes, read on the executors in 1 MiB chunks; NULL if it can't be read."""
+    def read(batches):
+        filesystem, base = _filesystem(root)
+        for batch in batches:
+            found = []
+            for rel in batch["path"]:
+                digest = hashlib.blake2b(digest_size=16)
+                try:
+                    with filesystem.open_input_stream(f"{base}/{rel}", compression=None) as raw:
+                        while chunk := raw.read(_CHUNK):
+                            digest.update(chunk)
+                    found.append(digest.hexdigest())
+                except OSError:
+                    found.append(None)
+            yield pd.DataFrame({"path": batch["path"], "fingerprint": pd.array(found, dtype="object")})
+
+    ship_package(spark)
+    return _spread(files.select("path"), spark).mapInPandas(read, "path string, fingerprint string")
+
+
 def _unique_names(header: list[str]) -> list[str]:
     """Column names that differ even when case is ignored, as Spark requires."""
     seen: dict[str, int] = {}
