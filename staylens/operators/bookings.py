@@ -151,13 +151,19 @@ def encode_bookings(log: DataFrame, sent_at: Column | None = None) -> DataFrame:
     """Messages ``zipcode,price,send time`` from log lines ``time,zipcode,listing,price``.
 
     Lines with fewer than four fields (after a trailing carriage return is
-    removed) give no message; see :func:`short_log_lines`.
+    removed) give no message; see :func:`short_log_lines`.  A column ``line`` is kept.
     """
     sent = F.current_timestamp() if sent_at is None else sent_at
     fields = F.split(F.regexp_replace("value", r"\r\z", ""), ",")
     return (log.where(F.size(fields) >= 4)
             .select(F.concat_ws(",", F.get(fields, 1), F.get(fields, 3),
-                                F.date_format(sent, SEND_TIME_FORMAT)).alias("value")))
+                                F.date_format(sent, SEND_TIME_FORMAT)).alias("value"),
+                    *([F.col("line")] if "line" in log.columns else [])))
+
+
+def numbered_lines(log: DataFrame) -> DataFrame:
+    """A log read from Parquet files, with each line's place in it as ``line``: file, then row."""
+    return log.select("*", F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("line"))
 
 
 def short_log_lines(log: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.bookings import numbered_lines
 from staylens.plans import jobs
 from staylens.session import fresh_dir
 from staylens.sources.tables import BOOKING_LOG, BOOKING_MESSAGES, read_table
@@ -46,11 +47,11 @@ def booking_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_price_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly windows kept by the stream (run and restart)."""
+    """Hourly windows, finalized and still open (run and restart)."""
     work = fresh_dir(spark, "booking-windows")
     _run_twice(lambda: streams.start_price_windows(
         replay_topic(spark, data_dir), f"{work}/windows", f"{work}/checkpoint", available_now=True))
-    return streams.read_price_windows(spark, f"{work}/windows")
+    return streams.read_price_windows(spark, f"{work}/windows", f"{work}/checkpoint")
 
 
 def booking_feed_stream(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -63,14 +64,15 @@ def booking_feed_stream(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def booking_replay_job(spark: SparkSession, data_dir: str,
                        sent_at: dt.datetime | None = None) -> DataFrame:
-    """Encode the booking log and publish it to a topic folder; the topic's values.
+    """Encode the booking log and publish it to a topic folder in log order; the topic's values.
 
     Lines too short for a message are written to a table of rejects beside it.
     """
     work = fresh_dir(spark, "booking-replay")
     topic = f"{work}/topic"
     sent = F.lit(sent_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)).cast("timestamp")
-    messages = jobs.encode_log(read_table(spark, data_dir, BOOKING_LOG), f"{work}/rejects", sent)
+    log = numbered_lines(read_table(spark, data_dir, BOOKING_LOG))
+    messages = jobs.encode_log(log, f"{work}/rejects", sent)
     streams.publish_bookings(messages, "parquet", path=topic)
     return spark.read.parquet(topic).select(F.col("value").cast("string").alias("value"))
 

@@ -71,7 +71,7 @@ def test_windows_count_late_rows_within_a_day(spark):
                                          f"{folder}/part=*", schema)
     streams.start_price_windows(stream, f"{work}/win", f"{work}/cw", available_now=True).awaitTermination()
     got = {(r["window_start"], r["bookings"], r["avg_price"])
-           for r in streams.read_price_windows(spark, f"{work}/win").collect()}
+           for r in streams.read_price_windows(spark, f"{work}/win", f"{work}/cw").collect()}
     assert (dt.datetime(2019, 2, 10, 12), 2, 150.0) in got
     assert (dt.datetime(2019, 2, 10, 16), 1, 300.0) in got
     assert (dt.datetime(2019, 2, 9, 20), 1, 50.0) in got
@@ -110,11 +110,51 @@ def test_finalized_windows_are_appended_once_closed(spark):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/part={i}")
     stream = streams.read_booking_stream(spark, "parquet", {"maxFilesPerTrigger": 1},
                                          f"{folder}/part=*", schema)
-    streams.start_price_windows(stream, f"{work}/win", f"{work}/cw", available_now=True,
-                                finalized_only=True).awaitTermination()
+    streams.start_price_windows(stream, f"{work}/win", f"{work}/cw", available_now=True).awaitTermination()
     got = [(r["window_start"], r["bookings"], r["avg_price"])
            for r in streams.read_finalized_windows(spark, f"{work}/win").collect()]
     assert got == [(dt.datetime(2019, 2, 8, 9), 2, 200.0)]
+    still_open = [tuple(r) for r in streams.open_price_windows(spark, f"{work}/cw").collect()]
+    assert still_open == [("94110", dt.datetime(2019, 2, 10, 12), dt.datetime(2019, 2, 10, 13), 1, 200.0)]
+
+
+def test_feed_writes_only_zipcodes_whose_oldest_bookings_change(spark):
+    import datetime as dt
+
+    folder, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    now = dt.datetime(2019, 2, 10, 12, 0, 0)
+    # made-up messages: the second file has a later booking for one zipcode and an earlier one for another
+    waves = [[b"94110,100,2019-02-08 09:00:00", b"94110,90,2019-02-08 09:00:00", b"02134,50,2019-02-08 10:00:00"],
+             [b"94110,300,2019-02-09 09:00:00", b"02134,60,2019-02-07 10:00:00"]]
+    for wave, values in enumerate(waves):
+        rows = [(0, 10 * wave + i, now, None, value) for i, value in enumerate(values)]
+        spark.createDataFrame(rows, "partition int, offset bigint, timestamp timestamp, key binary, value binary") \
+            .coalesce(1).write.parquet(f"{folder}/part={wave}")
+        for _ in range(2):  # a restart without new messages
+            stream = streams.read_booking_stream(spark, "parquet", {"maxFilesPerTrigger": 1}, f"{folder}/part=*",
+                                                 "partition int, offset bigint, timestamp timestamp, key binary, value binary")
+            streams.start_feed_stream(stream, f"{work}/feed", f"{work}/c", 2, available_now=True).awaitTermination()
+    written = sorted((r["batch_id"], r["zipcode"]) for r in spark.read.parquet(f"{work}/feed").distinct().collect())
+    assert written == [(0, "02134"), (0, "94110"), (0, "94110"), (1, "02134"), (1, "02134")]
+    feed = sorted((r["zipcode"], r["position"], int(r["price"])) for r in streams.read_feed(spark, f"{work}/feed", 2).collect())
+    assert feed == [("02134", 1, 60), ("02134", 2, 50), ("94110", 1, 90), ("94110", 2, 100)]
+
+
+def test_replay_keeps_log_order_in_every_partition(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    lines = [(f"2018-01-01 10:00:00,94110,{i},{i}",) for i in range(500)]
+    spark.createDataFrame(lines, "value string").coalesce(1).write.parquet(f"{work}/log")
+    log = bookings.numbered_lines(spark.read.parquet(f"{work}/log")).repartition(7)  # tasks hold lines in any order
+    streams.publish_bookings(bookings.encode_bookings(log), "parquet", path=f"{work}/topic", partitions=3)
+    topic = spark.read.parquet(f"{work}/topic").select(
+        "partition", "_metadata.file_path", "_metadata.row_index", F.split(F.col("value").cast("string"), ",")[1].cast("int").alias("n"))
+    sent = {}
+    for row in topic.orderBy("file_path", "row_index").collect():
+        sent.setdefault(row["partition"], []).append((row["file_path"], row["n"]))
+    assert sorted(sent) == [0, 1, 2] and sum(map(len, sent.values())) == 500
+    for messages in sent.values():
+        assert len({path for path, _ in messages}) == 1  # one task sends a partition
+        assert [n for _, n in messages] == sorted(n for _, n in messages)
 
 
 def test_snapshot_stream_rejects_empty_files_it_lands_with(spark):
