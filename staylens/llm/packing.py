@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.numbering import number_rows
-from staylens.llm.workers import prepare_workers
+from staylens.llm.workers import begin_task, end_task, prepare_workers
 from staylens.session import materialize
 
-#: Words whose ids a Python worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 200_000
+#: A Python worker remembers the ids of this many words, and of as many from before those.
+REMEMBERED_WORDS = 100_000
 PUNCTUATION = b".,;:!?*$%&#"
 PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -55,6 +55,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.characters = byte_characters()
+        self.earlier: dict[bytes, bytes] = {}
         self.numbers = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def of_text(self, text: bytes) -> bytes:
@@ -63,8 +64,13 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, words))
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= REMEMBERED_WORDS:  # common words come back from the earlier ones when next met
+            self.earlier = dict(self)
             self.clear()
+        ids = self[word] = self.earlier.get(word) or self.tokenized(word)
+        return ids
+
+    def tokenized(self, word: bytes) -> bytes:
         stem = word.rstrip(PUNCTUATION)
         letters = stem.decode()
         # Latin letters are left alone by Unicode normalisation and have simple lower case.
@@ -77,13 +83,12 @@ class WordIds(dict):
         else:
             found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
             ids = b"".join([self.numbers[i] for i in found])
-        self[word] = ids
         return ids
 
 
 @lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
-    """One memory of words per Python worker, kept from task to task."""
+    """One memory of words per Python worker, kept from task to task until the worker is idle."""
     return WordIds(definition)
 
 
@@ -100,6 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
         definition = spark.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_task()
         known = word_ids(definition.value)
         for batch in batches:
             rows = []
@@ -112,6 +118,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
             columns = list(zip(*rows)) or [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds.values())],
                                              names=list(kinds))
+        end_task(word_ids.cache_clear)
 
     kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
     kinds |= {"ids": pa.list_(pa.int32())} if with_ids else {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from rows import ODD_ROWS, no_documents, odd_documents
 from tokenizers import Tokenizer
 
+from staylens.llm import workers
 from staylens.llm.packing import word_ids, pack_documents, plan_sequences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -89,3 +91,14 @@ def test_the_plan_places_each_length_as_best_fit_over_single_pieces_does(lengths
         assert all(a + n == b for (a, n), (b, _) in zip(found, found[1:]))
         assert found[0][0] == 0 and sum(found[-1]) <= 30
     assert len(places) == best_fit(lengths, 30)
+
+
+def test_an_idle_worker_gives_up_what_it_kept(monkeypatch):
+    given_up = []
+    monkeypatch.setattr(workers, "IDLE_SECONDS", 0.1)
+    workers.end_task(lambda: given_up.append("first"))
+    workers.begin_task()
+    time.sleep(0.3)
+    workers.end_task(lambda: given_up.append("second"))
+    time.sleep(0.5)
+    assert given_up == ["second"]
