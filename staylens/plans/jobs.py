@@ -34,9 +34,10 @@ LISTINGS = "listings"
 FILE_LOG = "file_log"
 CORRUPT_GZIP = "corrupt_gzip"
 FILE_LOG_SCHEMA = ("path string, status string, rows_added bigint, processed_at timestamp, run string, "
-                   "byte_length bigint, modified_at timestamp, fingerprint string, replaces array<string>")
-#: What the log keeps of a file to tell later whether it has changed, and the runs whose rows it replaces.
-FILE_FACTS = ["byte_length", "modified_at", "fingerprint", "replaces"]
+                   "byte_length bigint, modified_at timestamp, fingerprint string, replaces array<string>, loaded_by string")
+#: What the log keeps of a file to tell later whether it has changed, the runs whose rows it replaces, and
+#: the run that cleaned it (null: this one), which stays the same when rows are only moved.
+FILE_FACTS = ["byte_length", "modified_at", "fingerprint", "replaces", "loaded_by"]
 METRIC_TABLES = ("average_price_trend", "seasonality",
                  "result_rental_type_distribution", "result_room_type_distribution")
 
@@ -55,23 +56,34 @@ def read_listings(spark: SparkSession, store: str, market: str | None = None,
     The market and run filters prune partitions and the projection prunes Parquet
     columns, so only the asked-for data is read.
     """
-    use_utc(spark)
-    path = f"{store}/{LISTINGS}"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], _clean_schema()).select(*(columns or cleaning.CLEAN_COLUMNS))
-    log = read_file_log(spark, store)
-    df = spark.read.schema(f"{_clean_schema()}, run string").parquet(path)
-    if runs is not None:
-        df = df.where(F.col("run").isin(runs))
-    df = df.join(bounded_broadcast(log.select("run").distinct()), "run", "left_semi")
-    replaced = replaced_entries(log)
-    if not replaced.isEmpty():
-        df = df.join(bounded_broadcast(replaced.withColumnRenamed("path", "source_file")), ["source_file", "run"], "left_anti")
+    df = _stored_rows(spark, store, runs)
     if market is not None:
         df = df.where(F.col("market") == market)
     return df.select(*(columns or cleaning.CLEAN_COLUMNS))
 
 
+def _stored_rows(spark: SparkSession, store: str, runs: list[str] | None = None) -> DataFrame:
+    """The store's rows that count, with their ``run``, ``data_file`` and ``file_size``.
+
+    Only folders of runs that still have rows are opened: one name for each load
+    since the last compaction.
+    """
+    use_utc(spark)
+    log = read_file_log(spark, store)
+    live = {row["run"] for row in _without_replaced(log).where("rows_added > 0").select("run").distinct().collect()}
+    live = sorted(live if runs is None else live.intersection(runs))
+    schema = f"{_clean_schema()}, run string"
+    if not live:
+        return spark.createDataFrame([], f"{schema}, data_file string, file_size bigint")
+    path = f"{store}/{LISTINGS}"
+    df = (spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/run={run}" for run in live))
+          .select("*", F.col("_metadata.file_path").alias("data_file"), F.col("_metadata.file_size").alias("file_size")))
+    replaced = replaced_entries(log).where(F.col("run").isin(live)).withColumnRenamed("path", "source_file")
+    if replaced.isEmpty():
+        return df
+    return df.join(bounded_broadcast(replaced), ["source_file", "run"], "left_anti")
+
+
 def _clean_schema() -> str:
     return ("id bigint, timestamp timestamp, name string, listing_url string, city string, "
             "zipcode int, price decimal(12,2), property_type string, bedrooms int, "
@@ -79,7 +91,8 @@ def _clean_schema() -> str:
             "reviews_per_month double, month int, date date, market string, source_file string")
 
 
-def write_listings(clean: DataFrame, store: str, outcome: DataFrame | None = None) -> DataFrame:
+def write_listings(clean: DataFrame, store: str, outcome: DataFrame | None = None,
+                   keep_partitions: bool = False) -> DataFrame:
     """Append clean listings to the store as one run, partitioned by market.
 
     ``outcome`` has one row per processed file (``path``, ``reason`` where it
@@ -92,13 +105,14 @@ def write_listings(clean: DataFrame, store: str, outcome: DataFrame | None = Non
     data size (adaptive execution sizes the partitions) rather than tasks times
     markets, and a market or zipcode holding a large share of the rows is
     spread over many tasks.  Files are sorted by zipcode, so a zipcode filter
-    skips row groups by their statistics.
+    skips row groups by their statistics.  With ``keep_partitions`` every partition
+    of ``clean`` writes one file for each of its markets.
     """
     spark, run = clean.sparkSession, uuid.uuid4().hex
     folder = f"{store}/{LISTINGS}/run={run}"
-    laid_out = (clean.select(*cleaning.CLEAN_COLUMNS)
-                .repartitionByRange("market", "zipcode", "id")
-                .sortWithinPartitions("market", "zipcode"))
+    rows = clean.select(*cleaning.CLEAN_COLUMNS)
+    laid_out = rows if keep_partitions else rows.repartitionByRange("market", "zipcode", "id")
+    laid_out = laid_out.sortWithinPartitions("market", "zipcode")
     laid_out.write.partitionBy("market").parquet(folder)
     added = (spark.read.schema(_clean_schema()).parquet(folder)
              .groupBy(F.col("source_file").alias("path")).agg(F.count(F.lit(1)).alias("n")))
@@ -109,6 +123,7 @@ def write_listings(clean: DataFrame, store: str, outcome: DataFrame | None = Non
                        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows_added"),
                        F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("processed_at"),
                        F.lit(run).alias("run"), *_file_facts(outcome))
+               .withColumn("loaded_by", F.coalesce("loaded_by", "run"))
                .transform(checkpoint))
     # A single file appears in the log at once or not at all.
     entries.coalesce(1).write.mode("append").parquet(f"{store}/{FILE_LOG}")
@@ -159,7 +174,10 @@ def replaced_entries(log: DataFrame) -> DataFrame:
 
 def current_files(spark: SparkSession, store: str) -> DataFrame:
     """The log's entries that count: those of complete runs that no later entry replaces."""
-    log = read_file_log(spark, store)
+    return _without_replaced(read_file_log(spark, store))
+
+
+def _without_replaced(log: DataFrame) -> DataFrame:
     return log.join(replaced_entries(log), ["path", "run"], "left_anti")
 
 
@@ -174,8 +192,8 @@ def load_files(spark: SparkSession, root: str, todo: DataFrame,
 
     Returns ``(clean, outcome)``: the clean rows, and one row per file with
     ``path`` and ``reason`` (NULL when accepted).  With ``staging``, the
-    scanned records are first written there as Parquet, so the multi-line CSV
-    is parsed once and the per-file verdict pass reads two columns.
+    scanned records are first written there as Parquet, some files at a time, so
+    the multi-line CSV is parsed once and the per-file verdict pass reads two columns.
     """
     headers = snapshots.read_headers(spark, root, todo)
     gz = snapshots.check_gzip(spark, root, todo).select("path", F.col("ok").alias("gzip_ok"))
@@ -184,11 +202,11 @@ def load_files(spark: SparkSession, root: str, todo: DataFrame,
              .withColumn("corrupt", F.coalesce(~F.col("gzip_ok"), F.lit(False)))
              .transform(checkpoint))
     readable = files.where(~F.col("corrupt") & ~cleaning.lacks_listing_columns(F.col("header")))
-    raw = (snapshots.scan_layouts(spark, root, readable.select("path", "header"), cleaning.LISTING_COLUMNS)
-           .withColumn("market", cleaning.market_of(F.col("source_file"))))
-    if staging is not None:
-        raw.write.mode("overwrite").parquet(staging)
-        raw = spark.read.schema(raw.schema).parquet(staging)
+    if staging is None:
+        raw = snapshots.scan_layouts(spark, root, readable.select("path", "header"), cleaning.LISTING_COLUMNS)
+    else:
+        raw = snapshots.stage_records(spark, root, readable, cleaning.LISTING_COLUMNS, staging)
+    raw = raw.withColumn("market", cleaning.market_of(F.col("source_file")))
     manifest = files.where(~F.col("corrupt")).select(F.col("path").alias("source_file"), "header")
     verdicts = cleaning.file_verdicts(manifest, raw).transform(checkpoint)
     rejected = verdicts.where(F.col("reason").isNotNull()).select("source_file")
@@ -228,10 +246,12 @@ def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame) ->
         return spark.createDataFrame([], "path string, status string, rows_added bigint")
     if "fingerprint" not in todo.columns:
         todo = todo.join(snapshots.fingerprints(spark, root, todo), "path", "left")
+    if "byte_length" not in todo.columns:
+        todo = todo.withColumn("byte_length", F.lit(None).cast("bigint"))
     todo = todo.transform(checkpoint)
     staging = fresh_dir(spark, "staged-records")
     try:
-        clean, outcome = load_files(spark, root, todo.select("path", "market"), staging)
+        clean, outcome = load_files(spark, root, todo.select("path", "market", "byte_length"), staging)
         outcome = outcome.join(todo.select("path", *(name for name in FILE_FACTS if name in todo.columns)), "path", "left")
         return write_listings(clean, store, outcome).select("path", "status", "rows_added")
     finally:
@@ -259,13 +279,57 @@ def correct_snapshots(spark: SparkSession, root: str, store: str, market: str |
     suspects = listed.join(before, "path").where(~same_facts).transform(checkpoint)
     changed = (suspects.join(snapshots.fingerprints(spark, root, suspects), "path")
                .where(~F.col("fingerprint").eqNullSafe(F.col("logged.fingerprint")))
-               .select("path", "market", *FILE_FACTS))
+               .select("path", "market", "byte_length", "modified_at", "fingerprint", "replaces"))
     ingest_files(spark, root, store, changed.transform(checkpoint))
     after = current_files(spark, store).groupBy("path").agg(
         F.sum("rows_added").alias("rows_after"), F.max_by("status", "processed_at").alias("status"))
     return before.join(after, "path").select("path", "rows_before", "rows_after", "status")
 
 
+def stored_files(spark: SparkSession, store: str) -> DataFrame:
+    """``market, run, data_file, file_size, rows`` for every data file that readers of the store use."""
+    return (_stored_rows(spark, store).groupBy("market", "run", "data_file")
+            .agg(F.max("file_size").alias("file_size"), F.count(F.lit(1)).alias("rows")))
+
+
+def compact_store(spark: SparkSession, store: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite the store's small data files as few large ones.
+
+    Of each market, the runs with files under half of ``target_bytes`` are written anew as
+    files of about that size or more; runs with large files are left alone, so
+    regular compactions don't rewrite the whole history.  One entry of the file log switches readers
+    over.  They see the same rows at any time, and loaded files stay known.
+
+    Returns ``market, rows, files_before, files_after``.
+    """
+    before = stored_files(spark, store).transform(checkpoint)
+    small = before.where(F.col("file_size") < target_bytes // 2)
+    crowded = small.groupBy("market").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("market")
+    moved = (before.join(small.select("market", "run").distinct(), ["market", "run"], "left_semi")
+             .join(crowded, "market", "left_semi"))
+    # Many small files take more room than the same rows in a large one.
+    parts = (moved.groupBy("market").agg(F.greatest(F.lit(1), F.floor(F.sum("file_size") / (1.5 * target_bytes))).alias("parts"))
+             .transform(checkpoint))
+    total = parts.agg(F.sum("parts")).first()[0]
+    if total:
+        runs = moved.select("market", "run").distinct().transform(checkpoint)
+        rows = (_stored_rows(spark, store).join(bounded_broadcast(runs), ["market", "run"], "left_semi")
+                .join(bounded_broadcast(parts), "market")
+                .repartition(int(total), "market", F.pmod(F.xxhash64("zipcode", "id"), "parts")))
+        entries = (current_files(spark, store).where("rows_added > 0").withColumn("market", cleaning.market_of(F.col("path")))
+                   .join(runs, ["market", "run"], "left_semi").groupBy("path")
+                   .agg(F.lit(None).cast("string").alias("reason"), F.collect_set("run").alias("replaces"),
+                        *(F.max_by(name, "processed_at").alias(name) for name in FILE_FACTS if name != "replaces")))
+        write_listings(rows, store, entries.transform(checkpoint), keep_partitions=True)
+
+    def per_market(files: DataFrame, name: str) -> DataFrame:
+        return files.groupBy("market").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias(name))
+
+    after = per_market(stored_files(spark, store), "files_after")
+    return (after.join(per_market(before, "files_before").drop("rows"), "market")
+            .select("market", "rows", "files_before", "files_after"))
+
+
 def _remove_own_dir(path: str) -> None:
     """Delete a staging folder this run created (and nothing else)."""
     filesystem, base = snapshots._filesystem(path)
@@ -433,9 +497,9 @@ def _version_numbers(spark: SparkSession, versions_root: str) -> list[int]:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``python -m staylens.plans.jobs <clean|correct|metrics|nightly> ...``."""
+    """Command line: ``python -m staylens.plans.jobs <clean|correct|compact|metrics|nightly> ...``."""
     parser = argparse.ArgumentParser(prog="staylens-jobs")
-    parser.add_argument("job", choices=["clean", "correct", "metrics", "nightly"])
+    parser.add_argument("job", choices=["clean", "correct", "compact", "metrics", "nightly"])
     parser.add_argument("--root", help="storage root holding archive/<market>/ folders")
     parser.add_argument("--store", required=True, help="listings store folder")
     parser.add_argument("--out", help="folder for published tables")
@@ -448,6 +512,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "correct":
         corrected = correct_snapshots(spark, args.root, args.store, args.market)
         corrected.where("rows_before <> rows_after").show(truncate=False)
+    elif args.job == "compact":
+        compact_store(spark, args.store).show(truncate=False)
     elif args.job == "metrics":
         metrics_job(spark, args.store, args.out, args.market).show(truncate=False)
     else:

@@ -20,14 +20,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.sizing import bounded_broadcast
 from staylens.plans import jobs
+from staylens.session import checkpoint
 
 #: Metrics that are mean prices, and metrics that count listings, with what they group by beside the zipcode.
 MEANS = {"price_trend": "timestamp", "seasonality": "month"}
 MIXES = {"property_type_mix": "property_type", "bedroom_mix": "bedrooms"}
 KINDS = {"timestamp": "timestamp", "month": "int", "property_type": "string", "bedrooms": "int"}
 CHANGES = "metric string, zipcode int, bucket string, old_value double, new_value double"
-RUNS = "path string, run string, since int"
+RUNS = "path string, loaded_by string, since int"
 
 
 def mean_update(former: DataFrame, fresh: DataFrame, bucket: str) -> DataFrame:
@@ -115,20 +117,22 @@ def update_metrics(spark: SparkSession, store: str, out: str) -> DataFrame:
     versions, begun = _complete_versions(spark, out), jobs._version_numbers(spark, root)
     number = begun[-1] + 1 if begun else 1
     folder = jobs._version(root, number)
-    current = jobs.current_files(spark, store).select("path", "run")
+    current = jobs.current_files(spark, store).select("path", "loaded_by", "run").transform(checkpoint)
     counted = _read(spark, versions[-1:], "runs", RUNS)
-    if counted.join(current, ["path", "run"], "left_anti").isEmpty():
+    if counted.join(current, ["path", "loaded_by"], "left_anti").isEmpty():
         since = (counted.agg(F.min("since")).first()[0] or number)
         versions = [version for version in versions if version >= jobs._version(root, since)]
     else:
         since, versions, counted = number, [], counted.limit(0)
-    new = current.join(counted, ["path", "run"], "left_anti")
+    new = current.join(counted, ["path", "loaded_by"], "left_anti").transform(checkpoint)
     # One name for each load since the last update.
     runs = [row["run"] for row in new.select("run").distinct().collect()]
     if not runs:
         return spark.createDataFrame([], CHANGES)
 
-    fresh = jobs.read_listings(spark, store, columns=["id", "zipcode", "price", *KINDS], runs=runs)
+    # A compaction may have moved new files' rows beside counted ones.
+    fresh = (jobs.read_listings(spark, store, columns=["id", "zipcode", "price", *KINDS, "source_file"], runs=runs)
+             .join(bounded_broadcast(new.select(F.col("path").alias("source_file"))), "source_file", "left_semi"))
     for metric, bucket in MEANS.items():
         mean_update(_read(spark, versions[-1:], metric, _schema(metric)), fresh, bucket).write.parquet(f"{folder}/{metric}")
     for metric, bucket in MIXES.items():
@@ -137,5 +141,5 @@ def update_metrics(spark: SparkSession, store: str, out: str) -> DataFrame:
             f"{folder}/counted_{bucket}")
         listings = _read(spark, [folder], f"counted_{bucket}", schema)
         mix_update(_read(spark, versions[-1:], metric, _schema(metric)), listings, bucket).write.parquet(f"{folder}/{metric}")
-    current.withColumn("since", F.lit(since)).write.parquet(f"{folder}/runs")
+    current.drop("run").withColumn("since", F.lit(since)).write.parquet(f"{folder}/runs")
     return _changes(spark, folder)

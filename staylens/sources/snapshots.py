@@ -39,6 +39,8 @@ from staylens.session import checkpoint, ship_package
 ARCHIVE = "archive"
 LISTING_MARK = "listings.csv"
 _CHUNK = 1 << 20
+#: Files are scanned in groups of about this many bytes and files at most, whose paths are on the driver together.
+GROUP_BYTES, GROUP_FILES = 1 << 40, 20_000
 
 HEADER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -278,6 +280,21 @@ def scan_layouts(spark: SparkSession, root: str, headers: DataFrame,
     return result
 
 
+def stage_records(spark: SparkSession, root: str, files: DataFrame, columns: list[str], staging: str) -> DataFrame:
+    """Write the records of ``files`` (``path``, ``header``, ``byte_length``) to ``staging`` and read them back.
+
+    Files are scanned group by group, so that the driver never holds the paths of a
+    whole archive.  Unknown sizes count as nothing; the number of files is bounded too.
+    """
+    size = files.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("byte_length"), F.lit(0)).alias("bytes")).first()
+    groups = 1 + max(size["files"] // GROUP_FILES, size["bytes"] // GROUP_BYTES)
+    grouped = checkpoint(files.select("path", "header", F.pmod(F.xxhash64("path"), F.lit(groups)).alias("group")))
+    for group in range(groups):
+        records = scan_layouts(spark, root, grouped.where(F.col("group") == group), columns)
+        records.write.mode("overwrite").parquet(f"{staging}/group={group}")
+    return spark.read.schema(records.schema).parquet(staging)
+
+
 def read_snapshots(spark: SparkSession, root: str, files: DataFrame,
                    columns: list[str] | None = None) -> DataFrame:
     """Read the snapshot files of ``files`` (a ``path`` column, root-relative).

@@ -14,6 +14,7 @@ from staylens.plans import jobs, metric_updates, store_queries
 from staylens.plans import listing_queries as lq
 from staylens.plans.metric_update_sql import METRICS_UPDATE_SQL
 from staylens.plans.metric_updates import read_metric, update_metrics
+from staylens.sources import snapshots
 
 FULL = {"price_trend": metrics.price_trend, "seasonality": metrics.seasonality,
         "property_type_mix": metrics.property_type_mix, "bedroom_mix": metrics.bedroom_mix}
@@ -112,3 +113,36 @@ def test_changed_files_are_replaced_as_a_whole(spark, monkeypatch):
 
     update_metrics(spark, store, out)  # counts anew what was replaced
     assert published(spark, out) == recomputed(jobs.read_listings(spark, store))
+
+
+def test_compaction_moves_rows_but_changes_none(spark, monkeypatch):
+    # Made-up snapshots, loaded one by one, as in monthly loads.
+    root, store, out = folder(), folder(), folder()
+    for month in range(4):
+        archive(root, {f"{month}_listings.csv": "".join(line(10 * month + i, f"${i}.00") for i in range(5))}, 1000)
+        jobs.clean_snapshots(spark, root, store)
+    update_metrics(spark, store, out)
+    rows = sorted(map(tuple, jobs.read_listings(spark, store).collect()), key=repr)
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "_file_facts", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.compact_store(spark, store)
+    assert sorted(map(tuple, jobs.read_listings(spark, store).collect()), key=repr) == rows
+    assert [tuple(r) for r in jobs.compact_store(spark, store).collect()] == [("sf", 20, 4, 1)]
+    assert sorted(map(tuple, jobs.read_listings(spark, store).collect()), key=repr) == rows
+    assert [tuple(r) for r in jobs.compact_store(spark, store).collect()] == [("sf", 20, 1, 1)]
+    assert jobs.clean_snapshots(spark, root, store).count() == 0
+    assert update_metrics(spark, store, out).count() == 0
+    assert jobs.correct_snapshots(spark, root, store).where("rows_before <> rows_after").count() == 0
+
+
+def test_files_are_scanned_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "GROUP_FILES", 2)
+    root, store = folder(), folder()
+    archive(root, {f"{i}_listings.csv": line(i, "$5.00") for i in range(7)}, 1000)
+    scanned = []
+    scan = snapshots.scan_layouts
+    monkeypatch.setattr(snapshots, "scan_layouts", lambda s, r, files, columns: scanned.append(files.count()) or scan(s, r, files, columns))
+    jobs.clean_snapshots(spark, root, store)
+    assert len(scanned) == 4 and sum(scanned) == 7
+    assert sorted(r["id"] for r in jobs.read_listings(spark, store).collect()) == list(range(7))
