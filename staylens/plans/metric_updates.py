@@ -16,6 +16,7 @@ counted, the next update counts everything anew.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,21 +107,27 @@ def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(rows, MEANS | MIXES))
 
 
-def update_metrics(spark: SparkSession, store: str, out: str) -> DataFrame:
-    """Add the store's new runs to the metrics published under ``out``.
+class Update(NamedTuple):
+    """What an update writes to (``folder``), builds on (``versions``, oldest first) and adds (``fresh`` listings)."""
 
-    Returns ``metric, zipcode, bucket, old_value, new_value`` for every group with new
-    listings; ``old_value`` is null where there was none, and everywhere after replaced rows
-    made a new count necessary.  Without new runs nothing is written.
+    folder: str
+    versions: list[str]
+    fresh: DataFrame
+    counted: DataFrame
+
+
+def begin_update(spark: SparkSession, store: str, out: str, columns: list[str]) -> Update | None:
+    """The store's listings that the tables under ``out`` don't count yet; None if there are no new files.
+
+    If rows that are counted have been replaced, there is nothing to build on and all listings are new.
     """
     root = f"{out}/versions"
     versions, begun = _complete_versions(spark, out), jobs._version_numbers(spark, root)
     number = begun[-1] + 1 if begun else 1
-    folder = jobs._version(root, number)
     current = jobs.current_files(spark, store).select("path", "loaded_by", "run").transform(checkpoint)
     counted = _read(spark, versions[-1:], "runs", RUNS)
     if counted.join(current, ["path", "loaded_by"], "left_anti").isEmpty():
-        since = (counted.agg(F.min("since")).first()[0] or number)
+        since = counted.agg(F.min("since")).first()[0] or number
         versions = [version for version in versions if version >= jobs._version(root, since)]
     else:
         since, versions, counted = number, [], counted.limit(0)
@@ -128,11 +135,29 @@ def update_metrics(spark: SparkSession, store: str, out: str) -> DataFrame:
     # One name for each load since the last update.
     runs = [row["run"] for row in new.select("run").distinct().collect()]
     if not runs:
-        return spark.createDataFrame([], CHANGES)
-
+        return None
     # A compaction may have moved new files' rows beside counted ones.
-    fresh = (jobs.read_listings(spark, store, columns=["id", "zipcode", "price", *KINDS, "source_file"], runs=runs)
+    fresh = (jobs.read_listings(spark, store, columns=[*columns, "source_file"], runs=runs)
              .join(bounded_broadcast(new.select(F.col("path").alias("source_file"))), "source_file", "left_semi"))
+    return Update(jobs._version(root, number), versions, fresh, current.drop("run").withColumn("since", F.lit(since)))
+
+
+def finish_update(update: Update) -> None:
+    """Make a version count, once all its tables are written."""
+    update.counted.write.parquet(f"{update.folder}/runs")
+
+
+def update_metrics(spark: SparkSession, store: str, out: str) -> DataFrame:
+    """Add the store's new runs to the metrics published under ``out``.
+
+    Returns ``metric, zipcode, bucket, old_value, new_value`` for every group with new
+    listings; ``old_value`` is null where there was none, and everywhere after replaced rows
+    made a new count necessary.  Without new runs nothing is written.
+    """
+    update = begin_update(spark, store, out, ["id", "zipcode", "price", *KINDS])
+    if update is None:
+        return spark.createDataFrame([], CHANGES)
+    folder, versions, fresh, _ = update
     for metric, bucket in MEANS.items():
         mean_update(_read(spark, versions[-1:], metric, _schema(metric)), fresh, bucket).write.parquet(f"{folder}/{metric}")
     for metric, bucket in MIXES.items():
@@ -141,5 +166,5 @@ def update_metrics(spark: SparkSession, store: str, out: str) -> DataFrame:
             f"{folder}/counted_{bucket}")
         listings = _read(spark, [folder], f"counted_{bucket}", schema)
         mix_update(_read(spark, versions[-1:], metric, _schema(metric)), listings, bucket).write.parquet(f"{folder}/{metric}")
-    current.drop("run").withColumn("since", F.lit(since)).write.parquet(f"{folder}/runs")
+    finish_update(update)
     return _changes(spark, folder)

@@ -13,6 +13,7 @@ from staylens.operators import cleaning
 from staylens.plans import jobs
 from staylens.plans import listing_queries as lq
 from staylens.plans.metric_updates import update_metrics
+from staylens.plans.period_summaries import estimate_periods, read_summaries, update_summaries
 from staylens.plans.lookup_queries import METRIC_COLUMNS
 from staylens.session import fresh_dir, materialize
 from staylens.sources.tables import INDEX_PAGES, SNAPSHOT_FILES, SNAPSHOT_ROWS, read_table
@@ -62,6 +63,13 @@ def metrics_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_metrics(spark, store, out)
 
 
+def period_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and price quartiles per zipcode and year, estimated from stored monthly summaries alone."""
+    out = fresh_dir(spark, "summaries")
+    update_summaries(spark, _stored(spark, data_dir), out)
+    return estimate_periods(read_summaries(spark, out))
+
+
 def snapshot_fetch_job(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """The catalog of archives to fetch, written as a table and read back."""
     pages = read_table(spark, data_dir, INDEX_PAGES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import math
 import os
 import tempfile
 
@@ -14,6 +16,7 @@ from staylens.plans import jobs, metric_updates, store_queries
 from staylens.plans import listing_queries as lq
 from staylens.plans.metric_update_sql import METRICS_UPDATE_SQL
 from staylens.plans.metric_updates import read_metric, update_metrics
+from staylens.plans.period_summaries import estimate_periods, read_summaries, update_summaries
 from staylens.sources import snapshots
 
 FULL = {"price_trend": metrics.price_trend, "seasonality": metrics.seasonality,
@@ -68,6 +71,29 @@ def test_a_stopped_update_is_repeated(spark, sf_small, monkeypatch):
     assert published(spark, out) == recomputed(clean)
 
 
+def test_period_estimates_are_within_their_error(spark, sf_mid):
+    clean = lq.clean_listings(spark, sf_mid).cache()
+    store, out = folder(), folder()
+    half = F.pmod(F.xxhash64("source_file"), F.lit(2))
+    for part in range(2):
+        jobs.write_listings(clean.where(half == part), store)
+        update_summaries(spark, store, out)
+    exact = {(r["zipcode"], r["year"]): r for r in clean.where("date IS NOT NULL").groupBy("zipcode", F.year("date").alias("year")).agg(
+        F.count_distinct("id").alias("ids"), F.sort_array(F.collect_list(F.col("price").cast("double"))).alias("prices")).collect()}
+    found = estimate_periods(read_summaries(spark, out)).collect()
+    assert {(r["zipcode"], r["year"]) for r in found} == set(exact) and len(found) == len(exact)
+    close = 0
+    for r in found:
+        ids, prices = exact[r["zipcode"], r["year"]][2:]
+        assert r["observations"] == len(prices)
+        close += abs(r["approx_listings"] - ids) <= max(0.05 * ids, 2)
+        for share in (25, 50, 75):
+            place, slack = math.ceil(share / 100 * len(prices)), max(1, 0.01 * len(prices))
+            below, upto = bisect.bisect_left(prices, r[f"p{share}"]) + 1, bisect.bisect_right(prices, r[f"p{share}"])
+            assert below - slack <= place <= upto + slack
+    assert close >= 0.95 * len(found)
+
+
 def archive(root: str, files: dict[str, str], time: int) -> None:
     os.makedirs(f"{root}/archive/sf", exist_ok=True)
     for name, body in files.items():
