@@ -97,6 +97,29 @@ def rejected_files(manifest: DataFrame, raw: DataFrame) -> DataFrame:
     return file_verdicts(manifest, raw).where(F.col("reason").isNotNull())
 
 
+def file_contents(raw: DataFrame) -> DataFrame:
+    """``source_file, records, content``: a fingerprint of each file's records that no order of rows or columns changes.
+
+    Only the listing columns count, by name; empty text equals null.  Files hold the same
+    records equally often if and, but for a chance of about 2 ** -128, only if they agree in it.
+    """
+    values = [F.coalesce(F.col(name), F.lit("")) for name in LISTING_COLUMNS]
+    sums = [F.sum(F.xxhash64(*values, F.lit(turn)).cast("decimal(20,0)")).cast("string") for turn in (1, 2)]
+    return raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("records"), F.concat_ws("/", F.count(F.lit(1)), *sums).alias("content"))
+
+
+def repeated_files(contents: DataFrame, known: DataFrame) -> DataFrame:
+    """``source_file, original`` of files whose records another file has too.
+
+    A ``known`` file (``source_file``, ``content``) is the original, or else the one whose path comes first.
+    """
+    both = (contents.select("content", "source_file", F.lit(1).alias("turn"))
+            .unionByName(known.select("content", "source_file", F.lit(0).alias("turn"))))
+    first = both.groupBy("content").agg(F.min(F.struct("turn", "source_file")).alias("first"))
+    return (contents.join(first, "content").where(F.col("source_file") != F.col("first.source_file"))
+            .select("source_file", F.col("first.source_file").alias("original")))
+
+
 def drop_unpriced_or_unzoned(raw: DataFrame) -> DataFrame:
     """Records whose zipcode and price are both present, before any parsing."""
     return raw.where(is_present("zipcode") & is_present("price"))

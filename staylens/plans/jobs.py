@@ -34,10 +34,13 @@ LISTINGS = "listings"
 FILE_LOG = "file_log"
 CORRUPT_GZIP = "corrupt_gzip"
 FILE_LOG_SCHEMA = ("path string, status string, rows_added bigint, processed_at timestamp, run string, "
-                   "byte_length bigint, modified_at timestamp, fingerprint string, replaces array<string>, loaded_by string")
+                   "byte_length bigint, modified_at timestamp, fingerprint string, replaces array<string>, loaded_by string, "
+                   "records bigint, content string, original string")
 #: What the log keeps of a file to tell later whether it has changed, the runs whose rows it replaces, and
-#: the run that cleaned it (null: this one), which stays the same when rows are only moved.
-FILE_FACTS = ["byte_length", "modified_at", "fingerprint", "replaces", "loaded_by"]
+#: the run that cleaned it (null: this one), which stays the same when rows are only moved.  Where repeats are
+#: kept out, also its records, their fingerprint, and the file that has the same ones.
+FILE_FACTS = ["byte_length", "modified_at", "fingerprint", "replaces", "loaded_by", "records", "content", "original"]
+REPEATED = "repeated"
 METRIC_TABLES = ("average_price_trend", "seasonality",
                  "result_rental_type_distribution", "result_room_type_distribution")
 
@@ -187,13 +190,15 @@ def processed_paths(spark: SparkSession, store: str) -> DataFrame:
 
 
 def load_files(spark: SparkSession, root: str, todo: DataFrame,
-               staging: str | None = None) -> tuple[DataFrame, DataFrame]:
+               staging: str | None = None, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Read, check and clean the listing files of ``todo`` (``path``, ``market``).
 
     Returns ``(clean, outcome)``: the clean rows, and one row per file with
     ``path`` and ``reason`` (NULL when accepted).  With ``staging``, the
     scanned records are first written there as Parquet, some files at a time, so
     the multi-line CSV is parsed once and the per-file verdict pass reads two columns.
+    With ``known`` (``source_file``, ``content`` of stored files), files that repeat
+    another one's records are rejected.
     """
     headers = snapshots.read_headers(spark, root, todo)
     gz = snapshots.check_gzip(spark, root, todo).select("path", F.col("ok").alias("gzip_ok"))
@@ -208,24 +213,32 @@ def load_files(spark: SparkSession, root: str, todo: DataFrame,
         raw = snapshots.stage_records(spark, root, readable, cleaning.LISTING_COLUMNS, staging)
     raw = raw.withColumn("market", cleaning.market_of(F.col("source_file")))
     manifest = files.where(~F.col("corrupt")).select(F.col("path").alias("source_file"), "header")
-    verdicts = cleaning.file_verdicts(manifest, raw).transform(checkpoint)
+    verdicts = cleaning.file_verdicts(manifest, raw)
+    if known is not None:
+        contents = cleaning.file_contents(raw).transform(checkpoint)
+        verdicts = (verdicts.join(contents, "source_file", "left")
+                    .join(cleaning.repeated_files(contents, known), "source_file", "left")
+                    .withColumn("reason", F.when(F.col("original").isNotNull(), F.lit(REPEATED)).otherwise(F.col("reason"))))
+    verdicts = verdicts.transform(checkpoint)
     rejected = verdicts.where(F.col("reason").isNotNull()).select("source_file")
     rejected = bounded_broadcast(rejected, bound_by=files.select("path"))
     clean = cleaning.clean_records(raw.join(rejected, "source_file", "left_anti"))
     outcome = (files.select("path", "corrupt")
-               .join(verdicts.select(F.col("source_file").alias("path"), "reason"), "path", "left")
-               .select("path", F.when(F.col("corrupt"), F.lit(CORRUPT_GZIP))
-                       .otherwise(F.col("reason")).alias("reason")))
+               .join(verdicts.withColumnRenamed("source_file", "path").drop("bad_rows"), "path", "left")
+               .withColumn("reason", F.when(F.col("corrupt"), F.lit(CORRUPT_GZIP)).otherwise(F.col("reason")))
+               .drop("corrupt"))
     return clean, outcome
 
 
 def clean_snapshots(spark: SparkSession, root: str, store: str, market: str | None = None,
-                    already_loaded: DataFrame | None = None) -> DataFrame:
+                    already_loaded: DataFrame | None = None, skip_repeats: bool = False) -> DataFrame:
     """List a market folder (or all), clean new listing files and append them to the store.
 
     Files already processed (or in ``already_loaded``) are skipped; rejected
-    files are logged with their reason and do not stop the others.  Returns
-    one row per processed file: ``path, status, rows_added``.
+    files are logged with their reason and do not stop the others.  With
+    ``skip_repeats``, files that hold the same records as another one are kept
+    out too (see :func:`repeated_snapshots`); used from the first load on, it finds the repeats
+    of all stored files.  Returns one row per processed file: ``path, status, rows_added``.
     """
     use_utc(spark)
     manifest = snapshots.listing_files(snapshots.list_archive(spark, root, market)).dropDuplicates(["path"])
@@ -233,10 +246,16 @@ def clean_snapshots(spark: SparkSession, root: str, store: str, market: str | No
     if already_loaded is not None:
         done = done.unionByName(already_loaded.select("path")).distinct()
     todo = manifest.join(done, "path", "left_anti").transform(checkpoint)
-    return ingest_files(spark, root, store, todo)
+    return ingest_files(spark, root, store, todo, skip_repeats)
 
 
-def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame) -> DataFrame:
+def repeated_snapshots(spark: SparkSession, store: str) -> DataFrame:
+    """``path, original_path, records`` of files kept out of the store because another file has their records."""
+    return (current_files(spark, store).where(F.col("status") == REPEATED)
+            .select("path", F.col("original").alias("original_path"), "records"))
+
+
+def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame, skip_repeats: bool = False) -> DataFrame:
     """Clean the listing files of ``todo`` (``path``, ``market``, any of ``FILE_FACTS``) into the store and log them.
 
     Fingerprints are taken first: a file that changes while it is read is found by the
@@ -251,7 +270,9 @@ def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame) ->
     todo = todo.transform(checkpoint)
     staging = fresh_dir(spark, "staged-records")
     try:
-        clean, outcome = load_files(spark, root, todo.select("path", "market", "byte_length"), staging)
+        known = (current_files(spark, store).join(todo, "path", "left_anti").where("content IS NOT NULL AND original IS NULL")
+                 .select(F.col("path").alias("source_file"), "content")) if skip_repeats else None
+        clean, outcome = load_files(spark, root, todo.select("path", "market", "byte_length"), staging, known)
         outcome = outcome.join(todo.select("path", *(name for name in FILE_FACTS if name in todo.columns)), "path", "left")
         return write_listings(clean, store, outcome).select("path", "status", "rows_added")
     finally:
@@ -279,8 +300,15 @@ def correct_snapshots(spark: SparkSession, root: str, store: str, market: str |
     suspects = listed.join(before, "path").where(~same_facts).transform(checkpoint)
     changed = (suspects.join(snapshots.fingerprints(spark, root, suspects), "path")
                .where(~F.col("fingerprint").eqNullSafe(F.col("logged.fingerprint")))
-               .select("path", "market", "byte_length", "modified_at", "fingerprint", "replaces"))
-    ingest_files(spark, root, store, changed.transform(checkpoint))
+               .select("path", "market", "byte_length", "modified_at", "fingerprint", "replaces").transform(checkpoint))
+    # What only repeated a changed file must now stand for itself.
+    former = current_files(spark, store).where("original IS NOT NULL").join(
+        changed.select(F.col("path").alias("original")), "original", "left_semi")
+    repeats = (former.join(changed, "path", "left_anti")
+               .select("path", cleaning.market_of(F.col("path")).alias("market"), "byte_length", "modified_at", "fingerprint",
+                       F.array("run").alias("replaces")))
+    skip_repeats = not current_files(spark, store).where("content IS NOT NULL").isEmpty()
+    ingest_files(spark, root, store, changed.unionByName(repeats), skip_repeats)
     after = current_files(spark, store).groupBy("path").agg(
         F.sum("rows_added").alias("rows_after"), F.max_by("status", "processed_at").alias("status"))
     return before.join(after, "path").select("path", "rows_before", "rows_after", "status")

@@ -172,3 +172,21 @@ def test_files_are_scanned_in_groups(spark, monkeypatch):
     jobs.clean_snapshots(spark, root, store)
     assert len(scanned) == 4 and sum(scanned) == 7
     assert sorted(r["id"] for r in jobs.read_listings(spark, store).collect()) == list(range(7))
+
+
+def test_repeated_snapshots_stay_out_of_the_store(spark):
+    # Made-up snapshots: the same records in another order, one of them twice, and as part of a larger file.
+    root, store = folder(), folder()
+    a, b = line(1, "$10.00"), line(2, "$20.00")
+    archive(root, {"c_listings.csv": a + b, "d_listings.csv": b + a, "e_listings.csv": a + b + b, "f_listings.csv": a + a + b}, 1000)
+    jobs.clean_snapshots(spark, root, store, skip_repeats=True)
+    archive(root, {"b_listings.csv": b + a, "g_listings.csv": b + b + a}, 1000)
+    for _ in range(2):
+        jobs.clean_snapshots(spark, root, store, skip_repeats=True)
+        repeats = sorted((r["path"][11:12], r["original_path"][11:12], r["records"]) for r in jobs.repeated_snapshots(spark, store).collect())
+        assert repeats == [("b", "c", 2), ("d", "c", 2), ("g", "e", 3)]
+        assert jobs.read_listings(spark, store).count() == 8
+    archive(root, {"c_listings.csv": line(3, "$30.00")}, 2000)
+    jobs.correct_snapshots(spark, root, store)  # the first of its former repeats takes its place
+    repeats = sorted((r["path"][11:12], r["original_path"][11:12]) for r in jobs.repeated_snapshots(spark, store).collect())
+    assert repeats == [("d", "b"), ("g", "e")] and jobs.read_listings(spark, store).count() == 9
