@@ -65,8 +65,8 @@ def read_listings(spark: SparkSession, store: str, market: str | None = None,
     return df.select(*(columns or cleaning.CLEAN_COLUMNS))
 
 
-def _stored_rows(spark: SparkSession, store: str, runs: list[str] | None = None) -> DataFrame:
-    """The store's rows that count, with their ``run``, ``data_file`` and ``file_size``.
+def _stored_rows(spark: SparkSession, store: str, runs: list[str] | None = None, with_files: bool = False) -> DataFrame:
+    """The store's rows that count, with their ``run``, and ``data_file`` and ``file_size`` if asked for.
 
     Only folders of runs that still have rows are opened: one name for each load
     since the last compaction.
@@ -77,10 +77,11 @@ def _stored_rows(spark: SparkSession, store: str, runs: list[str] | None = None)
     live = sorted(live if runs is None else live.intersection(runs))
     schema = f"{_clean_schema()}, run string"
     if not live:
-        return spark.createDataFrame([], f"{schema}, data_file string, file_size bigint")
+        return spark.createDataFrame([], schema + ", data_file string, file_size bigint" * with_files)
     path = f"{store}/{LISTINGS}"
-    df = (spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/run={run}" for run in live))
-          .select("*", F.col("_metadata.file_path").alias("data_file"), F.col("_metadata.file_size").alias("file_size")))
+    df = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/run={run}" for run in live))
+    if with_files:
+        df = df.select("*", F.col("_metadata.file_path").alias("data_file"), F.col("_metadata.file_size").alias("file_size"))
     replaced = replaced_entries(log).where(F.col("run").isin(live)).withColumnRenamed("path", "source_file")
     if replaced.isEmpty():
         return df
@@ -316,7 +317,7 @@ def correct_snapshots(spark: SparkSession, root: str, store: str, market: str |
 
 def stored_files(spark: SparkSession, store: str) -> DataFrame:
     """``market, run, data_file, file_size, rows`` for every data file that readers of the store use."""
-    return (_stored_rows(spark, store).groupBy("market", "run", "data_file")
+    return (_stored_rows(spark, store, with_files=True).groupBy("market", "run", "data_file")
             .agg(F.max("file_size").alias("file_size"), F.count(F.lit(1)).alias("rows")))
 
 
