@@ -49,12 +49,22 @@ def _licence_names() -> dict[str, str]:
             for name in (f"cc {short}", f"creative commons {short}", *(f"creative commons {long}" for long in longs)):
                 for again in ("", f" cc {short}", f" cc {short} {end}"):
                     names[f"{name} {end}{again}"] = f"CC-{short.upper().replace(' ', '-')}-{number}"
+    # A choice between two licences is named as one.
+    for apache in ("apache 2 0", "apache 2"):
+        for choice in (f"{apache} or mit", f"mit or {apache}", f"{apache} mit", f"mit {apache}"):
+            for start in ("", "either "):
+                for end in ("", " at your option"):
+                    names[f"{start}{choice}{end}"] = "Apache-2.0 OR MIT"
     return names
 
 
 #: How a notice leads to the name of its licence, in normal form.
 LEAD = (r"^(?:(?:this|these|the|our|all|its) (?:[^ ]+ ){0,4}?(?:is|are) |(?:it|content|contents|code) (?:is|are) )?(?:free software )?(?:dual )?"
         r"(?:licensed|released|distributed|published|provided|shared|available|made available) under |^spdx license identifier ")
+#: A line that only names a licence, in normal form.
+TITLE = r"^(?:the )?(?:[^ ]+ ){1,6}license(?: version)?(?: [0-9]+)*$|^license(?: [^ ]+){1,6}$"
+#: What can follow the name in a notice.
+REMARK = r" (?:please )?(?:see|refer to|read|found in|a copy of|for (?:more |further )?(?:details|information)) .*$"
 #: Words of licence names that tell nothing apart; a "v" before a number is one too.
 FILLERS = r"\b(?:the|a|an|terms|conditions|and|of|gnu|license|version|international|unported|v)\b|v(?=\d)"
 
@@ -83,6 +93,12 @@ SENTENCES = {
     "following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission": "bsd-names",
+    "apache license version 2 0 january 2004 http www apache org licenses": "Apache-2.0-name",
+    "gnu general public license version 2 june 1991": "GPL-2.0-only-name",
+    "gnu general public license version 3 29 june 2007": "GPL-3.0-only-name",
+    "gnu affero general public license version 3 19 november 2007": "AGPL-3.0-only-name",
+    "gnu lesser general public license version 2 1 february 1999": "LGPL-2.1-only-name",
+    "gnu lesser general public license version 3 29 june 2007": "LGPL-3.0-only-name",
     "all rights reserved": "reserved",
     **{f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu {name} license as "
        f"published by the free software foundation either version {number.removesuffix('.0').replace('.', ' ')} of the license "
@@ -92,7 +108,7 @@ SENTENCES = {
            ("GPL", "general public", "2.0"), ("GPL", "general public", "3.0"), ("AGPL", "affero general public", "3.0"),
            ("LGPL", "library general public", "2.0"), ("LGPL", "lesser general public", "2.1"),
            ("LGPL", "lesser general public", "3.0"))},
-    **{f"licensed under {name}": f"{licence}-name" for name, licence in _licence_names().items()},
+    **{f"licensed under {name}": f"{licence.replace(' ', '-')}-name" for name, licence in _licence_names().items()},
 }
 
 #: Runs of sentence identifiers and the licence they stand for; earlier rules win.
@@ -105,16 +121,16 @@ RULES = [
     (("mpl2-notice",), "MPL-2.0"),
     (("unlicense-grant",), "Unlicense"),
     (("cc0-deed",), "CC0-1.0"),
-    *(((f"{licence}-name",), licence) for licence in dict.fromkeys(_licence_names().values())),
+    *(((f"{licence.replace(' ', '-')}-name",), licence) for licence in dict.fromkeys(_licence_names().values())),
     (("reserved",), "all-rights-reserved"),
 ]
 
 #: Every known sentence has one of these; other texts and sentences need no closer look.
 TELLING = r"licen[sc]e|permission|conditions|copyright|reserved|public domain|(?:released|distributed|published|provided|shared|available) under"
 #: A sentence ends at a line break or at punctuation before white space; list marks start one.
-LINE_ENDS = r"\n|(?<=[.;:!?])(?<!identifier:)\s+"
+LINE_ENDS = r"\n|(?<=[.;:!?])(?<!identifier:|license:|free software:)\s+"
 #: In running text, a single line break is a space, and a semicolon does not end the sentence.
-PARAGRAPH_ENDS = r"\n\s*\n|(?<=[.:!?])(?<!identifier:)\s+"
+PARAGRAPH_ENDS = r"\n\s*\n|(?<=[.:!?])(?<!identifier:|license:|free software:)\s+"
 
 
 def _map(pairs: dict[str, str]) -> Column:
@@ -128,9 +144,9 @@ def normal_form(sentence: Column) -> Column:
     """
     words = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
     plain = F.regexp_replace(F.regexp_replace(words, "licen[cs]e", "license"), r"^[0-9a-z] (?=redistribution|neither)", "")
-    name = F.regexp_replace(F.regexp_replace(plain, LEAD, ""), FILLERS, " ")
+    name = F.regexp_replace(F.regexp_replace(F.regexp_replace(plain, LEAD, ""), REMARK, ""), FILLERS, " ")
     notice = F.concat(F.lit("licensed under "), F.trim(F.regexp_replace(name, " +", " ")))
-    return F.when(plain.rlike(LEAD), notice).otherwise(plain)
+    return F.when(plain.rlike(f"{LEAD}|{TITLE}"), notice).otherwise(plain)
 
 
 def sentence_ids(lowered: Column, ends: str) -> Column:

@@ -69,3 +69,22 @@ def test_odd_rows(spark):
     rows = scan_licenses(odd_documents(spark)).collect()
     assert len(rows) == 10 and all(row.licenses == [] for row in rows)
     assert scan_licenses(no_documents(spark)).collect() == []
+
+
+def test_usual_notices_titles_and_opening_lines(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License "
+           "as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    cases = {
+        gpl: ["GPL-3.0-or-later"],
+        "This software is licensed under the MIT license, see LICENSE for details.": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0 OR MIT"],
+        "Some text.\n\nMIT License\n\nMore text.": ["MIT"],
+        "License: MIT": ["MIT"],
+        "   GNU GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright (C)": ["GPL-3.0-only"],
+        "      Apache License\n    Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n   TERMS": ["Apache-2.0"],
+        "The driving license\nwas lost. Her license: valid until May. We talked about the MIT license and its history for hours.": [],
+        "word " * 100_000 + "\nMIT License": ["MIT"],
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in scan_licenses(rows).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
