@@ -214,3 +214,26 @@ def availability_gaps(clean: DataFrame) -> DataFrame:
                     F.col("snapshot_date").alias("back_at"),
                     (F.col("snapshot_no") - F.col("prev_no") - 1).cast("bigint").alias("missed_snapshots"),
                     F.datediff("snapshot_date", "prev_date").alias("gap_days")))
+
+
+def review_demand(clean: DataFrame) -> DataFrame:
+    """Per zipcode and month, the reviews that listings gain for each day they are followed.
+
+    Guests review a share of their stays, so gained reviews move with demand.  What a
+    listing gains from one of its dates to the next is spread evenly over the days
+    between, and a count that fell counts as no gain.  Windows hold one listing's dates only.
+    """
+    known = clean.where(F.col("id").isNotNull() & F.col("date").isNotNull() & F.col("zipcode").isNotNull()
+                        & F.col("number_of_reviews").isNotNull())
+    counts = known.groupBy("id", "zipcode", "date").agg(F.max("number_of_reviews").cast("bigint").alias("count"))
+    following = Window.partitionBy("id", "zipcode").orderBy("date")
+    steps = (counts.withColumns({"later": F.lead("date").over(following), "next_count": F.lead("count").over(following)})
+             .where(F.col("later").isNotNull()))
+    first = F.date_add("date", 1)
+    gain = F.greatest(F.col("next_count") - F.col("count"), F.lit(0)) / F.datediff("later", "date")
+    months = steps.select("zipcode", "later", first.alias("first"), gain.alias("daily_gain"), F.explode(F.sequence(
+        F.trunc(first, "month"), F.trunc("later", "month"), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    days = F.datediff(F.least("later", F.last_day("month_start")), F.greatest("first", "month_start")) + 1
+    totals = months.groupBy("zipcode", "month_start").agg(
+        F.sum(days).alias("listing_days"), F.sum(F.col("daily_gain") * days).alias("reviews"))
+    return totals.withColumn("daily_reviews", F.col("reviews") / F.col("listing_days"))

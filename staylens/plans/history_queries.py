@@ -128,3 +128,8 @@ def booking_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged bookings with their listings as last seen before, written as a table."""
     return jobs.booking_history(spark, read_table(spark, data_dir, BOOKING_LOG), lq.clean(spark, data_dir),
                                 fresh_dir(spark, "booking-history"))
+
+
+def demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How demand moves in each zipcode from month to month, by the reviews its listings gain."""
+    return history.review_demand(lq.clean(spark, data_dir))

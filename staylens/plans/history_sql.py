@@ -171,3 +171,19 @@ BOOKING_HISTORY_SQL = over_clean(f"""
 )
 SELECT event_time, zipcode, listing_id, booked_price, observed_at, listed_price, market
 FROM ranked WHERE place = 1""")
+
+# Every day between two dates of a listing, with its share of the reviews gained.
+DEMAND_TREND_SQL = over_clean("""
+SELECT zipcode, CAST(date_trunc('month', day) AS DATE) AS month_start, count(*) AS listing_days,
+       sum(gain) AS reviews, sum(gain) / count(*) AS daily_reviews
+FROM (
+  SELECT zipcode, unnest(generate_series(date + 1, later, INTERVAL 1 DAY)) AS day,
+         greatest(next_count - reviews, 0) / (later - date) AS gain
+  FROM (
+    SELECT zipcode, date, reviews, lead(date) OVER w AS later, lead(reviews) OVER w AS next_count
+    FROM (SELECT id, zipcode, date, max(number_of_reviews) AS reviews FROM clean_listings
+          WHERE id IS NOT NULL AND zipcode IS NOT NULL AND date IS NOT NULL AND number_of_reviews IS NOT NULL
+          GROUP BY id, zipcode, date)
+    WINDOW w AS (PARTITION BY id, zipcode ORDER BY date)
+  ) WHERE later IS NOT NULL
+) GROUP BY ALL""")

@@ -434,6 +434,25 @@ def booking_history(spark: SparkSession, log: DataFrame, clean: DataFrame, out:
     return spark.read.schema(history_rows.schema).parquet(f"{out}/bookings")
 
 
+def recover_bookings(spark: SparkSession, messages: DataFrame, table: str) -> DataFrame:
+    """Append the bookings of the topic's ``messages`` that the table (``zipcode, price, timestamp``) lacks.
+
+    The table does not tell which message a row came from, so equal bookings are
+    counted on both sides and the difference is added.  A run that was stopped while
+    writing has added some of them, and the next run adds the rest.  Returns the
+    added bookings once each, with their number as ``missing``.
+    """
+    columns = ["zipcode", "price", "timestamp"]
+    wanted = bookings.well_formed(bookings.decode_bookings(messages)).select(*columns, F.lit(1).alias("n"))
+    if _exists(spark, table):
+        held = spark.read.schema("zipcode string, price decimal(12,2), timestamp timestamp").parquet(table)
+        wanted = wanted.unionByName(held.withColumn("n", F.lit(-1)))
+    missing = wanted.groupBy(*columns).agg(F.sum("n").alias("missing")).where("missing > 0").transform(checkpoint)
+    (missing.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), "missing")))
+     .select(*columns).write.mode("append").parquet(table))
+    return missing
+
+
 def encode_log(log: DataFrame, rejects: str, sent_at: Column | None = None) -> DataFrame:
     """Messages of the log's lines; lines too short for a message are written to ``rejects``."""
     bookings.short_log_lines(log).write.mode("append").parquet(rejects)

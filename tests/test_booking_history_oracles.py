@@ -27,6 +27,7 @@ CASES = [
     ("listing_attribute_changes", hq.listing_attribute_changes, hsql.LISTING_ATTRIBUTE_CHANGES_SQL),
     ("snapshot_churn", hq.snapshot_churn, hsql.SNAPSHOT_CHURN_SQL),
     ("market_snapshot_coverage", hq.market_snapshot_coverage, hsql.MARKET_SNAPSHOT_COVERAGE_SQL),
+    ("demand_trend", hq.demand_trend, hsql.DEMAND_TREND_SQL),
     ("zipcode_price_rank", hq.zipcode_price_rank, hsql.ZIPCODE_PRICE_RANK_SQL),
     ("snapshot_quality_report", hq.snapshot_quality_report, hsql.SNAPSHOT_QUALITY_REPORT_SQL),
     ("zipcode_market_profile", hq.zipcode_market_profile, hsql.ZIPCODE_MARKET_PROFILE_SQL),

@@ -105,3 +105,17 @@ def test_recommended_prices_worked_out_by_hand(spark):
 def test_the_s3_connectors_names_mean_one_storage():
     for scheme in ("s3", "s3a", "s3n"):
         assert _filesystem(f"{scheme}://bucket/folder?region=us-east-1")[1] == "bucket/folder"
+
+
+def test_missing_bookings_are_added_as_often_as_they_are_missing(spark, tmp_path):
+    # made-up messages: one booking three times, one once, and a malformed message
+    values = [b"94110,100,2019-02-08 09:00:00"] * 3 + [b"02134,50,2019-02-08 10:00:00", b"nothing"]
+    messages = spark.createDataFrame([(0, i, None, value) for i, value in enumerate(values)],
+                                     "partition int, offset bigint, timestamp timestamp, value binary")
+    table = f"{tmp_path}/bookings"
+    held = "SELECT '94110' AS zipcode, CAST(100 AS DECIMAL(12,2)) AS price, TIMESTAMP '2019-02-08 09:00:00' AS timestamp"
+    spark.sql(held).write.parquet(table)
+    added = {(r["zipcode"], r["missing"]) for r in jobs.recover_bookings(spark, messages, table).collect()}
+    assert added == {("94110", 2), ("02134", 1)} and spark.read.parquet(table).count() == 4
+    assert jobs.recover_bookings(spark, messages, table).count() == 0 and spark.read.parquet(table).count() == 4
+    assert jobs.recover_bookings(spark, messages, f"{tmp_path}/new").agg({"missing": "sum"}).first()[0] == 4
