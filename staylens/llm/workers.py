@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import threading
 from collections.abc import Callable
 
@@ -35,8 +36,15 @@ def end_task(give_up: Callable[[], None]) -> None:
 
     Workers outlive their jobs: what they keep takes memory from whatever runs next.
     """
+    def free() -> None:
+        give_up()
+        # Linux keeps freed memory for the process unless asked for it.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim is not None:
+            trim(0)
+
     begin_task()
-    timer = threading.Timer(IDLE_SECONDS, give_up)
+    timer = threading.Timer(IDLE_SECONDS, free)
     timer.daemon = True
     timer.start()
     _waiting.append(timer)
