@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ def pseudonym_key() -> str:
     Runs with one key give equal values equal pseudonyms.  Without the variable a
     public key is used, which only suits data that is not personal.
     """
+    if "PSEUDONYM_KEY" not in os.environ:
+        warnings.warn("PSEUDONYM_KEY is not set: anyone can undo these pseudonyms", stacklevel=2)
     return os.environ.get("PSEUDONYM_KEY", "public")
 
 
