@@ -14,8 +14,9 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes a broadcast side may have; ten million files with their paths fit.
-MAX_BROADCAST_BYTES = 2 << 30
+#: Bytes a broadcast side may have, half of what Spark lets a driver collect by default; some million files with
+#: their paths fit.
+MAX_BROADCAST_BYTES = 512 << 20
 #: Bytes that a hash table needs for each value besides its text.
 VALUE_BYTES = 16
 
