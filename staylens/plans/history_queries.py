@@ -133,3 +133,9 @@ def booking_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How demand moves in each zipcode from month to month, by the reviews its listings gain."""
     return history.review_demand(lq.clean(spark, data_dir))
+
+
+def host_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price and bookings beside those of its competitors, written as a table."""
+    return jobs.host_report(spark, read_table(spark, data_dir, BOOKING_LOG), lq.clean(spark, data_dir),
+                            fresh_dir(spark, "host-report"))

@@ -187,3 +187,23 @@ FROM (
     WINDOW w AS (PARTITION BY id, zipcode ORDER BY date)
   ) WHERE later IS NOT NULL
 ) GROUP BY ALL""")
+
+# Pairs every listing with each of its competitors.
+HOST_REPORT_SQL = over_clean(f"""
+, booked AS (
+  SELECT listing_id, count(*) AS bookings, CAST(sum(price) AS BIGINT) AS revenue
+  FROM ({BOOKING_LOG_VALIDATION_SQL}) WHERE ok GROUP BY listing_id
+), listed AS (
+  SELECT id, zipcode, bedrooms, price, coalesce(bookings, 0) AS bookings, coalesce(revenue, 0) AS revenue
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY timestamp DESC NULLS LAST,
+                                     source_file DESC NULLS LAST, price DESC NULLS LAST,
+                                     zipcode DESC NULLS LAST, bedrooms DESC NULLS LAST) AS place
+        FROM clean_listings WHERE id IS NOT NULL) LEFT JOIN booked ON listing_id = id
+  WHERE place = 1
+)
+SELECT l.id, l.zipcode, l.bedrooms, l.price, count(c.id) AS competitors,
+       count(*) FILTER (WHERE c.price < l.price) AS cheaper, median(CAST(c.price AS DOUBLE)) AS median_price,
+       l.bookings, l.revenue, avg(c.bookings) AS competitor_bookings
+FROM listed l LEFT JOIN listed c
+  ON c.zipcode = l.zipcode AND c.bedrooms IS NOT DISTINCT FROM l.bedrooms AND c.id <> l.id
+GROUP BY l.id, l.zipcode, l.bedrooms, l.price, l.bookings, l.revenue""")

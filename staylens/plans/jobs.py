@@ -24,11 +24,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import bookings, cleaning, history, links, metrics
+from staylens.operators import bookings, cleaning, competition, history, links, metrics
 from staylens.operators.sizing import bounded_broadcast
 from staylens.sources import snapshots
 from staylens.sources.tables import INDEX_PAGES, read_table
-from staylens.session import build_session, checkpoint, fresh_dir, use_utc
+from staylens.session import build_session, checkpoint, fresh_dir, materialize, use_utc
 
 LISTINGS = "listings"
 FILE_LOG = "file_log"
@@ -434,6 +434,15 @@ def booking_history(spark: SparkSession, log: DataFrame, clean: DataFrame, out:
     return spark.read.schema(history_rows.schema).parquet(f"{out}/bookings")
 
 
+def host_report(spark: SparkSession, log: DataFrame, clean: DataFrame, out: str) -> DataFrame:
+    """Write to ``out`` how each listing's price and bookings compare with its competitors'; the written table."""
+    listings = history.latest_rows(clean, competition.GROUP).select("id", *competition.GROUP, "price")
+    listings = competition.with_bookings(listings, bookings.validate_log(log).where("ok"))
+    report = competition.compare_with_competitors(materialize(listings, "host-listings"))
+    report.write.mode("overwrite").parquet(out)
+    return spark.read.schema(report.schema).parquet(out)
+
+
 def recover_bookings(spark: SparkSession, messages: DataFrame, table: str) -> DataFrame:
     """Append the bookings of the topic's ``messages`` that the table (``zipcode, price, timestamp``) lacks.
 

@@ -34,6 +34,7 @@ CASES = [
     ("market_price_index", hq.market_price_index, hsql.MARKET_PRICE_INDEX_SQL),
     ("zipcode_repair", hq.zipcode_repair, hsql.ZIPCODE_REPAIR_SQL),
     ("booking_history_job", hq.booking_history_job, hsql.BOOKING_HISTORY_SQL),
+    ("host_report_job", hq.host_report_job, hsql.HOST_REPORT_SQL),
 ]
 
 
