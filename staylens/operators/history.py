@@ -33,23 +33,23 @@ def latest_rows(clean: DataFrame, columns: list[str]) -> DataFrame:
     return latest.select("id", *[F.col(f"r.{c}").alias(c) for c in ["timestamp", *tie_breaks, *rest]])
 
 
-def state_parts(clean: DataFrame) -> DataFrame:
+def state_parts(clean: DataFrame, *within: str) -> DataFrame:
     """Mergeable per-listing summary: latest row plus first/last sighting and count.
 
     The latest row is kept with ``source_file`` so that later merges can apply
-    the same tie-break.
+    the same tie-break.  Columns named in ``within`` split a listing's summary.
     """
     return (clean.where(F.col("id").isNotNull())
-            .groupBy("id")
+            .groupBy(*within, "id")
             .agg(_latest("source_file", "price", "zipcode", "property_type", "bedrooms", "market"),
                  F.min("timestamp").alias("first_seen"),
                  F.max("timestamp").alias("last_seen"),
                  F.count(F.lit(1)).alias("observations")))
 
 
-def merge_state_parts(parts: DataFrame) -> DataFrame:
+def merge_state_parts(parts: DataFrame, *within: str) -> DataFrame:
     """Combine summaries of the same listing (from different loads) into one."""
-    return (parts.groupBy("id")
+    return (parts.groupBy(*within, "id")
             .agg(F.max("latest").alias("latest"),
                  F.min("first_seen").alias("first_seen"),
                  F.max("last_seen").alias("last_seen"),

@@ -514,30 +514,70 @@ def nightly_refresh(spark: SparkSession, pages: DataFrame, root: str, store: str
     return spark.createDataFrame(results, "step string, status string, rows_written bigint")
 
 
+#: Buckets of the current-listings table, by market: the most folders that a version names.
+CURRENT_BUCKETS = 1024
+
+
 def merge_current(spark: SparkSession, table: str, new_clean: DataFrame) -> DataFrame:
-    """Upsert observations of newly loaded files into the keyed current-listings table.
+    """Upsert observations of newly loaded files into the keyed current-listings table; the table after it.
 
     The table keeps, per listing, its latest observation (with the file it
     came from, for tie-breaks), first and last sighting and observation count,
     plus the list of merged files; rows of already merged files are ignored, so
-    replaying a merge changes nothing.  Each merge writes a new version with its
-    own list, and the version counts once both are complete, so a merge can be
-    stopped at any point and run again.
+    replaying a merge changes nothing.
+
+    Listings lie in buckets by market.  A merge writes the buckets of its own markets
+    anew and names, for all others, the version that holds them, so it costs what
+    those markets cost, however large the table is.  The new version counts once it
+    is complete: a merge can be stopped at any point and run again.
     """
     versions_root = f"{table}/versions"
-    numbers = _version_numbers(spark, versions_root)
-    complete = [n for n in numbers if _exists(spark, f"{_version(versions_root, n)}/state/_SUCCESS")]
-    previous = _version(versions_root, complete[-1]) if complete else None
+    previous, held = _current_buckets(spark, versions_root)
     done = (spark.read.parquet(f"{previous}/files") if previous
             else spark.createDataFrame([], "source_file string"))
-    fresh = new_clean.join(done, "source_file", "left_anti")
-    parts = history.state_parts(fresh)
-    if previous:
-        parts = history.merge_state_parts(spark.read.parquet(f"{previous}/state").unionByName(parts))
+    bucket = F.pmod(F.xxhash64("market"), F.lit(CURRENT_BUCKETS)).cast("int")
+    fresh = new_clean.join(done, "source_file", "left_anti").withColumn("bucket", bucket)
+    contents = fresh.groupBy("source_file", "bucket").agg(F.count("id").alias("listed")).transform(checkpoint)
+    if contents.isEmpty():
+        return read_current(spark, table)
+    touched = [row["bucket"] for row in contents.where("listed > 0").select("bucket").distinct().collect()]
+    parts = history.state_parts(fresh, "bucket")
+    if older := [held[b] for b in touched if b in held]:
+        before = spark.read.schema(parts.drop("bucket").schema).parquet(*older)
+        before = before.withColumn("bucket", F.pmod(F.xxhash64("latest.market"), F.lit(CURRENT_BUCKETS)).cast("int"))
+        parts = history.merge_state_parts(before.unionByName(parts), "bucket")
+
+    numbers = _version_numbers(spark, versions_root)
     version = _version(versions_root, numbers[-1] + 1 if numbers else 1)
-    done.unionByName(fresh.select("source_file").distinct()).write.parquet(f"{version}/files")
-    parts.write.parquet(f"{version}/state")  # last: its _SUCCESS file completes the version
-    return history.state_columns(spark.read.parquet(f"{version}/state"))
+    done.unionByName(contents.select("source_file").distinct()).write.parquet(f"{version}/files")
+    places = held | {b: f"{version}/state/bucket={b}" for b in touched}
+    places = [(b, path.removeprefix(f"{versions_root}/")) for b, path in places.items()]
+    spark.createDataFrame(places, "bucket int, folder string").coalesce(1).write.parquet(f"{version}/buckets")
+    # Last: its _SUCCESS file completes the version.
+    parts.repartitionByRange("bucket", "id").write.partitionBy("bucket").parquet(f"{version}/state")
+    return read_current(spark, table)
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current-listings table after its last complete merge; no rows before the first.
+
+    A listing seen in several markets has a summary in each of their buckets;
+    they are combined here.
+    """
+    _, held = _current_buckets(spark, f"{table}/versions")
+    schema = history.state_parts(spark.createDataFrame([], _clean_schema())).schema
+    parts = spark.read.schema(schema).parquet(*held.values()) if held else spark.createDataFrame([], schema)
+    return history.state_columns(history.merge_state_parts(parts))
+
+
+def _current_buckets(spark: SparkSession, versions_root: str) -> tuple[str | None, dict[int, str]]:
+    """The last complete version's folder, and the folder of each bucket."""
+    for number in reversed(_version_numbers(spark, versions_root)):
+        version = _version(versions_root, number)
+        if _exists(spark, f"{version}/state/_SUCCESS"):
+            rows = spark.read.schema("bucket int, folder string").parquet(f"{version}/buckets").collect()
+            return version, {row["bucket"]: f"{versions_root}/{row['folder']}" for row in rows}
+    return None, {}
 
 
 def _version(versions_root: str, number: int) -> str:

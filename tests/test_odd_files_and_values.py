@@ -61,8 +61,8 @@ def test_short_log_lines_are_kept_as_rejects(spark, tmp_path):
     assert {row.value for row in spark.read.parquet(f"{tmp_path}/rejects").collect()} == {"2019-02-01 08:00:00,02134", ""}
 
 
-def observation(spark, source_file):
-    row = {"id": 1, "price": 5, "source_file": source_file, "market": "m"}
+def observation(spark, source_file, **values):
+    row = {"id": 1, "price": 5, "source_file": source_file, "market": "m"} | values
     clean = spark.range(1).select(*(F.lit(row.get(name)).alias(name) for name in CLEAN_COLUMNS if name != "timestamp"),
                                   F.lit("2019-02-01").cast("timestamp").alias("timestamp"))
     return spark.createDataFrame([], jobs._clean_schema()).unionByName(clean)
@@ -79,6 +79,22 @@ def test_a_merge_stopped_half_way_is_made_good_by_the_next(spark, tmp_path, lost
     assert jobs.merge_current(spark, table, observation(spark, "b")).collect() == want
 
 
+def test_a_merge_leaves_other_markets_files_alone(spark, tmp_path):
+    table = f"{tmp_path}/current"
+    assert jobs.read_current(spark, table).count() == 0
+    both = observation(spark, "a", market="bath").unionByName(observation(spark, "b", market="york", id=2))
+    jobs.merge_current(spark, table, both)
+    before = set(jobs.read_current(spark, table).select("id").inputFiles())
+    # Listing 1 turns up in york; a file without listing ids counts as merged.
+    moved = observation(spark, "c", market="york", price=9).unionByName(observation(spark, "d", market="leeds", id=None))
+    merged = jobs.merge_current(spark, table, moved)
+    assert {(row.id, row.market, int(row.price), row.observations) for row in merged.collect()} == {(1, "york", 9, 2), (2, "york", 5, 1)}
+    assert len(before) == 2 and len(before.intersection(merged.inputFiles())) == 1
+    versions = os.listdir(f"{table}/versions")
+    jobs.merge_current(spark, table, moved.unionByName(both))
+    assert os.listdir(f"{table}/versions") == versions
+
+
 def test_free_listings_have_no_index(spark):
     clean = spark.createDataFrame([(1, 1, 0.0), (1, 2, 0.0), (2, 1, 4.0)], "zipcode int, month int, price double")
     assert {tuple(row) for row in seasonality_index(clean).collect()} == {(1, 1, None), (1, 2, None), (2, 1, 1.0)}
