@@ -8,8 +8,8 @@ then verified on their full sets of runs.
 Texts with equal sets are one node from the start, so copies are never compared.
 Candidates meet in the task of their band's bucket, which compares them there and
 returns, for each text, how many others it is linked to and to which part of the
-bucket it belongs.  Pairs are never written out.  A bucket with many texts is cut
-into blocks, and every two of its blocks meet in a task.
+bucket it belongs.  Pairs are never written out.  A bucket with many or very
+long texts is cut into blocks, and every two of its blocks meet in a task.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from staylens.operators.identity import component_labels
 from staylens.session import materialize
 
 RUN_WORDS = 5
-#: Texts of one bucket that are compared in one step.
+#: Texts of one bucket, and word runs of all of them, that fill a block; two blocks are compared in one step.
 BLOCK_TEXTS = 512
+BLOCK_RUNS = 1 << 20
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
@@ -75,35 +76,37 @@ def band_hashes(runs: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def text_signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``doc_id, text_hash, set_id, bands``; the last two are null for texts without words."""
+    """``doc_id, text_hash, set_id, n_runs, bands``; the last three are null for texts without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets, signatures = [], []
+            sets, sizes, signatures = [], [], []
             for text in batch.column(2):
                 runs = word_runs(text.as_py() or "")
                 sets.append(hashlib.blake2b(runs.tobytes(), digest_size=16).hexdigest() if len(runs) else None)
+                sizes.append(len(runs) or None)
                 signatures.append(band_hashes(runs, bands, rows).view(np.int64) if len(runs) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sets, pa.string()),
-                 pa.array(signatures, pa.list_(pa.int64()))], names=["doc_id", "text_hash", "set_id", "bands"])
+                [batch.column(0), batch.column(1), pa.array(sets, pa.string()), pa.array(sizes, pa.int64()),
+                 pa.array(signatures, pa.list_(pa.int64()))], names=["doc_id", "text_hash", "set_id", "n_runs", "bands"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-            .mapInArrow(sign, "doc_id long, text_hash long, set_id string, bands array<long>"))
+            .mapInArrow(sign, "doc_id long, text_hash long, set_id string, n_runs long, bands array<long>"))
 
 
 def candidate_blocks(sets: DataFrame) -> DataFrame:
     """``set_id, band, meeting, block, alone`` for every block comparison a text takes part in.
 
-    ``sets`` has ``set_id, bands``.  Buckets of one text are left out, and so are
+    ``sets`` has ``set_id, n_runs, bands``.  Buckets of one text are left out, and so are
     buckets with exactly the texts of a bucket in an earlier band.
     """
-    placed = sets.select("set_id", F.posexplode("bands").alias("band", "hash"))
+    placed = sets.select("set_id", "n_runs", F.posexplode("bands").alias("band", "hash"))
     buckets = (placed.groupBy("band", "hash")
-               .agg(F.count(F.lit(1)).alias("texts"), F.bit_xor(F.xxhash64("set_id")).alias("members"),
+               .agg(F.count(F.lit(1)).alias("texts"), F.sum("n_runs").alias("runs"), F.bit_xor(F.xxhash64("set_id")).alias("members"),
                     F.min("set_id").alias("least"))
-               .where("texts > 1").groupBy("texts", "members", "least")
-               .agg(F.min(F.struct("band", "hash")).alias("first")).select("texts", "first.*"))
-    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
+               .where("texts > 1").groupBy("texts", "runs", "members", "least")
+               .agg(F.min(F.struct("band", "hash")).alias("first")).select("texts", "runs", "first.*"))
+    full = F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("runs") / BLOCK_RUNS)
+    blocks = F.least(F.ceil(full), "texts").cast("int")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     return (placed.join(buckets, ["band", "hash"]).withColumn("blocks", blocks).withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -214,7 +217,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = 0.8, recall: float =
     sets = materialize(signed.where("set_id is not null").groupBy("set_id")
                        .agg(F.min(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_hash")).alias("shown"),
                             F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("n_copies"),
-                            F.any_value("bands").alias("bands")), "text-sets")
+                            F.any_value("n_runs").alias("n_runs"), F.any_value("bands").alias("bands")), "text-sets")
     meetings = materialize(candidate_blocks(sets), "meetings")
     wanted = meetings.select("set_id").distinct().join(sets, "set_id").select("set_id", "bands", "shown.*")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),

@@ -50,9 +50,10 @@ def edited_texts(seed: int):
     return rows
 
 
-@pytest.mark.parametrize("block", [512, 4])
-def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block,runs", [(512, 1 << 20), (4, 1 << 20), (512, 100)])
+def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, block, runs):
     monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(near_copies, "BLOCK_RUNS", runs)
     rows = edited_texts(block)
     found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"), recall=0.99999).collect()
     assert {row.doc_id: (row.class_id, row.n_links) for row in found} == plain_classes(rows)
@@ -88,3 +89,23 @@ def test_copies_of_texts_made_of_signs_are_one_class(spark):
     texts = ["\U0001f600 \U0001f680", "\U0001f600 \U0001f680", "\u2500\u2502", "\u2500\u2502", "...", "...", "", None]
     kept = keep_one_of_each(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 4, 5, 6, 7]
+
+
+def test_recall_just_above_the_similarity(spark):
+    """There a missed link is likeliest; the default recall is 0.999."""
+    rng, rows = random.Random(8), []
+    for pair in range(2000):
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(95)]
+        other = list(words)
+        for place in (20, 60):  # 10 of 91 runs differ: 81 / 101 = 0.802
+            other[place] = "changed"
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(other))]
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_links = 1 AND class_id = doc_id - doc_id % 2").count() / len(rows) > 0.996
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    words = [f"w{i}" for i in range(300_000)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "one", "more"])), (3, " ".join(words[:200_000])), (4, "x" * 3_000_000)]
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.class_id, row.n_links) for row in found} == {(1, 1, 1), (2, 1, 1), (3, 3, 0), (4, 4, 0)}
