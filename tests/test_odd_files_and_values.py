@@ -13,7 +13,7 @@ from staylens.operators.cleaning import CLEAN_COLUMNS, LISTING_COLUMNS
 from staylens.operators.metrics import seasonality_index
 from staylens.operators.pricing import recommend_prices
 from staylens.plans import jobs
-from staylens.sources.snapshots import _filesystem, list_archive, listing_files, read_gzip_snapshots
+from staylens.sources.snapshots import _filesystem, list_archive, listing_files, read_gzip_snapshots, read_snapshots, unify_snapshots
 
 VALUES = {"id": "7", "last_scraped": "2019-02-01", "zipcode": "10001", "price": "$50", "bedrooms": "1"}
 
@@ -54,6 +54,23 @@ def test_corrupt_gzip_files_are_reported_and_give_no_rows(spark, tmp_path):
     assert [row.path for row in spark.read.parquet(f"{tmp_path}/failed").collect()] == ["archive/bath/b_listings.csv.gz"]
 
 
+def test_one_scan_reads_files_of_any_number_of_layouts(spark, tmp_path):
+    # Made-up headers: every file has its own column order, some have further columns.
+    root, columns = f"{tmp_path}/in", list(LISTING_COLUMNS)
+    for i in range(12):
+        header = [*columns[i:], *columns[:i], *(f"extra_{j}" for j in range(i % 3))]
+        write_file(root, "bath", f"{i}_listings.csv", header, {c: f"{c} {i}" for c in header})
+    files = listing_files(list_archive(spark, root))
+    named = unify_snapshots(spark, root, files, columns)
+    assert named._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+    assert sorted(map(tuple, named.collect())) == sorted(
+        (*(f"{c} {i}" for c in columns), f"archive/bath/{i}_listings.csv") for i in range(12))
+    every = read_snapshots(spark, root, files)
+    assert set(every.columns) == {*columns, "extra_0", "extra_1", "source_file"}
+    assert {(row.id, row.extra_1) for row in every.collect()} == {
+        (f"id {i}", f"extra_1 {i}" if i % 3 == 2 else None) for i in range(12)}
+
+
 def test_short_log_lines_are_kept_as_rejects(spark, tmp_path):
     log = spark.createDataFrame([("2019-02-01 08:00:00,02134,7,90",), ("2019-02-01 08:00:00,02134",), ("",)], "value string")
     sent = F.lit("2019-03-01 09:00:00").cast("timestamp")
