@@ -21,11 +21,16 @@ from staylens.sources.tables import BOOKING_LOG, BOOKING_MESSAGES, read_table
 from staylens.streaming import bookings as streams
 
 
+#: Stored records of one micro-batch.  Each batch has a fixed cost for every partition of a stream's state, so batches
+#: follow the size of the data and not its number of files.
+BATCH_BYTES = 256 << 20
+
+
 def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking topic's stored records as a stream."""
     schema = read_table(spark, data_dir, BOOKING_MESSAGES).schema
     return streams.read_booking_stream(
-        spark, "parquet", {"basePath": data_dir.rstrip("/"), "maxFilesPerTrigger": 1},
+        spark, "parquet", {"basePath": data_dir.rstrip("/"), "maxBytesPerTrigger": BATCH_BYTES},
         f"{data_dir.rstrip('/')}/{BOOKING_MESSAGES}*.parquet", schema)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from staylens.operators import bookings
+from staylens.plans.stream_queries import replay_topic
 from staylens.streaming import bookings as streams
 
 
@@ -179,3 +180,17 @@ def test_snapshot_stream_rejects_empty_files_it_lands_with(spark):
     log = {r["path"]: r["status"] for r in jobs.read_file_log(spark, store).collect()}
     assert log == {"archive/m/a_listings.csv": "loaded", "archive/m/e_listings.csv": "missing_column"}
     assert jobs.read_listings(spark, store).count() == 1
+
+
+def test_replayed_files_share_a_micro_batch(spark):
+    # Made-up messages in six files.
+    folder, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    (spark.range(0, 60, 1, 6).selectExpr(
+        "'booking' AS topic", "0 AS partition", "id AS offset", "timestamp'2019-02-01 08:00:00' AS timestamp",
+        "0 AS timestampType", "CAST(NULL AS binary) AS key", "CAST(concat('02134,', id, ',2019-02-01 08:00:00') AS binary) AS value")
+     .write.parquet(f"{folder}/booking_messages.parquet"))
+    stream = replay_topic(spark, folder)
+    query = streams.start_values_stream(stream, f"{work}/values", f"{work}/checkpoint", available_now=True)
+    query.awaitTermination()
+    assert [progress["numInputRows"] for progress in query.recentProgress if progress["numInputRows"]] == [60]
+    assert spark.read.parquet(f"{work}/values").distinct().count() == 60
