@@ -14,7 +14,7 @@ bookings, its open window, its first copy) is state in the checkpoint.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import pandas as pd
 from pyarrow import fs
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from staylens.operators import bookings
-from staylens.session import ship_package, use_utc
+from staylens.session import setting, ship_package, use_utc
 from staylens.sources import snapshots
 
 TOPIC = "booking"
@@ -44,16 +44,10 @@ def read_booking_stream(spark: SparkSession, fmt: str = "kafka", options: dict |
     return reader.load(path)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Queries started inside keep their state in RocksDB, whose size executor memory does not limit."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    former = spark.conf.get(name)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, former)
+    return setting(spark, "spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def _trigger(writer, available_now: bool):
@@ -290,8 +284,7 @@ def start_dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str,
               .agg(F.min(F.struct("partition", "offset")).alias("first")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # One action only: each would update the whole state anew.
         batch.write.mode("overwrite").parquet(f"{out_path}/{BATCH}={batch_id}")
 
     writer = (firsts.writeStream.outputMode("update").foreachBatch(write_batch)

@@ -194,3 +194,16 @@ def test_replayed_files_share_a_micro_batch(spark):
     query.awaitTermination()
     assert [progress["numInputRows"] for progress in query.recentProgress if progress["numInputRows"]] == [60]
     assert spark.read.parquet(f"{work}/values").distinct().count() == 60
+
+
+def test_dedupe_updates_its_state_once_for_each_micro_batch(spark):
+    folder, work = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    schema = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
+    # Made-up messages: the second is a retry of the first.
+    rows = [(0, i, None, None, value) for i, value in enumerate(
+        [b"94110,100,2019-02-10 12:00:00", b"94110,100,2019-02-10 12:00:00", b"94110,200,2019-02-10 12:30:00"])]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/part=0")
+    query = streams.start_dedupe_stream(_stream(spark, folder, schema), f"{work}/firsts", f"{work}/c", available_now=True)
+    query.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1
+    assert sorted(row.offset for row in streams.read_dedupe(spark, f"{work}/firsts").collect()) == [0, 2]
