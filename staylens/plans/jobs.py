@@ -24,6 +24,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.parsing import parse_int
 from staylens.operators import bookings, cleaning, competition, history, links, metrics
 from staylens.operators.sizing import bounded_broadcast
 from staylens.sources import snapshots
@@ -194,7 +195,7 @@ def load_files(spark: SparkSession, root: str, todo: DataFrame,
                staging: str | None = None, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Read, check and clean the listing files of ``todo`` (``path``, ``market``).
 
-    Returns ``(clean, outcome)``: the clean rows, and one row per file with
+    Returns ``(clean, outcome)``: the clean rows, range-partitioned as :func:`write_listings` does it, and one row per file with
     ``path`` and ``reason`` (NULL when accepted).  With ``staging``, the
     scanned records are first written there as Parquet, some files at a time, so
     the multi-line CSV is parsed once and the per-file verdict pass reads two columns.
@@ -223,7 +224,9 @@ def load_files(spark: SparkSession, root: str, todo: DataFrame,
     verdicts = verdicts.transform(checkpoint)
     rejected = verdicts.where(F.col("reason").isNotNull()).select("source_file")
     rejected = bounded_broadcast(rejected, bound_by=files.select("path"))
-    clean = cleaning.clean_records(raw.join(rejected, "source_file", "left_anti"))
+    accepted = cleaning.drop_unpriced_or_unzoned(raw.join(rejected, "source_file", "left_anti"))
+    # Spark runs the plan below a range partitioning twice, so the parsers stand above it.
+    clean = cleaning.clean_records(accepted.repartitionByRange("market", parse_int("zipcode"), parse_int("id", "bigint")))
     outcome = (files.select("path", "corrupt")
                .join(verdicts.withColumnRenamed("source_file", "path").drop("bad_rows"), "path", "left")
                .withColumn("reason", F.when(F.col("corrupt"), F.lit(CORRUPT_GZIP)).otherwise(F.col("reason")))
@@ -275,7 +278,7 @@ def ingest_files(spark: SparkSession, root: str, store: str, todo: DataFrame, sk
                  .select(F.col("path").alias("source_file"), "content")) if skip_repeats else None
         clean, outcome = load_files(spark, root, todo.select("path", "market", "byte_length"), staging, known)
         outcome = outcome.join(todo.select("path", *(name for name in FILE_FACTS if name in todo.columns)), "path", "left")
-        return write_listings(clean, store, outcome).select("path", "status", "rows_added")
+        return write_listings(clean, store, outcome, keep_partitions=True).select("path", "status", "rows_added")
     finally:
         _remove_own_dir(staging)
 

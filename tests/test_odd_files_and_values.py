@@ -152,3 +152,13 @@ def test_missing_bookings_are_added_as_often_as_they_are_missing(spark, tmp_path
     assert added == {("94110", 2), ("02134", 1)} and spark.read.parquet(table).count() == 4
     assert jobs.recover_bookings(spark, messages, table).count() == 0 and spark.read.parquet(table).count() == 4
     assert jobs.recover_bookings(spark, messages, f"{tmp_path}/new").agg({"missing": "sum"}).first()[0] == 4
+
+
+def test_records_are_parsed_after_they_are_laid_out(spark, tmp_path):
+    root, store = f"{tmp_path}/in", f"{tmp_path}/store"
+    write_file(root, "bath", "a_listings.csv", LISTING_COLUMNS, VALUES)
+    todo = listing_files(list_archive(spark, root))
+    clean, _ = jobs.load_files(spark, root, todo, store)
+    above, below = clean._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression", 1)
+    assert "as timestamp)" in above and "as timestamp)" not in below
+    assert [(row.id, row.zipcode) for row in clean.collect()] == [(7, 10001)]
