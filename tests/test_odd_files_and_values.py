@@ -13,7 +13,7 @@ from staylens.operators.cleaning import CLEAN_COLUMNS, LISTING_COLUMNS
 from staylens.operators.metrics import seasonality_index
 from staylens.operators.pricing import recommend_prices
 from staylens.plans import jobs
-from staylens.sources.snapshots import _filesystem, list_archive, listing_files, read_gzip_snapshots, read_snapshots, unify_snapshots
+from staylens.sources.snapshots import _filesystem, list_archive, listing_files, read_gzip_snapshots, read_snapshots, scan_layouts, unify_snapshots
 
 VALUES = {"id": "7", "last_scraped": "2019-02-01", "zipcode": "10001", "price": "$50", "bedrooms": "1"}
 
@@ -154,6 +154,24 @@ def test_missing_bookings_are_added_as_often_as_they_are_missing(spark, tmp_path
     assert jobs.recover_bookings(spark, messages, f"{tmp_path}/new").agg({"missing": "sum"}).first()[0] == 4
 
 
+def test_looking_up_many_files_takes_few_tasks(spark, tmp_path):
+    root = f"{tmp_path}/in"
+    for i in range(40):
+        write_file(root, "bath", f"{i}_listings.csv", LISTING_COLUMNS, VALUES)
+    headers = spark.createDataFrame([(f"archive/bath/{i}_listings.csv", list(LISTING_COLUMNS)) for i in range(40)],
+                                    "path string, header array<string>")
+    spark.sparkContext.setJobGroup("many files", "")
+    try:
+        scan = scan_layouts(spark, root, headers, LISTING_COLUMNS)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("many files")
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 2 * spark.sparkContext.defaultParallelism
+    assert scan.count() == 40
+
+
 def test_records_are_parsed_after_they_are_laid_out(spark, tmp_path):
     root, store = f"{tmp_path}/in", f"{tmp_path}/store"
     write_file(root, "bath", "a_listings.csv", LISTING_COLUMNS, VALUES)
