@@ -90,3 +90,14 @@ def test_the_last_complete_panels_stay_readable(spark):
     os.remove(f"{table}/versions/v00000002/_SUCCESS")
     assert jobs.read_panels(spark, table).count() == 1
     assert jobs.publish_panels(spark, old.limit(0), table).count() == 0
+
+
+def test_parsers_pass_over_white_space_without_trimming(spark):
+    from staylens.functions import parsing
+
+    texts = spark.createDataFrame([(" \t94110.0\r\n", "\u000b$ 1,250.5 \f", "\n2019-01-07 ", " 7\n7 ")],
+                                  "zipcode string, price string, day string, broken string")
+    parsed = texts.select(parsing.parse_int("zipcode"), parsing.parse_number("zipcode"), parsing.parse_price("price").cast("string"),
+                          parsing.parse_scrape_time("day").cast("date").cast("string"), parsing.parse_strict_int("broken"))
+    assert tuple(parsed.first()) == (94110, 94110.0, "1250.50", "2019-01-07", None)
+    assert "trim(" not in parsed._jdf.queryExecution().analyzed().toString()
