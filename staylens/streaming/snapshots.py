@@ -29,6 +29,8 @@ def start_snapshot_stream(spark: SparkSession, root: str, store: str, checkpoint
                           files_per_batch: int | None = None,
                           available_now: bool = False) -> StreamingQuery:
     """Start cleaning newly landed listing files of every market folder."""
+    # The stream looks files up in each micro-batch, so the setting must outlast this call.
+    spark.conf.set(snapshots.LOOKUP_TASKS, str(snapshots._tasks(spark)))
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", f"*{snapshots.LISTING_MARK}*"))
     if files_per_batch:

@@ -207,3 +207,22 @@ def test_dedupe_updates_its_state_once_for_each_micro_batch(spark):
     query.awaitTermination()
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 1
     assert sorted(row.offset for row in streams.read_dedupe(spark, f"{work}/firsts").collect()) == [0, 2]
+
+
+def test_snapshot_stream_looks_up_many_folders_in_few_tasks(spark):
+    import os
+
+    from staylens.streaming.snapshots import start_snapshot_stream
+
+    root = tempfile.mkdtemp(prefix="run-")
+    for number in range(40):  # made-up files, which only have to land
+        folder = os.path.join(root, "archive", f"m{number}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "listings.csv"), "w") as handle:
+            handle.write("id\n")
+    query = start_snapshot_stream(spark, root, tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-"), available_now=True)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) < 40
